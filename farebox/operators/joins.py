@@ -1,0 +1,20 @@
+"""Size-checked broadcast for joins against small listings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a listing may have and still be shipped whole to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs as its own small job.  Beyond the limit the frame is returned
+    unmarked and Spark falls back to a shuffle join (or converts it at run time
+    through adaptive execution when the side turns out small).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
