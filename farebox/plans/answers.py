@@ -225,3 +225,82 @@ def sql_report(
 ) -> DataFrame:
     """A caller's parameterized SQL over the trip table (default: trips and mean amount per month of 2023)."""
     return run_sql(spark, LakeFolder(lake_dir).trips(spark), statement, args if args is not None else {"year": 2023})
+
+
+# DuckDB cross-checks ------------------------------------------------------
+# The same results over the trip_table view, with the half-up mean stated in
+# integer cents (exact for amounts of at most two decimals).
+
+_DUCK_MEAN = "CAST((2 * SUM(CAST(ROUND({x} * 100) AS BIGINT)) + COUNT({x})) // (2 * COUNT({x})) AS DOUBLE) / 100"
+
+TOTAL_RECORDS_CHECK_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_records FROM trip_table"
+
+MEAN_AMOUNT_BY_MONTH_CHECK_SQL = f"""
+SELECT trip_month, {_DUCK_MEAN.format(x="total_amount")} AS avg_total_amount
+FROM trip_table GROUP BY trip_month ORDER BY trip_month
+"""
+
+MEAN_AMOUNT_BY_MONTH_2023_CHECK_SQL = f"""
+SELECT trip_month, {_DUCK_MEAN.format(x="total_amount")} AS avg_total_amount
+FROM trip_table WHERE trip_year = 2023 AND trip_month BETWEEN 1 AND 5 GROUP BY trip_month ORDER BY trip_month
+"""
+
+MEAN_PASSENGERS_BY_HOUR_CHECK_SQL = f"""
+SELECT pickup_hour, {_DUCK_MEAN.format(x="passenger_count")} AS avg_passenger_count
+FROM trip_table WHERE trip_year = 2023 AND trip_month = 5 GROUP BY pickup_hour ORDER BY pickup_hour
+"""
+
+TRIPS_BY_MONTH_CHECK_SQL = """
+SELECT trip_month, CAST(count(*) AS BIGINT) AS trip_count FROM trip_table GROUP BY trip_month ORDER BY trip_month
+"""
+
+BUSINESS_ANSWERS_CHECK_SQL = f"""
+SELECT 'q1' AS question, trip_month AS bucket, avg_total_amount AS value FROM ({MEAN_AMOUNT_BY_MONTH_CHECK_SQL})
+UNION ALL
+SELECT 'q2', pickup_hour, avg_passenger_count FROM ({MEAN_PASSENGERS_BY_HOUR_CHECK_SQL})
+ORDER BY question, bucket
+"""
+
+DASHBOARD_FIGURES_CHECK_SQL = f"""
+SELECT 'total_records' AS report, CAST(NULL AS INTEGER) AS bucket, CAST(count(*) AS DOUBLE) AS value FROM trip_table
+UNION ALL SELECT 'monthly_avg_amount', trip_month, avg_total_amount FROM ({MEAN_AMOUNT_BY_MONTH_CHECK_SQL})
+UNION ALL SELECT 'hourly_avg_passengers', pickup_hour, avg_passenger_count FROM ({MEAN_PASSENGERS_BY_HOUR_CHECK_SQL})
+UNION ALL SELECT 'monthly_trip_count', trip_month, CAST(trip_count AS DOUBLE) FROM ({TRIPS_BY_MONTH_CHECK_SQL})
+"""
+
+PASSENGERS_BY_YEAR_MONTH_HOUR_CHECK_SQL = f"""
+SELECT trip_year, trip_month, pickup_hour, CAST(count(*) AS BIGINT) AS trip_count,
+       {_DUCK_MEAN.format(x="passenger_count")} AS avg_passenger_count
+FROM trip_table GROUP BY ALL ORDER BY ALL
+"""
+
+AMOUNT_BY_YEAR_MONTH_CHECK_SQL = f"""
+SELECT trip_year, trip_month, CAST(count(*) AS BIGINT) AS trip_count,
+       {_DUCK_MEAN.format(x="total_amount")} AS avg_total_amount
+FROM trip_table GROUP BY ALL ORDER BY ALL
+"""
+
+VENDOR_MONTH_SUMMARY_CHECK_SQL = f"""
+SELECT trip_year, trip_month, vendor_id, CAST(count(*) AS BIGINT) AS trip_count,
+       {_DUCK_MEAN.format(x="total_amount")} AS avg_total_amount,
+       {_DUCK_MEAN.format(x="passenger_count")} AS avg_passenger_count
+FROM trip_table GROUP BY ALL ORDER BY ALL
+"""
+
+PARTITION_RANGES_CHECK_SQL = """
+SELECT trip_year, trip_month, CAST(count(*) AS BIGINT) AS trip_count,
+       min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup
+FROM trip_table GROUP BY ALL ORDER BY ALL
+"""
+
+TABLE_ROWS_CHECK_SQL = """
+SELECT vendor_id, passenger_count, total_amount, pickup_datetime, dropoff_datetime, trip_year, trip_month, pickup_hour
+FROM trip_table
+"""
+
+MAY_2023_ROWS_CHECK_SQL = TABLE_ROWS_CHECK_SQL + " WHERE trip_year = 2023 AND trip_month = 5"
+
+TRIPS_AND_AMOUNT_BY_MONTH_2023_CHECK_SQL = f"""
+SELECT trip_month, CAST(count(*) AS BIGINT) AS trip_count, {_DUCK_MEAN.format(x="total_amount")} AS avg_total_amount
+FROM trip_table WHERE trip_year = 2023 GROUP BY trip_month ORDER BY trip_month
+"""

@@ -43,3 +43,59 @@ def landing_inventory(spark: SparkSession, lake_dir: str, year: int = LOAD_YEAR)
 def interrupted_downloads(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Partial and empty downloads left in the landing zone."""
     return landing.interrupted_downloads(LakeFolder(lake_dir).listing(spark))
+
+
+# DuckDB cross-checks over the landed_files view ---------------------------
+
+PENDING_FILES_CHECK_SQL = """
+WITH m AS (
+  SELECT 2023 AS year, CAST(month AS INTEGER) AS month,
+         printf('yellow_tripdata_2023-%02d.parquet', month) AS file_name
+  FROM range(1, 6) t(month)
+)
+SELECT year, month, file_name, 'https://d37ci6vzurychx.cloudfront.net/trip-data/' || file_name AS url,
+       printf('year=%04d/month=%02d/', year, month) || file_name AS relative_path
+FROM m WHERE printf('year=%04d/month=%02d/', year, month) || file_name NOT IN (SELECT path FROM landed_files)
+"""
+
+LAND_MONTHLY_FILES_CHECK_SQL = """
+WITH m AS (
+  SELECT 2023 AS year, CAST(month AS INTEGER) AS month,
+         printf('year=2023/month=%02d/yellow_tripdata_2023-%02d.parquet', month, month) AS relative_path,
+         printf('https://d37ci6vzurychx.cloudfront.net/trip-data/yellow_tripdata_2023-%02d.parquet', month) AS url
+  FROM range(1, 6) t(month)
+)
+SELECT year, month, relative_path, url,
+       CASE WHEN relative_path IN (SELECT path FROM landed_files) THEN 'skipped' ELSE 'landed' END AS action
+FROM m ORDER BY relative_path
+"""
+
+LANDING_INVENTORY_CHECK_SQL = """
+SELECT path, size_bytes,
+       CAST(regexp_extract(path, '^year=(\\d{4})/month=(\\d{2})/[^/]+\\.parquet$', 1) AS INTEGER) AS year,
+       CAST(regexp_extract(path, '^year=(\\d{4})/month=(\\d{2})/[^/]+\\.parquet$', 2) AS INTEGER) AS month
+FROM landed_files
+WHERE regexp_matches(path, '^year=2023/month=\\d{2}/[^/]+\\.parquet$')
+ORDER BY path
+"""
+
+ALL_YEARS_INVENTORY_CHECK_SQL = """
+SELECT DISTINCT path, size_bytes,
+       CAST(regexp_extract(path, '^year=(\\d{4})/month=(\\d{2})/[^/]+\\.parquet$', 1) AS INTEGER) AS year,
+       CAST(regexp_extract(path, '^year=(\\d{4})/month=(\\d{2})/[^/]+\\.parquet$', 2) AS INTEGER) AS month
+FROM landed_files
+WHERE regexp_matches(path, '^year=\\d{4}/month=\\d{2}/[^/]+\\.parquet$')
+"""
+
+INTERRUPTED_DOWNLOADS_CHECK_SQL = """
+WITH l AS (
+  SELECT path, size_bytes,
+         CASE WHEN suffix(path, '.part') THEN 'partial' ELSE 'empty' END AS reason,
+         CASE WHEN suffix(path, '.part') THEN left(path, length(path) - 5) ELSE path END AS target_path
+  FROM landed_files
+  WHERE suffix(path, '.part') OR (suffix(path, '.parquet') AND size_bytes = 0)
+)
+SELECT path, size_bytes, reason, target_path,
+       EXISTS (SELECT 1 FROM landed_files f WHERE f.path = l.target_path AND f.size_bytes > 0) AS target_landed
+FROM l
+"""
