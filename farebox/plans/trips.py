@@ -168,7 +168,7 @@ SELECT TRY_CAST(VendorID AS INTEGER) AS vendor_id, TRY_CAST(passenger_count AS D
 FROM trip_records_drifted
 """
 
-_DUCK_KEEP = """pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND passenger_count IS NOT NULL
+KEEP_CONDITION_CHECK_SQL = """pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND passenger_count IS NOT NULL
   AND total_amount IS NOT NULL AND passenger_count >= 0 AND total_amount >= 0
   AND pickup_datetime >= TIMESTAMP '2023-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2023-06-01 00:00:00'"""
 
@@ -177,7 +177,7 @@ SELECT vendor_id, passenger_count, total_amount, pickup_datetime, dropoff_dateti
        CAST(year(pickup_datetime) AS INTEGER) AS trip_year, CAST(month(pickup_datetime) AS INTEGER) AS trip_month,
        CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour
 FROM ({CONFORMED_TRIPS_CHECK_SQL}) c
-WHERE {_DUCK_KEEP}
+WHERE {KEEP_CONDITION_CHECK_SQL}
 """
 
 _DUCK_RULES = [
@@ -208,8 +208,8 @@ REJECTED_TRIPS_CHECK_SQL = (
 )
 
 FILE_ROW_COUNTS_CHECK_SQL = f"""
-SELECT source_file, CAST(count(*) AS BIGINT) AS raw_rows, CAST(count_if({_DUCK_KEEP}) AS BIGINT) AS clean_rows,
-       CAST(count(*) - count_if({_DUCK_KEEP}) AS BIGINT) AS rejected_rows
+SELECT source_file, CAST(count(*) AS BIGINT) AS raw_rows, CAST(count_if({KEEP_CONDITION_CHECK_SQL}) AS BIGINT) AS clean_rows,
+       CAST(count(*) - count_if({KEEP_CONDITION_CHECK_SQL}) AS BIGINT) AS rejected_rows
 FROM ({CONFORMED_TRIPS_CHECK_SQL}) c GROUP BY source_file
 """
 

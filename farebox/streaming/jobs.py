@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans.lake import RAW_TABLES, LakeFolder
+from farebox.plans.trips import CLEAN_TRIPS_CHECK_SQL
 from farebox.sources.lake import read_table
 from farebox.sources.storage import new_work_dir
 from farebox.streaming import trips as st
@@ -99,3 +100,29 @@ def stream_landing_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.parquet(out).select("path", "size_bytes", "year", "month")
+
+
+# DuckDB cross-checks: once every row is consumed, each stream equals a batch result.
+
+_DUCK_MEAN = "CAST((2 * SUM(CAST(ROUND({x} * 100) AS BIGINT)) + COUNT({x})) // (2 * COUNT({x})) AS DOUBLE) / 100"
+
+
+def _over_clean(select: str) -> str:
+    return f"WITH clean AS ({CLEAN_TRIPS_CHECK_SQL})\n{select}"
+
+
+STREAM_MONTHLY_TRIP_COUNT_CHECK_SQL = _over_clean(
+    "SELECT trip_year, trip_month, CAST(count(*) AS BIGINT) AS trip_count FROM clean GROUP BY ALL"
+)
+
+STREAM_MONTHLY_AVG_AMOUNT_CHECK_SQL = _over_clean(
+    "SELECT trip_year, trip_month, CAST(count(*) AS BIGINT) AS trip_count, "
+    + _DUCK_MEAN.format(x="total_amount")
+    + " AS avg_total_amount FROM clean GROUP BY ALL"
+)
+
+STREAM_HOURLY_AVG_PASSENGERS_CHECK_SQL = _over_clean(
+    "SELECT trip_year, trip_month, pickup_hour, CAST(count(*) AS BIGINT) AS trip_count, "
+    + _DUCK_MEAN.format(x="passenger_count")
+    + " AS avg_passenger_count FROM clean GROUP BY ALL"
+)
