@@ -123,8 +123,10 @@ def windowed_counts(
 ) -> DataFrame:
     """Clean trips per hourly pickup window, emitted once the watermark closes the window.
 
-    Rows whose pickup is older than the watermark (the latest pickup seen minus
-    ``lateness``) when they arrive are dropped.
+    The watermark is the latest pickup seen minus ``lateness``; it moves between
+    micro-batches.  A window is written once the watermark passes its end, and a
+    row whose pickup is older than the watermark in force for its batch is
+    dropped instead of reopening a written window.
     """
     clean = clean_rows(stream, period).withColumn("_event_time", event_time("pickup_datetime"))
     hour_start = F.to_timestamp_ntz(F.date_format("pickup_datetime", "yyyy-MM-dd HH:00:00"))
