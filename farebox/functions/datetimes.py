@@ -5,7 +5,9 @@ types drifted, as text.  Text is accepted only in one layout -- an ISO date, a
 space or ``T``, a time of day and an optional fraction of up to six digits,
 surrounded by optional white space -- and only when it names a real date-time.
 Everything else becomes NULL so that the required-value rules reject the row.
-All work stays in JVM expressions (regex match plus ``try_cast``).
+All work stays in JVM expressions: one regex match guards a ``try_cast``,
+which accepts exactly the guarded layout (a space or ``T``, surrounding white
+space trimmed) and rejects impossible dates and times.
 """
 
 from __future__ import annotations
@@ -20,8 +22,7 @@ WALLCLOCK_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})
 
 def parse_wallclock_text(text: Column) -> Column:
     """Text to ``timestamp_ntz``; NULL unless the layout matches and the date-time exists."""
-    normalized = F.regexp_replace(text, WALLCLOCK_PATTERN, "$1 $2")
-    return F.when(text.rlike(WALLCLOCK_PATTERN), normalized.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(WALLCLOCK_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def to_wallclock(column: Column, data_type: T.DataType) -> Column:

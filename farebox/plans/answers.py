@@ -8,6 +8,7 @@ are exact before rounding half up to 2 decimals (see ``farebox.functions.means``
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,27 +100,57 @@ def dashboard_figures(trips: DataFrame, year: int = REPORT_YEAR, month: int = RE
     """The dashboard's figures as (report, bucket, value), from one reading of the table.
 
     Trips are read once into a roll-up by (year, month, hour) holding counts and
-    exact sums -- at most 24 rows a month -- and every figure is derived from it.
-    The four branches share that aggregate's shuffle, which Spark reuses
-    instead of scanning the table again.
+    exact sums -- at most 24 rows a month.  Grouping sets over that small
+    roll-up give the grand total, the per-month figures and the per-hour
+    figures in a single aggregate, and one projection emits them as rows.
     """
-    summary = reports.summarize(trips, ["trip_year", "trip_month", "pickup_hour"], ["total_amount", "passenger_count"])
-    total = summary.agg(F.sum("trip_count").cast("double").alias("value")).select(
-        F.lit("total_records").alias("report"), F.lit(None).cast("int").alias("bucket"), "value"
-    )
-    by_month = summary.groupBy("trip_month").agg(
+    keys = ["trip_year", "trip_month", "pickup_hour"]
+    summary = reports.summarize(trips, keys, ["total_amount", "passenger_count"])
+    sets = summary.groupingSets([[], ["trip_month"], keys], *keys).agg(
+        F.grouping_id().alias("_level"),
         F.sum("trip_count").alias("trip_count"),
         mean_from_parts(F.sum("sum_total_amount"), F.sum("n_total_amount")).alias("avg_total_amount"),
+        mean_from_parts(F.sum("sum_passenger_count"), F.sum("n_passenger_count")).alias("avg_passenger_count"),
     )
-    amount = by_month.select(F.lit("monthly_avg_amount").alias("report"), F.col("trip_month").alias("bucket"), F.col("avg_total_amount").alias("value"))
-    counts = by_month.select(F.lit("monthly_trip_count").alias("report"), F.col("trip_month").alias("bucket"), F.col("trip_count").cast("double").alias("value"))
-    hourly = (
-        summary.where((F.col("trip_year") == year) & (F.col("trip_month") == month))
-        .groupBy("pickup_hour")
-        .agg(mean_from_parts(F.sum("sum_passenger_count"), F.sum("n_passenger_count")).alias("value"))
-        .select(F.lit("hourly_avg_passengers").alias("report"), F.col("pickup_hour").alias("bucket"), "value")
+
+    def figure(name: str, bucket: str | None, value: str):
+        b = F.col(bucket) if bucket else F.lit(None).cast("int")
+        return F.struct(F.lit(name).alias("report"), b.alias("bucket"), F.col(value).cast("double").alias("value"))
+
+    # grouping_id bits follow (trip_year, trip_month, pickup_hour); 1 = rolled up.
+    everything, by_month, by_hour = 0b111, 0b101, 0b000
+    level = F.col("_level")
+    figures = (
+        F.when(level == everything, F.array(figure("total_records", None, "trip_count")))
+        .when(
+            level == by_month,
+            F.array(
+                figure("monthly_avg_amount", "trip_month", "avg_total_amount"),
+                figure("monthly_trip_count", "trip_month", "trip_count"),
+            ),
+        )
+        .when(
+            (level == by_hour) & (F.col("trip_year") == year) & (F.col("trip_month") == month),
+            F.array(figure("hourly_avg_passengers", "pickup_hour", "avg_passenger_count")),
+        )
     )
-    return total.unionByName(amount).unionByName(hourly).unionByName(counts)
+    return sets.select(F.inline(F.coalesce(figures, F.array().cast(figures_type()))))
+
+
+def figures_type() -> str:
+    return "array<struct<report:string,bucket:int,value:double>>"
+
+
+@dataclass(frozen=True)
+class Dashboard:
+    """What the dashboard shows: its figures and a quick look at some rows."""
+
+    figures: DataFrame
+    preview: DataFrame
+
+
+def dashboard(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH, preview_rows: int = 100) -> Dashboard:
+    return Dashboard(dashboard_figures(trips, year, month), reports.preview(trips, preview_rows))
 
 
 def run_sql(spark: SparkSession, trips: DataFrame, statement: str, args: dict[str, Any] | None = None) -> DataFrame:
@@ -173,7 +204,8 @@ def business_answers(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def dashboard_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return dashboard_figures(LakeFolder(lake_dir).trips(spark))
+    """The dashboard's figures (its preview is :func:`dashboard`'s second part)."""
+    return dashboard(LakeFolder(lake_dir).trips(spark)).figures
 
 
 def hourly_avg_passengers_by_month(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -29,6 +29,10 @@ from farebox.schema import Period
         ("-", None),
         ("", None),
         ("2023-05-10  08:00:00", None),
+        ("\x0b\f\r2023-05-10 08:00:00\t\n", dt.datetime(2023, 5, 10, 8)),
+        ("2023-05-10 08:00:00Z", None),
+        ("2023-05-10 08:00:00+01:00", None),
+        ("+2023-05-10 08:00:00", None),
         (None, None),
     ],
 )
