@@ -51,7 +51,7 @@ def write_partitions(
     return int(observation.get.get("rows", 0))
 
 
-def _schema_signatures(paths: list[str], specs: list[tuple[str, str]]):
+def _schema_signatures(specs: list[tuple[str, str]]):
     """mapInPandas body: read each file's footer and describe its required columns."""
 
     def run(batches):
@@ -95,7 +95,7 @@ def group_by_schema(
     files = spark.createDataFrame([(u,) for u in uris], "uri string")
     files = files.repartition(max(1, min(len(uris), spark.sparkContext.defaultParallelism)))
     specs = [(c.source, c.kind) for c in columns]
-    rows = files.mapInPandas(_schema_signatures(list(uris), specs), "uri string, signature string").collect()
+    rows = files.mapInPandas(_schema_signatures(specs), "uri string, signature string").collect()
     groups: dict[str, list[str]] = defaultdict(list)
     for row in rows:
         if ":MISSING" in row["signature"]:

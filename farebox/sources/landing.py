@@ -194,7 +194,8 @@ def land(pending_df: DataFrame, root: str, chunk_bytes: int = 1 << 20) -> list[t
     n = todo.count()
     if n == 0:
         return []
-    copied = todo.repartition(n, "relative_path").mapInPandas(
+    # Round-robin gives every file its own task (hashing paths could pair them up).
+    copied = todo.repartition(n).mapInPandas(
         _copy_partition(root, chunk_bytes), "relative_path string, size_bytes bigint"
     )
     return [(r["relative_path"], r["size_bytes"]) for r in copied.collect()]
