@@ -101,44 +101,42 @@ def dashboard_figures(trips: DataFrame, year: int = REPORT_YEAR, month: int = RE
 
     Trips are read once into a roll-up by (year, month, hour) holding counts and
     exact sums -- at most 24 rows a month.  Grouping sets over that small
-    roll-up give the grand total, the per-month figures and the per-hour
-    figures in a single aggregate, and one projection emits them as rows.
+    roll-up give the per-month and per-hour figures in one aggregate.  A final
+    global aggregate adds the total (0 for an empty table) and gathers the
+    figures, of which there are at most 12 x 2 + 24, whatever the data size.
     """
     keys = ["trip_year", "trip_month", "pickup_hour"]
     summary = reports.summarize(trips, keys, ["total_amount", "passenger_count"])
-    sets = summary.groupingSets([[], ["trip_month"], keys], *keys).agg(
+    sets = summary.groupingSets([["trip_month"], keys], *keys).agg(
         F.grouping_id().alias("_level"),
         F.sum("trip_count").alias("trip_count"),
         mean_from_parts(F.sum("sum_total_amount"), F.sum("n_total_amount")).alias("avg_total_amount"),
         mean_from_parts(F.sum("sum_passenger_count"), F.sum("n_passenger_count")).alias("avg_passenger_count"),
     )
 
-    def figure(name: str, bucket: str | None, value: str):
+    def figure(name: str, bucket: str | None, value) -> F.Column:
         b = F.col(bucket) if bucket else F.lit(None).cast("int")
-        return F.struct(F.lit(name).alias("report"), b.alias("bucket"), F.col(value).cast("double").alias("value"))
+        v = F.col(value) if isinstance(value, str) else value
+        return F.struct(F.lit(name).alias("report"), b.alias("bucket"), v.cast("double").alias("value"))
 
     # grouping_id bits follow (trip_year, trip_month, pickup_hour); 1 = rolled up.
-    everything, by_month, by_hour = 0b111, 0b101, 0b000
+    by_month, by_hour = 0b101, 0b000
     level = F.col("_level")
-    figures = (
-        F.when(level == everything, F.array(figure("total_records", None, "trip_count")))
-        .when(
-            level == by_month,
-            F.array(
-                figure("monthly_avg_amount", "trip_month", "avg_total_amount"),
-                figure("monthly_trip_count", "trip_month", "trip_count"),
-            ),
-        )
-        .when(
-            (level == by_hour) & (F.col("trip_year") == year) & (F.col("trip_month") == month),
-            F.array(figure("hourly_avg_passengers", "pickup_hour", "avg_passenger_count")),
-        )
+    per_row = F.when(
+        level == by_month,
+        F.array(
+            figure("monthly_avg_amount", "trip_month", "avg_total_amount"),
+            figure("monthly_trip_count", "trip_month", "trip_count"),
+        ),
+    ).when(
+        (level == by_hour) & (F.col("trip_year") == year) & (F.col("trip_month") == month),
+        F.array(figure("hourly_avg_passengers", "pickup_hour", "avg_passenger_count")),
+    )
+    total = F.coalesce(F.sum(F.when(level == by_month, F.col("trip_count"))), F.lit(0))
+    gathered = sets.agg(total.alias("_total"), F.flatten(F.collect_list(per_row)).alias("_figures"))
+    return gathered.select(
+        F.inline(F.concat(F.array(figure("total_records", None, F.col("_total"))), F.col("_figures")))
     )
-    return sets.select(F.inline(F.coalesce(figures, F.array().cast(figures_type()))))
-
-
-def figures_type() -> str:
-    return "array<struct<report:string,bucket:int,value:double>>"
 
 
 @dataclass(frozen=True)
