@@ -1,11 +1,14 @@
-"""Means that are exact before rounding half up.
+"""Means that are exact before rounding half up, at the speed of long sums.
 
 A double average depends on summation order and rounds ties the binary way
-(1.005 becomes 1.00).  Reports here average in decimal instead: each value is
-read as ``decimal(18,6)`` (its shortest decimal form; NaN, infinities and values
-of 10^12 or more become NULL and are skipped), summed exactly, divided by the
-non-NULL count and rounded half up.  Sum and count are ordinary partial
-aggregates, so they pre-aggregate map-side and can be rolled up further.
+(1.005 becomes 1.00).  Reports here average exactly instead.  Each value is
+split into its whole part and its fraction in millionths, both ``bigint``;
+they are summed as plain longs, which keeps the per-row work in generated
+code and pre-aggregates map-side.  Only the final per-group step divides the
+exact total by the count with integer arithmetic and rounds half up (away
+from zero).  NaN, infinities and values of 10^12 or more are skipped like
+NULLs.  Values with up to six decimals are exact; sums overflow only beyond
+9 x 10^18 units, where Spark's ANSI mode raises instead of wrapping.
 """
 
 from __future__ import annotations
@@ -13,33 +16,62 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_TYPE = "decimal(18,6)"
+MICRO = 1_000_000
+VALUE_LIMIT = 1e12
 
 
-def exact_value(column: Column | str) -> Column:
-    c = F.col(column) if isinstance(column, str) else column
-    return c.try_cast(EXACT_TYPE)
+def _col(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
 
 
-def exact_sum(column: Column | str) -> Column:
-    return F.sum(exact_value(column))
+def finite_value(column: Column | str) -> Column:
+    """The value as a double, NULL when missing, NaN, infinite or at least 10^12 in size."""
+    x = _col(column).cast("double")
+    return F.when(F.abs(x) < VALUE_LIMIT, x)
 
 
-def exact_count(column: Column | str) -> Column:
-    return F.count(exact_value(column))
+def whole_part(column: Column | str) -> Column:
+    return F.floor(finite_value(column))
 
 
-def mean_from_parts(total: Column, count: Column, scale: int = 2) -> Column:
-    """Half-up rounded ``total / count`` as a double; NULL when ``count`` is 0."""
-    return F.round(F.try_divide(total, count.cast("decimal(20,0)")), scale).cast("double")
+def micro_part(column: Column | str) -> Column:
+    v = finite_value(column)
+    return F.rint((v - F.floor(v)) * MICRO).cast("long")
+
+
+def exact_parts(column: Column | str) -> tuple[Column, Column, Column]:
+    """Aggregates (sum of whole parts, sum of millionths, count of values)."""
+    return F.sum(whole_part(column)), F.sum(micro_part(column)), F.count(finite_value(column))
+
+
+def mean_from_parts(whole_sum: Column, micro_sum: Column, count: Column, scale: int = 2) -> Column:
+    """Exact ``total / count`` rounded half up to ``scale`` decimals, as a double; NULL for no values."""
+    if not 0 <= scale <= 6:
+        raise ValueError("scale must be between 0 and 6")
+    total = whole_sum.cast("decimal(38,0)") * F.lit(MICRO) + micro_sum.cast("decimal(38,0)")
+    step = count.cast("decimal(38,0)") * F.lit(10 ** (6 - scale))
+    units = F.call_function("div", F.abs(total) * 2 + step, step * 2)
+    signed = F.when(total < 0, -units).otherwise(units)
+    return F.when(count > 0, signed / F.lit(10**scale)).cast("double")
 
 
 def exact_mean(column: Column | str, scale: int = 2) -> Column:
     """Aggregate: exact mean of ``column`` rounded half up to ``scale`` decimals."""
-    return mean_from_parts(exact_sum(column), exact_count(column), scale)
+    return mean_from_parts(*exact_parts(column), scale=scale)
 
 
 def float_mean(column: Column | str, scale: int = 2) -> Column:
-    """Aggregate: plain floating-point mean, rounded -- faster, may be off by one unit."""
-    c = F.col(column) if isinstance(column, str) else column
-    return F.round(F.avg(c), scale)
+    """Aggregate: plain floating-point mean, rounded -- may be off by one unit."""
+    return F.round(F.avg(_col(column)), scale)
+
+
+# The same exact mean in Spark SQL text, for statements run with spark.sql.
+EXACT_MEAN_SQL = """CAST(CASE WHEN COUNT(CASE WHEN abs({x}) < 1e12 THEN {x} END) > 0 THEN
+  (CASE WHEN CAST(SUM(FLOOR(CASE WHEN abs({x}) < 1e12 THEN {x} END)) AS DECIMAL(38,0)) * 1000000
+          + CAST(SUM(CAST(RINT((CASE WHEN abs({x}) < 1e12 THEN {x} END - FLOOR(CASE WHEN abs({x}) < 1e12 THEN {x} END)) * 1000000) AS BIGINT)) AS DECIMAL(38,0)) < 0
+        THEN -1 ELSE 1 END)
+  * ((abs(CAST(SUM(FLOOR(CASE WHEN abs({x}) < 1e12 THEN {x} END)) AS DECIMAL(38,0)) * 1000000
+          + CAST(SUM(CAST(RINT((CASE WHEN abs({x}) < 1e12 THEN {x} END - FLOOR(CASE WHEN abs({x}) < 1e12 THEN {x} END)) * 1000000) AS BIGINT)) AS DECIMAL(38,0))) * 2
+      + CAST(COUNT(CASE WHEN abs({x}) < 1e12 THEN {x} END) AS DECIMAL(38,0)) * 10000)
+     DIV (CAST(COUNT(CASE WHEN abs({x}) < 1e12 THEN {x} END) AS DECIMAL(38,0)) * 20000)) / 100
+END AS DOUBLE)"""

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.means import exact_count, exact_mean, exact_sum, float_mean, mean_from_parts
+from farebox.functions.means import exact_mean, exact_parts, float_mean, mean_from_parts
 
 
 def row_count(df: DataFrame, alias: str = "total_records") -> DataFrame:
@@ -50,22 +50,28 @@ def means_by(
 
 
 def summarize(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Roll-up table: row count plus exact sum and non-NULL count of each measure.
+    """Roll-up table: row count plus the exact-sum parts and value count of each measure.
 
     Coarser groupings and their exact means can be derived from it without
     reading the trips again (see :func:`roll_up`).
     """
     aggs = [F.count(F.lit(1)).alias("trip_count")]
     for m in measures:
-        aggs += [exact_sum(m).alias(f"sum_{m}"), exact_count(m).alias(f"n_{m}")]
+        whole, micro, n = exact_parts(m)
+        aggs += [whole.alias(f"whole_{m}"), micro.alias(f"micro_{m}"), n.alias(f"n_{m}")]
     return df.groupBy(*keys).agg(*aggs)
 
 
+def mean_of_summary(measure: str, scale: int = 2) -> Column:
+    """Aggregate over :func:`summarize` rows: the exact mean of ``measure``."""
+    return mean_from_parts(F.sum(f"whole_{measure}"), F.sum(f"micro_{measure}"), F.sum(f"n_{measure}"), scale)
+
+
 def roll_up(summary: DataFrame, keys: Sequence[str], measure: str | None = None, scale: int = 2) -> DataFrame:
     """Aggregate a :func:`summarize` table to ``keys``: trip_count, and the mean of ``measure``."""
     aggs = [F.sum("trip_count").alias("trip_count")]
     if measure:
-        aggs.append(mean_from_parts(F.sum(f"sum_{measure}"), F.sum(f"n_{measure}"), scale).alias("mean"))
+        aggs.append(mean_of_summary(measure, scale).alias("mean"))
     return summary.groupBy(*keys).agg(*aggs)
 
 

@@ -14,17 +14,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.means import mean_from_parts
+from farebox.functions.means import EXACT_MEAN_SQL
 from farebox.operators import reports
 from farebox.plans.lake import LakeFolder
 from farebox.schema import PARTITION_KEYS, TABLE_NAME
 
 # Question 1 in SQL: exact mean amount per trip by month of one year.
-MONTHLY_AVG_AMOUNT_STATEMENT = """
-SELECT trip_month,
-       CAST(ROUND(TRY_DIVIDE(SUM(TRY_CAST(total_amount AS DECIMAL(18,6))),
-                             CAST(COUNT(TRY_CAST(total_amount AS DECIMAL(18,6))) AS DECIMAL(20,0))), 2)
-            AS DOUBLE) AS avg_total_amount
+MONTHLY_AVG_AMOUNT_STATEMENT = f"""
+SELECT trip_month, {EXACT_MEAN_SQL.format(x="total_amount")} AS avg_total_amount
 FROM yellow_taxi_trips
 WHERE trip_year = :year AND trip_month BETWEEN :first_month AND :last_month
 GROUP BY trip_month
@@ -32,11 +29,8 @@ ORDER BY trip_month
 """
 
 # Question 2 in SQL: exact mean passengers per trip by pickup hour of one month.
-HOURLY_AVG_PASSENGERS_STATEMENT = """
-SELECT pickup_hour,
-       CAST(ROUND(TRY_DIVIDE(SUM(TRY_CAST(passenger_count AS DECIMAL(18,6))),
-                             CAST(COUNT(TRY_CAST(passenger_count AS DECIMAL(18,6))) AS DECIMAL(20,0))), 2)
-            AS DOUBLE) AS avg_passenger_count
+HOURLY_AVG_PASSENGERS_STATEMENT = f"""
+SELECT pickup_hour, {EXACT_MEAN_SQL.format(x="passenger_count")} AS avg_passenger_count
 FROM yellow_taxi_trips
 WHERE trip_year = :year AND trip_month = :month
 GROUP BY pickup_hour
@@ -44,12 +38,8 @@ ORDER BY pickup_hour
 """
 
 # Default statement of the SQL report: trips and mean amount per month of a year.
-MONTHLY_TRIPS_STATEMENT = """
-SELECT trip_month,
-       COUNT(*) AS trip_count,
-       CAST(ROUND(TRY_DIVIDE(SUM(TRY_CAST(total_amount AS DECIMAL(18,6))),
-                             CAST(COUNT(TRY_CAST(total_amount AS DECIMAL(18,6))) AS DECIMAL(20,0))), 2)
-            AS DOUBLE) AS avg_total_amount
+MONTHLY_TRIPS_STATEMENT = f"""
+SELECT trip_month, COUNT(*) AS trip_count, {EXACT_MEAN_SQL.format(x="total_amount")} AS avg_total_amount
 FROM yellow_taxi_trips
 WHERE trip_year = :year
 GROUP BY trip_month
@@ -110,8 +100,8 @@ def dashboard_figures(trips: DataFrame, year: int = REPORT_YEAR, month: int = RE
     sets = summary.groupingSets([["trip_month"], keys], *keys).agg(
         F.grouping_id().alias("_level"),
         F.sum("trip_count").alias("trip_count"),
-        mean_from_parts(F.sum("sum_total_amount"), F.sum("n_total_amount")).alias("avg_total_amount"),
-        mean_from_parts(F.sum("sum_passenger_count"), F.sum("n_passenger_count")).alias("avg_passenger_count"),
+        reports.mean_of_summary("total_amount").alias("avg_total_amount"),
+        reports.mean_of_summary("passenger_count").alias("avg_passenger_count"),
     )
 
     def figure(name: str, bucket: str | None, value) -> F.Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.functions.means import exact_count, exact_sum, mean_from_parts
+from farebox.functions.means import exact_parts, mean_from_parts
 from farebox.operators import quality
 from farebox.operators.conform import conform, union_batches
 from farebox.plans.trips import REJECTED_COLUMNS, clean_rows
@@ -99,10 +99,11 @@ def running_counts(stream: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFr
 
 def running_means(stream: DataFrame, keys: Sequence[str], measure: str, alias: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Running trip count and exact mean of ``measure``; the state holds exact sums."""
+    whole, micro, n = exact_parts(measure)
     grouped = clean_rows(stream, period).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("trip_count"), exact_sum(measure).alias("_sum"), exact_count(measure).alias("_n")
+        F.count(F.lit(1)).alias("trip_count"), whole.alias("_whole"), micro.alias("_micro"), n.alias("_n")
     )
-    return grouped.select(*keys, "trip_count", mean_from_parts(F.col("_sum"), F.col("_n")).alias(alias))
+    return grouped.select(*keys, "trip_count", mean_from_parts(F.col("_whole"), F.col("_micro"), F.col("_n")).alias(alias))
 
 
 def running_rule_failures(stream: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:

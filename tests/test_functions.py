@@ -80,3 +80,37 @@ def test_period_months():
     assert Period.month(2023, 12).end == dt.date(2024, 1, 1)
     with pytest.raises(ValueError):
         Period(dt.date(2023, 2, 1), dt.date(2023, 1, 1))
+
+
+def test_exact_mean_signs_and_scales(spark):
+    def mean(values, scale=2):
+        df = spark.createDataFrame([(v,) for v in values], "x double")
+        return df.agg(exact_mean("x", scale)).first()[0]
+
+    assert mean([-1.005]) == -1.01
+    assert mean([-1.004]) == -1.0
+    assert mean([0.000001, 0.000001, 0.000002], 6) == 0.000001
+    assert mean([1.0, 2.0], 0) == 2.0
+    assert mean([999_999_999.99, 0.01]) == 500_000_000.0
+    assert mean([1e12, 5.0]) == 5.0
+    assert mean([float("inf"), float("-inf"), 3.0]) == 3.0
+
+
+def test_exact_mean_sql_matches_dataframe(spark):
+    import random
+
+    from farebox.functions.means import EXACT_MEAN_SQL
+
+    rnd = random.Random(5)
+    rows = [(k % 4, None if k % 11 == 0 else round(rnd.uniform(-50, 500), rnd.choice([0, 1, 2]))) for k in range(3000)]
+    df = spark.createDataFrame(rows, "k int, x double")
+    df.createOrReplaceTempView("mean_input")
+    via_sql = dict(spark.sql(f"SELECT k, {EXACT_MEAN_SQL.format(x='x')} FROM mean_input GROUP BY k").collect())
+    via_df = dict(df.groupBy("k").agg(exact_mean("x")).collect())
+    assert via_sql == via_df
+    from decimal import ROUND_HALF_UP, Decimal
+
+    for k in range(4):
+        vals = [Decimal(repr(x)) for kk, x in rows if kk == k and x is not None]
+        want = (sum(vals) / len(vals)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert via_df[k] == float(want)
