@@ -76,9 +76,11 @@ def load_landing_zone(
     """The same load reading the landed files themselves, grouped by column types."""
     year = _year_of(period)
     inventory = landing.require_files(landing.parquet_inventory(landing.list_landing(spark, landing_root), year), year)
-    paths = [r["path"] for r in inventory.select("path").collect()]
-    new_rows = clean_rows(scan_landed(spark, landing_root, paths), period)
-    written = merge_into_table(new_rows, table_path)
+    # Empty files hold no rows (interrupted_downloads reports them); the file list is metadata.
+    paths = [r["path"] for r in inventory.where(F.col("size_bytes") > 0).select("path").collect()]
+    written = 0
+    if paths:
+        written = merge_into_table(clean_rows(scan_landed(spark, landing_root, paths), period), table_path)
     return LoadResult(written, read_table(spark, table_path))
 
 

@@ -57,9 +57,12 @@ def rejected_rows(conformed: DataFrame, period: Period = DEFAULT_PERIOD) -> Data
 
 
 def write_quarantine(conformed: DataFrame, path: str, period: Period = DEFAULT_PERIOD) -> int:
-    """Append the rejected rows to a Parquet quarantine folder apart from the table."""
+    """Write the rejected rows of one load to their own Parquet folder, apart from the table.
+
+    The folder is replaced as a whole, so rerunning the load leaves the same quarantine.
+    """
     obs = Observation("quarantined")
-    rejected_rows(conformed, period).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    rejected_rows(conformed, period).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get.get("rows", 0))
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,29 +64,53 @@ def manifest_for_months(
     return _manifest_from_months(spark, starts, base_url)
 
 
+def _list_folders(root_uri: str):
+    """mapInPandas body: list every file under each given folder of the landing root."""
+
+    def run(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        fs, base = pafs.FileSystem.from_uri(root_uri)
+        base = base.rstrip("/")
+        for batch in batches:
+            rows = []
+            for folder in batch["folder"]:
+                selector = pafs.FileSelector(f"{base}/{folder}", recursive=True, allow_not_found=True)
+                for info in fs.get_file_info(selector):
+                    if info.type == pafs.FileType.File:
+                        rows.append((info.path[len(base) + 1 :], info.size, info.mtime_ns // 1000))
+            yield pd.DataFrame(rows, columns=["path", "size_bytes", "modified_us"])
+
+    return run
+
+
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Listing of the files under ``root`` (hidden files excluded); empty if it is missing.
+    """Listing of every file under ``root`` -- empty and hidden ones included; empty if it is missing.
 
-    File contents are never read: only the path, length and modification time
-    columns of Spark's binary-file source are selected.
+    Spark's own file sources skip empty files, which here must count as landed,
+    so storage is listed directly: the root's first level on the driver, then
+    each top-level folder (``year=YYYY``) by its own task on the executors.
+    File contents are never read.
     """
-    try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(root)
-            .select("path", "length", "modificationTime")
+    import pyarrow.fs as pafs
+
+    root_uri = root if urlparse(root).scheme else "file://" + root
+    fs, base = pafs.FileSystem.from_uri(root_uri)
+    base = base.rstrip("/")
+    top = fs.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
+    files = [(i.path[len(base) + 1 :], i.size, i.mtime_ns // 1000) for i in top if i.type == pafs.FileType.File]
+    folders = sorted(i.path[len(base) + 1 :] for i in top if i.type == pafs.FileType.Directory)
+    listed = spark.createDataFrame(files, "path string, size_bytes bigint, modified_us bigint")
+    if folders:
+        tasks = spark.createDataFrame([(f,) for f in folders], "folder string").repartition(len(folders))
+        listed = listed.unionByName(
+            tasks.mapInPandas(_list_folders(root_uri), "path string, size_bytes bigint, modified_us bigint")
         )
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], LISTING_SCHEMA)
-        raise
-    root_path = urlparse(root if urlparse(root).scheme else "file://" + root).path.rstrip("/")
-    relative = F.substring_index(F.col("path"), root_path + "/", -1)
-    return files.select(
-        relative.alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+    return listed.select(
+        "path",
+        "size_bytes",
+        F.to_timestamp_ntz(F.from_unixtime(F.col("modified_us") / 1_000_000, "yyyy-MM-dd HH:mm:ss")).alias("modified_at"),
     )
 
 

@@ -15,9 +15,6 @@ from farebox.sources.lake import read_table
 from farebox.sources.storage import new_work_dir
 from farebox.streaming import trips as st
 
-LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp_ntz"
-
-
 def raw_sources(spark: SparkSession, lake_dir: str) -> list[st.FileSource]:
     lake = LakeFolder(lake_dir)
     return [
@@ -85,10 +82,11 @@ def stream_windowed_trip_counts(spark: SparkSession, lake_dir: str, lateness: st
 
 def stream_landing_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream-inventory")
+    lake = LakeFolder(lake_dir)
     listing = (
-        spark.readStream.schema(LISTING_SCHEMA)
+        spark.readStream.schema(spark.read.parquet(lake.path("landed_files")).schema)
         .option("pathGlobFilter", "landed_files.parquet")
-        .parquet(LakeFolder(lake_dir).root)
+        .parquet(lake.root)
     )
     query = (
         st.landed_parquet_stream(listing)

@@ -27,6 +27,10 @@ from farebox.schema import DEFAULT_PERIOD, PARTITION_KEYS, Period
 from farebox.sources.landing import LANDED_PARQUET_PATTERN
 
 
+# Fixed schema of Spark's binary-file source; the content column is never selected.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 @dataclass(frozen=True)
 class FileSource:
     """Files of one physical schema: a folder, a file-name glob and their schema."""
@@ -167,6 +171,7 @@ def landing_file_stream(spark: SparkSession, landing_root: str) -> DataFrame:
     """Files appearing under a landing root, as a listing stream (contents never read)."""
     return (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .load(landing_root)
         .select(

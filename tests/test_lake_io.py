@@ -107,6 +107,9 @@ def landing_zone(root):
     _write(f"{root}/year=2022/month=12/yellow_tripdata_2022-12.parquet", base)
     with open(f"{root}/year=2023/month=02/notes.txt", "w") as f:
         f.write("not a trip file")
+    os.makedirs(f"{root}/year=2023/month=03", exist_ok=True)
+    with open(f"{root}/year=2023/month=03/yellow_tripdata_2023-03.parquet", "wb"):
+        pass
     return ["year=2023/month=01/yellow_tripdata_2023-01.parquet", "year=2023/month=02/yellow_tripdata_2023-02.parquet"]
 
 

@@ -111,3 +111,31 @@ def test_failed_copy_stops_the_run_and_leaves_no_file(spark, tmp_dir):
 
 def test_listing_of_a_missing_root_is_empty(spark, tmp_dir):
     assert landing.list_landing(spark, f"{tmp_dir}/nothing-here").count() == 0
+
+
+def test_listing_keeps_empty_and_hidden_files(spark, tmp_dir):
+    root = f"{tmp_dir}/landing"
+    files = {
+        "year=2023/month=01/yellow_tripdata_2023-01.parquet": b"PAR1",
+        "year=2023/month=02/yellow_tripdata_2023-02.parquet": b"",
+        "year=2023/month=03/yellow_tripdata_2023-03.parquet.part": b"12",
+        "year=2023/month=03/.yellow_tripdata_2023-03.parquet.crc": b"c",
+        "year=2023/_SUCCESS": b"",
+        "README.txt": b"made up for the test",
+    }
+    for rel, content in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{rel}"), exist_ok=True)
+        with open(f"{root}/{rel}", "wb") as f:
+            f.write(content)
+    listed = landing.list_landing(spark, root)
+    assert {(r.path, r.size_bytes) for r in listed.collect()} == {(p, len(c)) for p, c in files.items()}
+    inventory = [r.path for r in landing.parquet_inventory(listed, 2023).collect()]
+    assert inventory == [
+        "year=2023/month=01/yellow_tripdata_2023-01.parquet",
+        "year=2023/month=02/yellow_tripdata_2023-02.parquet",
+    ]
+    leftovers = {r.path: r.reason for r in landing.interrupted_downloads(listed).collect()}
+    assert leftovers == {
+        "year=2023/month=02/yellow_tripdata_2023-02.parquet": "empty",
+        "year=2023/month=03/yellow_tripdata_2023-03.parquet.part": "partial",
+    }

@@ -171,3 +171,34 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark, tmp_dir):
     got = {(r.window_start, r.trip_count) for r in spark.read.parquet(out).collect()}
     assert (h(8), 2) in got and (h(9), 1) in got and (h(14), 2) in got
     assert all(start != h(20) for start, _ in got)
+
+
+def test_landing_inventory_stream_records_each_file_once(spark, tmp_dir):
+    root, out, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    for rel in ("year=2023/month=01/a.parquet", "year=2023/month=01/a.parquet.part", "year=2022/month=12/b.parquet"):
+        os.makedirs(os.path.dirname(f"{root}/{rel}"), exist_ok=True)
+        with open(f"{root}/{rel}", "wb") as f:
+            f.write(b"x" * 10)
+
+    def run():
+        query = (
+            st.landed_parquet_stream(st.landing_file_stream(spark, root))
+            .writeStream.format("parquet")
+            .option("checkpointLocation", ckpt)
+            .trigger(availableNow=True)
+            .start(out)
+        )
+        query.awaitTermination()
+
+    run()
+    os.makedirs(f"{root}/year=2023/month=02")
+    with open(f"{root}/year=2023/month=02/c.parquet", "wb") as f:
+        f.write(b"yy")
+    run()
+    run()
+    got = sorted((r.path, r.size_bytes, r.year, r.month) for r in spark.read.parquet(out).collect())
+    assert got == [
+        ("year=2022/month=12/b.parquet", 10, 2022, 12),
+        ("year=2023/month=01/a.parquet", 10, 2023, 1),
+        ("year=2023/month=02/c.parquet", 2, 2023, 2),
+    ]
