@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from farebox.operators.joins import broadcast_if_small
 from farebox.plans import answers
-from farebox.plans.trips import clean_batches, clean_rows
+from farebox.plans.trips import clean_batches
 from farebox.schema import DEFAULT_PERIOD, Period
 from farebox.sources import landing
-from farebox.sources.lake import read_table, scan_landed, write_partitions
+from farebox.sources.lake import landed_batches, read_table, write_partitions
 
 
 @dataclass(frozen=True)
@@ -56,22 +56,24 @@ def load_landed_batches(
     listing: DataFrame,
     table_path: str,
     period: Period = DEFAULT_PERIOD,
+    strict: bool = False,
 ) -> LoadResult:
     """Clean the rows of every landed Parquet file of the period's year and store the period.
 
     ``raw_batches`` hold raw rows (one frame per physical schema) with the
     landing path of their file in ``source_file``; ``listing`` lists the
-    landing zone.  Fails when no Parquet file of the year has landed.
+    landing zone.  Fails when no Parquet file of the year has landed, and with
+    ``strict`` on unreadable date-time text, before anything is written.
     """
     year = _year_of(period)
     inventory = landing.require_files(landing.parquet_inventory(listing, year), year)
-    new_rows = clean_batches(landed_rows(raw_batches, inventory), period)
+    new_rows = clean_batches(landed_rows(raw_batches, inventory), period, strict=strict)
     written = merge_into_table(new_rows, table_path)
     return LoadResult(written, read_table(spark, table_path))
 
 
 def load_landing_zone(
-    spark: SparkSession, landing_root: str, table_path: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, landing_root: str, table_path: str, period: Period = DEFAULT_PERIOD, strict: bool = False
 ) -> LoadResult:
     """The same load reading the landed files themselves, grouped by column types."""
     year = _year_of(period)
@@ -80,7 +82,8 @@ def load_landing_zone(
     paths = [r["path"] for r in inventory.where(F.col("size_bytes") > 0).select("path").collect()]
     written = 0
     if paths:
-        written = merge_into_table(clean_rows(scan_landed(spark, landing_root, paths), period), table_path)
+        new_rows = clean_batches(landed_batches(spark, landing_root, paths), period, strict=strict)
+        written = merge_into_table(new_rows, table_path)
     return LoadResult(written, read_table(spark, table_path))
 
 

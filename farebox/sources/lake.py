@@ -105,30 +105,43 @@ def group_by_schema(
     return {sig: sorted(paths) for sig, paths in groups.items()}
 
 
-def scan_landed(
+def landed_batches(
     spark: SparkSession,
     root: str,
     relative_paths: Sequence[str],
     columns: Sequence[ColumnSpec] = TRIP_COLUMNS,
     source: str = "source_file",
-) -> DataFrame:
-    """Read landed files, each under its own column types, as one conformed set.
+) -> list[DataFrame]:
+    """Raw landed files as batches: one scan per group of files sharing column types.
 
-    Files sharing a signature are read by one scan; each scan is conformed on
-    its own and the scans are combined by name.  ``source`` holds each row's
-    path relative to ``root``.
+    Each batch keeps its files' own types and gets ``source`` holding each
+    row's path relative to ``root``.
     """
     if not relative_paths:
         raise FileNotFoundError(f"no files to read under {root}")
     root_uri = _as_uri(root.rstrip("/"))
     uris = [f"{root_uri}/{p}" for p in relative_paths]
     root_path = urlparse(root_uri).path.rstrip("/")
-    frames = []
-    for paths in group_by_schema(spark, uris, columns).values():
-        raw = spark.read.parquet(*paths)
-        relative = F.regexp_extract(F.col("_metadata.file_path"), "^(?:[a-z]+:)?(?://[^/]*)?" + _regex_quote(root_path) + "/(.*)$", 1)
-        frames.append(conform(raw.withColumn(source, relative), columns, keep=[source]))
-    return union_batches(frames)
+    relative = F.regexp_extract(
+        F.col("_metadata.file_path"), "^(?:[a-z]+:)?(?://[^/]*)?" + _regex_quote(root_path) + "/(.*)$", 1
+    )
+    return [spark.read.parquet(*paths).withColumn(source, relative) for paths in group_by_schema(spark, uris, columns).values()]
+
+
+def scan_landed(
+    spark: SparkSession,
+    root: str,
+    relative_paths: Sequence[str],
+    columns: Sequence[ColumnSpec] = TRIP_COLUMNS,
+    source: str = "source_file",
+) -> DataFrame:
+    """Read landed files, each under its own column types, as one conformed set.
+
+    Each scan of :func:`landed_batches` is conformed on its own and the scans
+    are combined by name.
+    """
+    batches = landed_batches(spark, root, relative_paths, columns, source)
+    return union_batches(conform(b, columns, keep=[source]) for b in batches)
 
 
 def _regex_quote(text: str) -> str:

@@ -185,3 +185,14 @@ def test_conform_then_clean_matches_scan(spark, tmp_dir):
     frames = [conform(spark.read.parquet(f"{tmp_dir}/{p}")) for p in paths]
     direct = clean_rows(frames[0].unionByName(frames[1])).collect()
     assert_same_rows(scanned, direct)
+
+
+def test_strict_load_of_landed_files_writes_nothing(spark, tmp_dir):
+    from farebox.plans.trips import UnreadableDateTimeError
+
+    landing_zone(f"{tmp_dir}/landing")
+    table = f"{tmp_dir}/table"
+    write_partitions(table_rows(spark, [trip(2023, 1, 99.0)]), table, mode="new")
+    with pytest.raises(UnreadableDateTimeError, match="tpep_pickup_datetime.*N/A"):
+        load_landing_zone(spark, f"{tmp_dir}/landing", table, Period.months(2023, 1, 5), strict=True)
+    assert [r.total_amount for r in read_table(spark, table).collect()] == [99.0]
