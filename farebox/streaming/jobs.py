@@ -15,6 +15,15 @@ from farebox.sources.lake import read_table
 from farebox.sources.storage import new_work_dir
 from farebox.streaming import trips as st
 
+# Schemas of the streams' output folders, so that a folder without data files still reads.
+REJECTED_SCHEMA = (
+    "vendor_id int, passenger_count double, total_amount double, pickup_datetime timestamp_ntz, "
+    "dropoff_datetime timestamp_ntz, source_file string, failed_rules array<string>"
+)
+WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, trip_count bigint"
+INVENTORY_SCHEMA = "path string, size_bytes bigint, year int, month int"
+
+
 def raw_sources(spark: SparkSession, lake_dir: str) -> list[st.FileSource]:
     lake = LakeFolder(lake_dir)
     return [
@@ -36,7 +45,7 @@ def stream_clean_trips(spark: SparkSession, lake_dir: str) -> DataFrame:
 def stream_rejected_trips(spark: SparkSession, lake_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream-rejected")
     st.start_rejected_trips(st.conformed_stream(spark, raw_sources(spark, lake_dir)), out, ckpt).awaitTermination()
-    return spark.read.parquet(out).select(*st.REJECTED_COLUMNS)
+    return spark.read.schema(REJECTED_SCHEMA).parquet(out).select(*st.REJECTED_COLUMNS)
 
 
 def stream_monthly_trip_count(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -77,7 +86,7 @@ def stream_windowed_trip_counts(spark: SparkSession, lake_dir: str, lateness: st
     st.start_windowed_counts(
         st.conformed_stream(spark, raw_sources(spark, lake_dir), max_files_per_trigger=1), out, ckpt, lateness
     ).awaitTermination()
-    return spark.read.parquet(out).select("window_start", "window_end", "trip_count")
+    return spark.read.schema(WINDOW_SCHEMA).parquet(out)
 
 
 def stream_landing_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -97,7 +106,7 @@ def stream_landing_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
         .start(out)
     )
     query.awaitTermination()
-    return spark.read.parquet(out).select("path", "size_bytes", "year", "month")
+    return spark.read.schema(INVENTORY_SCHEMA).parquet(out)
 
 
 # DuckDB cross-checks: once every row is consumed, each stream equals a batch result.
