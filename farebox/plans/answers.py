@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.means import EXACT_MEAN_SQL
+from farebox.functions.means import EXACT_MEAN_SQL, mean_from_parts
 from farebox.operators import reports
 from farebox.plans.lake import LakeFolder
 from farebox.schema import PARTITION_KEYS, TABLE_NAME
@@ -196,6 +196,30 @@ def dashboard_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
     return dashboard(LakeFolder(lake_dir).trips(spark)).figures
 
 
+def report_summary_of(trips: DataFrame) -> DataFrame:
+    """The roll-up behind the dashboard: trips and exact means per year, month and hour.
+
+    Coarser figures follow from it exactly, because it is built from counts and
+    exact sums (see :func:`dashboard_figures`).
+    """
+    keys = ["trip_year", "trip_month", "pickup_hour"]
+    summary = reports.summarize(trips, keys, ["total_amount", "passenger_count"])
+    return summary.select(
+        *keys,
+        "trip_count",
+        mean_from_parts(F.col("whole_total_amount"), F.col("micro_total_amount"), F.col("n_total_amount")).alias(
+            "avg_total_amount"
+        ),
+        mean_from_parts(
+            F.col("whole_passenger_count"), F.col("micro_passenger_count"), F.col("n_passenger_count")
+        ).alias("avg_passenger_count"),
+    ).orderBy(*keys)
+
+
+def report_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return report_summary_of(LakeFolder(lake_dir).trips(spark))
+
+
 def hourly_avg_passengers_by_month(spark: SparkSession, lake_dir: str) -> DataFrame:
     trips = LakeFolder(lake_dir).trips(spark)
     return reports.mean_by(
@@ -307,6 +331,13 @@ SELECT trip_year, trip_month, vendor_id, CAST(count(*) AS BIGINT) AS trip_count,
 FROM trip_table GROUP BY ALL ORDER BY ALL
 """
 
+REPORT_SUMMARY_CHECK_SQL = f"""
+SELECT trip_year, trip_month, pickup_hour, CAST(count(*) AS BIGINT) AS trip_count,
+       {_DUCK_MEAN.format(x="total_amount")} AS avg_total_amount,
+       {_DUCK_MEAN.format(x="passenger_count")} AS avg_passenger_count
+FROM trip_table GROUP BY ALL ORDER BY ALL
+"""
+
 PARTITION_RANGES_CHECK_SQL = """
 SELECT trip_year, trip_month, CAST(count(*) AS BIGINT) AS trip_count,
        min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup

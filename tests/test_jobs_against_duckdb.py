@@ -32,6 +32,7 @@ CASES = [
     (answers.monthly_avg_amount_by_year, answers.AMOUNT_BY_YEAR_MONTH_CHECK_SQL, True),
     (answers.monthly_vendor_summary, answers.VENDOR_MONTH_SUMMARY_CHECK_SQL, False),
     (answers.partition_row_counts, answers.PARTITION_RANGES_CHECK_SQL, True),
+    (answers.report_summary, answers.REPORT_SUMMARY_CHECK_SQL, True),
     (answers.month_slice, answers.MAY_2023_ROWS_CHECK_SQL, False),
     (answers.sql_report, answers.TRIPS_AND_AMOUNT_BY_MONTH_2023_CHECK_SQL, True),
     (landing.pending_files, landing.PENDING_FILES_CHECK_SQL, False),
