@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.functions.means import exact_parts, mean_from_parts
 from farebox.operators import quality
 from farebox.operators.conform import conform, union_batches
+from farebox.plans.table_build import load_landing_zone
 from farebox.plans.trips import REJECTED_COLUMNS, clean_rows
 from farebox.schema import DEFAULT_PERIOD, PARTITION_KEYS, Period
 from farebox.sources.landing import LANDED_PARQUET_PATTERN
@@ -180,3 +181,32 @@ def landing_file_stream(spark: SparkSession, landing_root: str) -> DataFrame:
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         )
     )
+
+
+def start_landing_zone_loads(
+    spark: SparkSession,
+    landing_root: str,
+    table_path: str,
+    checkpoint: str,
+    period_of_year=lambda year: Period.months(year, 1, 12),
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the partitioned table current as Parquet files land, whatever their column types.
+
+    Each micro-batch holds newly seen landed files.  For every year among them
+    the year's load runs again over all of that year's landed files (stray rows
+    of one month sit in other months' files) and replaces the partitions that
+    receive rows.  A replayed batch rewrites the same partitions with the same
+    rows, so restarts neither lose nor repeat trips.  ``period_of_year`` gives
+    the load period of a year, or None to leave the year alone.
+    """
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        years = sorted(r["year"] for r in batch.select("year").distinct().collect())
+        for year in years:
+            period = period_of_year(year)
+            if period is not None:
+                load_landing_zone(spark, landing_root, table_path, period)
+
+    files = landed_parquet_stream(landing_file_stream(spark, landing_root))
+    writer = files.writeStream.foreachBatch(load)
+    return _run(writer, checkpoint, None, available_now)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import time
 
 import pyarrow as pa
@@ -202,3 +203,32 @@ def test_landing_inventory_stream_records_each_file_once(spark, tmp_dir):
         ("year=2023/month=01/a.parquet", 10, 2023, 1),
         ("year=2023/month=02/c.parquet", 2, 2023, 2),
     ]
+
+
+def test_landing_zone_stream_keeps_the_table_current(spark, tmp_dir):
+    from farebox.plans.table_build import load_landing_zone
+    from farebox.schema import Period
+    from farebox.sources.lake import write_partitions
+    from tests.test_lake_io import landing_zone, table_rows, trip
+
+    root = f"{tmp_dir}/landing"
+    streamed, batch = f"{tmp_dir}/streamed", f"{tmp_dir}/batch"
+    for table in (streamed, batch):
+        write_partitions(table_rows(spark, [trip(2023, 1, 99.0), trip(2023, 7, 7.0)]), table, mode="new")
+
+    os.makedirs(f"{root}/year=2023/month=01")
+    first = landing_zone(f"{tmp_dir}/all")
+    shutil.copyfile(f"{tmp_dir}/all/{first[0]}", f"{root}/{first[0]}")
+
+    def period(year):
+        return Period.months(year, 1, 5) if year == 2023 else None
+
+    st.start_landing_zone_loads(spark, root, streamed, f"{tmp_dir}/ckpt", period).awaitTermination()
+    os.makedirs(f"{root}/year=2023/month=02")
+    shutil.copyfile(f"{tmp_dir}/all/{first[1]}", f"{root}/{first[1]}")
+    st.start_landing_zone_loads(spark, root, streamed, f"{tmp_dir}/ckpt", period).awaitTermination()
+    st.start_landing_zone_loads(spark, root, streamed, f"{tmp_dir}/ckpt", period).awaitTermination()
+
+    expected = load_landing_zone(spark, root, batch, Period.months(2023, 1, 5)).table.collect()
+    assert_same_rows(read_table(spark, streamed).collect(), expected)
+    assert (2023, 7) in {(r.trip_year, r.trip_month) for r in expected}
