@@ -79,10 +79,6 @@ def failed_rules(rules: Sequence[Rule]) -> Column:
     return F.array_sort(F.array_compact(F.array(*[F.when(r.fails, F.lit(r.name)) for r in rules])))
 
 
-def tag_failures(df: DataFrame, rules: Sequence[Rule], alias: str = "failed_rules") -> DataFrame:
-    return df.withColumn(alias, failed_rules(rules))
-
-
 def rejected(df: DataFrame, rules: Sequence[Rule], alias: str = "failed_rules") -> DataFrame:
     """Rows breaking at least one rule, with the names of the rules they break."""
     any_failure = F.lit(False)

@@ -53,7 +53,7 @@ def summarize(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Da
     """Roll-up table: row count plus the exact-sum parts and value count of each measure.
 
     Coarser groupings and their exact means can be derived from it without
-    reading the trips again (see :func:`roll_up`).
+    reading the trips again (see :func:`mean_of_summary`).
     """
     aggs = [F.count(F.lit(1)).alias("trip_count")]
     for m in measures:
@@ -67,14 +67,6 @@ def mean_of_summary(measure: str, scale: int = 2) -> Column:
     return mean_from_parts(F.sum(f"whole_{measure}"), F.sum(f"micro_{measure}"), F.sum(f"n_{measure}"), scale)
 
 
-def roll_up(summary: DataFrame, keys: Sequence[str], measure: str | None = None, scale: int = 2) -> DataFrame:
-    """Aggregate a :func:`summarize` table to ``keys``: trip_count, and the mean of ``measure``."""
-    aggs = [F.sum("trip_count").alias("trip_count")]
-    if measure:
-        aggs.append(mean_of_summary(measure, scale).alias("mean"))
-    return summary.groupBy(*keys).agg(*aggs)
-
-
 def approx_quantiles_by(
     df: DataFrame,
     keys: Sequence[str],

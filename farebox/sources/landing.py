@@ -30,7 +30,6 @@ LANDED_PARQUET_PATTERN = r"^year=(\d{4})/month=(\d{2})/[^/]+\.parquet$"
 
 LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp_ntz"
 LANDING_REPORT_SCHEMA = "year int, month int, relative_path string, url string, action string"
-MANIFEST_SCHEMA = "year int, month int, file_name string, url string, relative_path string"
 
 
 def _manifest_from_months(spark: SparkSession, month_starts, base_url: str) -> DataFrame:

@@ -196,3 +196,29 @@ def test_strict_load_of_landed_files_writes_nothing(spark, tmp_dir):
     with pytest.raises(UnreadableDateTimeError, match="tpep_pickup_datetime.*N/A"):
         load_landing_zone(spark, f"{tmp_dir}/landing", table, Period.months(2023, 1, 5), strict=True)
     assert [r.total_amount for r in read_table(spark, table).collect()] == [99.0]
+
+
+def test_month_end_refresh_over_real_files(spark, tmp_dir):
+    from farebox.plans.answers import dashboard_figures
+    from farebox.plans.table_build import refresh_landing_zone
+
+    landing_zone(f"{tmp_dir}/site-files")
+    site = f"{tmp_dir}/site"
+    os.makedirs(site)
+    # The download site serves the February file under its public name.
+    with open(f"{tmp_dir}/site-files/year=2023/month=02/yellow_tripdata_2023-02.parquet", "rb") as src:
+        with open(f"{site}/yellow_tripdata_2023-02.parquet", "wb") as dst:
+            dst.write(src.read())
+    root = f"{tmp_dir}/landing"
+    os.makedirs(f"{root}/year=2023/month=01")
+    with open(f"{tmp_dir}/site-files/year=2023/month=01/yellow_tripdata_2023-01.parquet", "rb") as src:
+        with open(f"{root}/year=2023/month=01/yellow_tripdata_2023-01.parquet", "wb") as dst:
+            dst.write(src.read())
+    table = f"{tmp_dir}/table"
+    write_partitions(table_rows(spark, [trip(2022, 6, 4.0)]), table, mode="new")
+
+    figures = refresh_landing_zone(spark, root, table, ["01", "02"], Period.months(2023, 1, 5), "file://" + site)
+    got = {(r.report, r.bucket): r.value for r in figures.collect()}
+    assert os.path.exists(f"{root}/year=2023/month=02/yellow_tripdata_2023-02.parquet")
+    assert got == {(r.report, r.bucket): r.value for r in dashboard_figures(read_table(spark, table)).collect()}
+    assert got[("total_records", None)] == 5.0
