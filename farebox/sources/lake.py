@@ -51,30 +51,28 @@ def write_partitions(
     return int(observation.get.get("rows", 0))
 
 
+def _signature(uri: str, specs: list[tuple[str, str]]) -> str:
+    """Names and Arrow types of a file's required columns, read from its footer."""
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    fs, fpath = pafs.FileSystem.from_uri(uri)
+    schema = pq.read_schema(fpath, filesystem=fs)
+    parts = []
+    for source, _kind in specs:
+        names = [n for n in schema.names if n == source] or [n for n in schema.names if n.lower() == source.lower()]
+        parts.append(f"{names[0]}:{schema.field(names[0]).type}" if len(names) == 1 else f"{source}:MISSING")
+    return "|".join(parts)
+
+
 def _schema_signatures(specs: list[tuple[str, str]]):
-    """mapInPandas body: read each file's footer and describe its required columns."""
+    """mapInPandas body: the signature of each file in the batch."""
 
     def run(batches):
         import pandas as pd
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
 
         for batch in batches:
-            sigs = []
-            for uri in batch["uri"]:
-                fs, fpath = pafs.FileSystem.from_uri(uri)
-                schema = pq.read_schema(fpath, filesystem=fs)
-                parts = []
-                for source, _kind in specs:
-                    exact = [n for n in schema.names if n == source]
-                    loose = [n for n in schema.names if n.lower() == source.lower()]
-                    names = exact or loose
-                    if len(names) != 1:
-                        parts.append(f"{source}:MISSING")
-                    else:
-                        parts.append(f"{names[0]}:{schema.field(names[0]).type}")
-                sigs.append("|".join(parts))
-            yield pd.DataFrame({"uri": batch["uri"], "signature": sigs})
+            yield pd.DataFrame({"uri": batch["uri"], "signature": [_signature(u, specs) for u in batch["uri"]]})
 
     return run
 
@@ -88,20 +86,26 @@ def group_by_schema(
 ) -> dict[str, list[str]]:
     """Group files by the names and types of their required columns.
 
-    Footers are read on the executors, one task per slice of the file list;
-    only (file, signature) pairs come back.  A file missing a required column
-    raises :class:`MissingColumnError` naming it.
+    Below Spark's parallel-discovery threshold the footers are read on the
+    driver; above it they are read on the executors, one task per slice of the
+    file list, and only (file, signature) pairs come back.  A file missing a
+    required column raises :class:`MissingColumnError` naming it.
     """
-    files = spark.createDataFrame([(u,) for u in uris], "uri string")
-    files = files.repartition(max(1, min(len(uris), spark.sparkContext.defaultParallelism)))
     specs = [(c.source, c.kind) for c in columns]
-    rows = files.mapInPandas(_schema_signatures(specs), "uri string, signature string").collect()
+    threshold = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", "32"))
+    if len(uris) < threshold:
+        pairs = [(u, _signature(u, specs)) for u in uris]
+    else:
+        files = spark.createDataFrame([(u,) for u in uris], "uri string")
+        files = files.repartition(max(1, min(len(uris), spark.sparkContext.defaultParallelism)))
+        rows = files.mapInPandas(_schema_signatures(specs), "uri string, signature string").collect()
+        pairs = [(r["uri"], r["signature"]) for r in rows]
     groups: dict[str, list[str]] = defaultdict(list)
-    for row in rows:
-        if ":MISSING" in row["signature"]:
-            missing = [p.split(":")[0] for p in row["signature"].split("|") if p.endswith(":MISSING")]
-            raise MissingColumnError(f"{row['uri']} lacks required column(s) {missing}")
-        groups[row["signature"]].append(row["uri"])
+    for uri, signature in pairs:
+        if ":MISSING" in signature:
+            missing = [p.split(":")[0] for p in signature.split("|") if p.endswith(":MISSING")]
+            raise MissingColumnError(f"{uri} lacks required column(s) {missing}")
+        groups[signature].append(uri)
     return {sig: sorted(paths) for sig, paths in groups.items()}
 
 

@@ -63,6 +63,18 @@ def manifest_for_months(
     return _manifest_from_months(spark, starts, base_url)
 
 
+def _list_tree(fs, base: str, folder: str) -> list[tuple[str, int, int]]:
+    """(relative path, size, mtime in microseconds) of every file under ``base/folder``."""
+    import pyarrow.fs as pafs
+
+    selector = pafs.FileSelector(f"{base}/{folder}", recursive=True, allow_not_found=True)
+    return [
+        (info.path[len(base) + 1 :], info.size, info.mtime_ns // 1000)
+        for info in fs.get_file_info(selector)
+        if info.type == pafs.FileType.File
+    ]
+
+
 def _list_folders(root_uri: str):
     """mapInPandas body: list every file under each given folder of the landing root."""
 
@@ -73,24 +85,25 @@ def _list_folders(root_uri: str):
         fs, base = pafs.FileSystem.from_uri(root_uri)
         base = base.rstrip("/")
         for batch in batches:
-            rows = []
-            for folder in batch["folder"]:
-                selector = pafs.FileSelector(f"{base}/{folder}", recursive=True, allow_not_found=True)
-                for info in fs.get_file_info(selector):
-                    if info.type == pafs.FileType.File:
-                        rows.append((info.path[len(base) + 1 :], info.size, info.mtime_ns // 1000))
+            rows = [row for folder in batch["folder"] for row in _list_tree(fs, base, folder)]
             yield pd.DataFrame(rows, columns=["path", "size_bytes", "modified_us"])
 
     return run
 
 
+def parallel_listing_threshold(spark: SparkSession) -> int:
+    """Spark's own rule for listing paths in a job rather than on the driver."""
+    return int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", "32"))
+
+
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """Listing of every file under ``root`` -- empty and hidden ones included; empty if it is missing.
 
     Spark's own file sources skip empty files, which here must count as landed,
-    so storage is listed directly: the root's first level on the driver, then
-    each top-level folder (``year=YYYY``) by its own task on the executors.
-    File contents are never read.
+    so storage is listed directly.  The root's first level is listed on the
+    driver.  Below Spark's parallel-discovery threshold the folders under it
+    are listed there too; above it each top-level folder (``year=YYYY``) is
+    listed by its own task on the executors.  File contents are never read.
     """
     import pyarrow.fs as pafs
 
@@ -100,12 +113,13 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
     top = fs.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
     files = [(i.path[len(base) + 1 :], i.size, i.mtime_ns // 1000) for i in top if i.type == pafs.FileType.File]
     folders = sorted(i.path[len(base) + 1 :] for i in top if i.type == pafs.FileType.Directory)
-    listed = spark.createDataFrame(files, "path string, size_bytes bigint, modified_us bigint")
-    if folders:
+    schema = "path string, size_bytes bigint, modified_us bigint"
+    if len(folders) < parallel_listing_threshold(spark):
+        files += [row for folder in folders for row in _list_tree(fs, base, folder)]
+        listed = spark.createDataFrame(files, schema)
+    else:
         tasks = spark.createDataFrame([(f,) for f in folders], "folder string").repartition(len(folders))
-        listed = listed.unionByName(
-            tasks.mapInPandas(_list_folders(root_uri), "path string, size_bytes bigint, modified_us bigint")
-        )
+        listed = spark.createDataFrame(files, schema).unionByName(tasks.mapInPandas(_list_folders(root_uri), schema))
     return listed.select(
         "path",
         "size_bytes",

@@ -222,3 +222,20 @@ def test_month_end_refresh_over_real_files(spark, tmp_dir):
     assert os.path.exists(f"{root}/year=2023/month=02/yellow_tripdata_2023-02.parquet")
     assert got == {(r.report, r.bucket): r.value for r in dashboard_figures(read_table(spark, table)).collect()}
     assert got[("total_records", None)] == 5.0
+
+
+def test_listing_and_footers_also_run_as_spark_jobs(spark, tmp_dir):
+    paths = landing_zone(tmp_dir)
+    from farebox.sources import landing
+
+    small = sorted(tuple(r)[:2] for r in landing.list_landing(spark, tmp_dir).collect())
+    groups_small = group_by_schema(spark, [f"file://{tmp_dir}/{p}" for p in paths])
+    old = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold")
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1")
+    try:
+        large = sorted(tuple(r)[:2] for r in landing.list_landing(spark, tmp_dir).collect())
+        groups_large = group_by_schema(spark, [f"file://{tmp_dir}/{p}" for p in paths])
+    finally:
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", old)
+    assert small == large and len(small) == 5
+    assert groups_small == groups_large and len(groups_small) == 2
