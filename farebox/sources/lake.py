@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from farebox.operators.conform import MissingColumnError, conform, union_batches
 from farebox.schema import CLEAN_COLUMNS, PARTITION_KEYS, TABLE_SCHEMA, TRIP_COLUMNS, ColumnSpec
+from farebox.sources.storage import arrow_filesystem, as_uri
 
 
 def read_table(
@@ -53,10 +54,9 @@ def write_partitions(
 
 def _signature(uri: str, specs: list[tuple[str, str]]) -> str:
     """Names and Arrow types of a file's required columns, read from its footer."""
-    import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
-    fs, fpath = pafs.FileSystem.from_uri(uri)
+    fs, fpath = arrow_filesystem(uri)
     schema = pq.read_schema(fpath, filesystem=fs)
     parts = []
     for source, _kind in specs:
@@ -77,10 +77,6 @@ def _schema_signatures(specs: list[tuple[str, str]]):
     return run
 
 
-def _as_uri(path: str) -> str:
-    return path if urlparse(path).scheme else "file://" + path
-
-
 def group_by_schema(
     spark: SparkSession, uris: Sequence[str], columns: Sequence[ColumnSpec] = TRIP_COLUMNS
 ) -> dict[str, list[str]]:
@@ -123,7 +119,7 @@ def landed_batches(
     """
     if not relative_paths:
         raise FileNotFoundError(f"no files to read under {root}")
-    root_uri = _as_uri(root.rstrip("/"))
+    root_uri = as_uri(root.rstrip("/"))
     uris = [f"{root_uri}/{p}" for p in relative_paths]
     root_path = urlparse(root_uri).path.rstrip("/")
     relative = F.regexp_extract(

@@ -10,13 +10,13 @@ Copies run on the executors, one task per file.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import broadcast_if_small
 from farebox.schema import Period
+from farebox.sources.storage import arrow_filesystem, as_uri
 
 # Public download location of the monthly yellow-taxi trip files.
 DEFAULT_SOURCE_URL = "https://d37ci6vzurychx.cloudfront.net/trip-data"
@@ -80,9 +80,8 @@ def _list_folders(root_uri: str):
 
     def run(batches):
         import pandas as pd
-        import pyarrow.fs as pafs
 
-        fs, base = pafs.FileSystem.from_uri(root_uri)
+        fs, base = arrow_filesystem(root_uri)
         base = base.rstrip("/")
         for batch in batches:
             rows = [row for folder in batch["folder"] for row in _list_tree(fs, base, folder)]
@@ -107,8 +106,8 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """
     import pyarrow.fs as pafs
 
-    root_uri = root if urlparse(root).scheme else "file://" + root
-    fs, base = pafs.FileSystem.from_uri(root_uri)
+    root_uri = as_uri(root)
+    fs, base = arrow_filesystem(root_uri)
     base = base.rstrip("/")
     top = fs.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
     files = [(i.path[len(base) + 1 :], i.size, i.mtime_ns // 1000) for i in top if i.type == pafs.FileType.File]
@@ -191,7 +190,7 @@ def _copy_partition(root: str, chunk_bytes: int):
         import pandas as pd
         import pyarrow.fs as pafs
 
-        fs, base = pafs.FileSystem.from_uri(root if urlparse(root).scheme else "file://" + root)
+        fs, base = arrow_filesystem(root)
         for batch in batches:
             sizes = []
             for url, rel in zip(batch["url"], batch["relative_path"]):

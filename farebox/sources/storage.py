@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,26 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A folder path unique to this call, under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/farebox/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Hadoop scheme names that pyarrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "gs": "gs", "abfss": "abfss", "hdfs": "hdfs", "file": "file"}
+
+
+def as_uri(path: str) -> str:
+    """``path`` as a URI; bare paths are local files."""
+    return path if urlparse(path).scheme else "file://" + path
+
+
+def arrow_filesystem(path: str):
+    """(pyarrow file system, path inside it) for a Spark/Hadoop path or URI."""
+    import pyarrow.fs as pafs
+
+    uri = as_uri(path)
+    scheme = urlparse(uri).scheme
+    arrow_scheme = _ARROW_SCHEMES.get(scheme, scheme)
+    if arrow_scheme != scheme:
+        uri = arrow_scheme + uri[len(scheme) :]
+    if scheme == "file" and uri.startswith("file:/") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:") :]
+    return pafs.FileSystem.from_uri(uri)
