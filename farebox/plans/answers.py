@@ -76,14 +76,16 @@ def monthly_trip_count_of(trips: DataFrame) -> DataFrame:
 
 
 def business_answers_of(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:
-    """Both questions in one frame: (question, bucket, value), ordered."""
-    q1 = monthly_avg_amount_of(trips).select(
-        F.lit("q1").alias("question"), F.col("trip_month").alias("bucket"), F.col("avg_total_amount").alias("value")
-    )
-    q2 = hourly_avg_passengers_of(trips, year, month).select(
-        F.lit("q2").alias("question"), F.col("pickup_hour").alias("bucket"), F.col("avg_passenger_count").alias("value")
+    """Both questions in one frame: (question, bucket, value), ordered.
+
+    They are two of the dashboard's figures, so they come from its single
+    reading of the table.
+    """
+    figures = dashboard_figures(trips, year, month).where(
+        F.col("report").isin("monthly_avg_amount", "hourly_avg_passengers")
     )
-    return q1.unionByName(q2).orderBy("question", "bucket")
+    question = F.when(F.col("report") == "monthly_avg_amount", F.lit("q1")).otherwise(F.lit("q2"))
+    return figures.select(question.alias("question"), "bucket", "value").orderBy("question", "bucket")
 
 
 def dashboard_figures(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:

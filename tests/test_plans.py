@@ -22,6 +22,11 @@ def test_dashboard_reads_the_table_once(spark, lake_dir):
     assert tree.count("Scan parquet") == 1
 
 
+def test_business_answers_read_the_table_once(spark, lake_dir):
+    tree = plan(answers.business_answers(spark, lake_dir)).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1
+
+
 def test_period_and_rules_reach_the_parquet_scan(spark, lake_dir):
     p = plan(trips.clean_trips(spark, lake_dir))
     scans = p.split("Scan parquet ")[1:]
