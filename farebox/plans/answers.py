@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.means import EXACT_MEAN_SQL, mean_from_parts
@@ -106,7 +106,7 @@ def dashboard_figures(trips: DataFrame, year: int = REPORT_YEAR, month: int = RE
         reports.mean_of_summary("passenger_count").alias("avg_passenger_count"),
     )
 
-    def figure(name: str, bucket: str | None, value) -> F.Column:
+    def figure(name: str, bucket: str | None, value) -> Column:
         b = F.col(bucket) if bucket else F.lit(None).cast("int")
         v = F.col(value) if isinstance(value, str) else value
         return F.struct(F.lit(name).alias("report"), b.alias("bucket"), v.cast("double").alias("value"))

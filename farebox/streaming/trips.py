@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -119,7 +119,7 @@ def rule_failures_as_rows(counts: DataFrame, period: Period = DEFAULT_PERIOD) ->
     return quality.unpivot_counts(counts, quality.rule_names(quality.trip_rules(period)), "rule", "failed_rows")
 
 
-def event_time(ts: str) -> F.Column:
+def event_time(ts: str) -> Column:
     """A zoneless wall-clock time as an instant, reading it as UTC (watermarks need instants)."""
     return F.timestamp_seconds(F.unix_timestamp(F.col(ts)))
 
