@@ -45,3 +45,22 @@ def test_time_ranges(spark):
         (2022, 1, dt.datetime(2022, 1, 1), dt.datetime(2022, 1, 1)),
         (2023, 2, dt.datetime(2023, 5, 1, 8), dt.datetime(2023, 5, 3, 9)),
     ]
+
+
+def test_duplicate_report_compares_whole_rows(spark):
+    from farebox.operators import audit
+
+    rows = [
+        ("a", 1, None, 2.5),
+        ("a", 1, None, 2.5),
+        ("a", None, 1, 2.5),
+        ("a", 2, 3, None),
+        ("b", 2, 3, None),
+        ("b", 2, 3, None),
+        ("b", 2, 3, None),
+        (None, 5, 5, 5.0),
+        (None, 5, 5, 5.0),
+    ]
+    df = spark.createDataFrame(rows, "source_file string, x int, y int, z double")
+    want = {("a", 4, 3, 1), ("b", 3, 1, 2), (None, 2, 1, 1)}
+    assert {tuple(r) for r in audit.repeated_rows_by_file(df).collect()} == want
