@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from farebox.operators.joins import broadcast_if_small
 from farebox.plans import answers
-from farebox.plans.trips import clean_batches
+from farebox.plans.answers import DASHBOARD_FIGURES_CHECK_SQL
+from farebox.plans.trips import CONFORMED_TRIPS_CHECK_SQL, KEEP_CONDITION_CHECK_SQL, clean_batches
 from farebox.schema import DEFAULT_PERIOD, Period
 from farebox.sources import landing
 from farebox.sources.lake import landed_batches, read_table, write_partitions
@@ -127,3 +128,42 @@ def refresh_landing_zone(
     )
     result = load_landing_zone(spark, landing_root, table_path, period)
     return answers.dashboard_figures(result.table)
+
+
+# DuckDB cross-checks ------------------------------------------------------
+# The stored table after each load, stated in DuckDB SQL over the lake folder's
+# tables registered as views under their names.
+
+_TABLE_COLUMNS = "vendor_id, passenger_count, total_amount, pickup_datetime, dropoff_datetime, trip_year, trip_month, pickup_hour"
+
+
+def _merged(new_rows_where: str) -> str:
+    return f"""
+WITH new_rows AS (
+  SELECT vendor_id, passenger_count, total_amount, pickup_datetime, dropoff_datetime,
+         CAST(year(pickup_datetime) AS INTEGER) AS trip_year, CAST(month(pickup_datetime) AS INTEGER) AS trip_month,
+         CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour
+  FROM ({CONFORMED_TRIPS_CHECK_SQL}) c
+  WHERE {KEEP_CONDITION_CHECK_SQL} AND {new_rows_where}
+),
+merged AS (
+  SELECT {_TABLE_COLUMNS} FROM new_rows
+  UNION ALL
+  SELECT {_TABLE_COLUMNS} FROM trip_table t
+  WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.trip_year = t.trip_year AND n.trip_month = t.trip_month)
+)
+"""
+
+
+_LANDED_2023 = r"source_file IN (SELECT path FROM landed_files WHERE regexp_matches(path, '^year=2023/month=\d{2}/[^/]+\.parquet$'))"
+
+BUILD_TRIP_TABLE_CHECK_SQL = _merged(_LANDED_2023) + f"SELECT {_TABLE_COLUMNS} FROM merged"
+
+REBUILD_TRIP_MONTHS_CHECK_SQL = (
+    _merged(_LANDED_2023 + " AND pickup_datetime >= TIMESTAMP '2023-05-01 00:00:00'")
+    + f"SELECT {_TABLE_COLUMNS} FROM merged"
+)
+
+PARTITION_OVERWRITE_CHECK_SQL = _merged("TRUE") + f"SELECT {_TABLE_COLUMNS} FROM merged"
+
+MONTHLY_REFRESH_CHECK_SQL = _merged(_LANDED_2023) + DASHBOARD_FIGURES_CHECK_SQL.replace("FROM trip_table", "FROM merged")
