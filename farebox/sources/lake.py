@@ -122,9 +122,7 @@ def landed_batches(
     root_uri = as_uri(root.rstrip("/"))
     uris = [f"{root_uri}/{p}" for p in relative_paths]
     root_path = urlparse(root_uri).path.rstrip("/")
-    relative = F.regexp_extract(
-        F.col("_metadata.file_path"), "^(?:[a-z]+:)?(?://[^/]*)?" + _regex_quote(root_path) + "/(.*)$", 1
-    )
+    relative = F.regexp_extract(F.col("_metadata.file_path"), relative_path_pattern(root_path), 1)
     return [spark.read.parquet(*paths).withColumn(source, relative) for paths in group_by_schema(spark, uris, columns).values()]
 
 
@@ -144,5 +142,10 @@ def scan_landed(
     return union_batches(conform(b, columns, keep=[source]) for b in batches)
 
 
+def relative_path_pattern(root_path: str) -> str:
+    """Regex capturing a file URI's path below ``root_path`` (any scheme and authority)."""
+    return "^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?" + _regex_quote(root_path) + "/(.*)$"
+
+
 def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)

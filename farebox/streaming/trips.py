@@ -12,6 +12,7 @@ every batch, which makes a replayed batch harmless.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urlparse
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,8 @@ from farebox.plans.table_build import load_landing_zone
 from farebox.plans.trips import REJECTED_COLUMNS, clean_rows
 from farebox.schema import DEFAULT_PERIOD, PARTITION_KEYS, Period
 from farebox.sources.landing import LANDED_PARQUET_PATTERN
+from farebox.sources.lake import relative_path_pattern
+from farebox.sources.storage import as_uri
 
 
 # Fixed schema of Spark's binary-file source; the content column is never selected.
@@ -176,7 +179,9 @@ def landing_file_stream(spark: SparkSession, landing_root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(landing_root)
         .select(
-            F.substring_index(F.col("path"), landing_root.rstrip("/") + "/", -1).alias("path"),
+            F.regexp_extract("path", relative_path_pattern(urlparse(as_uri(landing_root)).path.rstrip("/")), 1).alias(
+                "path"
+            ),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         )

@@ -239,3 +239,21 @@ def test_listing_and_footers_also_run_as_spark_jobs(spark, tmp_dir):
         spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", old)
     assert small == large and len(small) == 5
     assert groups_small == groups_large and len(groups_small) == 2
+
+
+@pytest.mark.parametrize(
+    "uri, root, expected",
+    [
+        ("file:/tmp/x/landing/year=2023/month=01/a.parquet", "/tmp/x/landing", "year=2023/month=01/a.parquet"),
+        ("file:///tmp/x/landing/year=2023/month=01/a.parquet", "/tmp/x/landing", "year=2023/month=01/a.parquet"),
+        ("s3a://bucket/landing/year=2023/month=02/b.parquet", "/landing", "year=2023/month=02/b.parquet"),
+        ("hdfs://nn:8020/data/land+ing/year=2023/month=03/c.parquet", "/data/land+ing", "year=2023/month=03/c.parquet"),
+    ],
+)
+def test_relative_landing_paths(spark, uri, root, expected):
+    from pyspark.sql import functions as F
+
+    from farebox.sources.lake import relative_path_pattern
+
+    df = spark.createDataFrame([(uri,)], "p string")
+    assert df.select(F.regexp_extract("p", relative_path_pattern(root), 1)).first()[0] == expected
