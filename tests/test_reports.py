@@ -64,3 +64,13 @@ def test_duplicate_report_compares_whole_rows(spark):
     df = spark.createDataFrame(rows, "source_file string, x int, y int, z double")
     want = {("a", 4, 3, 1), ("b", 3, 1, 2), (None, 2, 1, 1)}
     assert {tuple(r) for r in audit.repeated_rows_by_file(df).collect()} == want
+
+
+def test_command_line_runs_a_job(spark, lake_dir, tmp_dir, capsys):
+    from farebox.__main__ import JOBS, main
+
+    assert {"clean_trips", "dashboard_summary", "stream_clean_trips", "land_monthly_files"} <= set(JOBS)
+    main(["quality_report", lake_dir])
+    assert "pickup_in_period" in capsys.readouterr().out
+    main(["monthly_trip_count", lake_dir, "--output", f"{tmp_dir}/counts"])
+    assert spark.read.parquet(f"{tmp_dir}/counts").count() == 12
