@@ -37,6 +37,7 @@ def resolve(schema: T.StructType, name: str) -> T.StructField:
 
 
 def conformed_column(df: DataFrame, spec: ColumnSpec) -> Column:
+    """The column of ``spec`` read from ``df`` under its standard name and type."""
     field = resolve(df.schema, spec.source)
     raw = df[field.name]
     if spec.kind == "int":

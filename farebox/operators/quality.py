@@ -26,16 +26,19 @@ class Rule:
 
 
 def required(column: str, name: str | None = None) -> Rule:
+    """Rule: the column must not be NULL."""
     c = F.col(column)
     return Rule(name or f"{column}_not_null", c.isNull(), c.isNotNull())
 
 
 def non_negative(column: str, name: str | None = None) -> Rule:
+    """Rule: the column must not be below 0 (NULL is left to :func:`required`)."""
     c = F.col(column)
     return Rule(name or f"{column}_non_negative", F.coalesce(c < 0, F.lit(False)), c.isNull() | (c >= 0))
 
 
 def in_period(column: str, period: Period, name: str | None = None) -> Rule:
+    """Rule: a present value must lie in the half-open period (NULL is left to :func:`required`)."""
     c = F.col(column)
     start, end = wallclock_literal(period.start_ts), wallclock_literal(period.end_ts)
     inside = (c >= start) & (c < end)
@@ -56,6 +59,7 @@ def trip_rules(period: Period = DEFAULT_PERIOD) -> list[Rule]:
 
 
 def rule_names(rules: Sequence[Rule]) -> list[str]:
+    """The rules' names, in order."""
     return [r.name for r in rules]
 
 

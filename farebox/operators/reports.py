@@ -16,10 +16,12 @@ from farebox.functions.means import exact_mean, exact_parts, float_mean, mean_fr
 
 
 def row_count(df: DataFrame, alias: str = "total_records") -> DataFrame:
+    """One row: the number of rows."""
     return df.agg(F.count(F.lit(1)).alias(alias))
 
 
 def count_by(df: DataFrame, keys: Sequence[str], alias: str = "trip_count") -> DataFrame:
+    """Rows per group, ordered by the group keys."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias)).orderBy(*keys)
 
 
@@ -91,6 +93,7 @@ def approx_quantiles_by(
 def time_ranges_by(
     df: DataFrame, keys: Sequence[str], ts: str, first: str, last: str, count_alias: str = "trip_count"
 ) -> DataFrame:
+    """Rows per group with the earliest and latest value of ``ts``."""
     return (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias(count_alias), F.min(ts).alias(first), F.max(ts).alias(last))

@@ -68,10 +68,12 @@ def month_rows(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MO
 
 
 def hourly_avg_passengers_of(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:
+    """Question 2: mean passengers per trip by pickup hour of one month; hours without trips are absent."""
     return reports.mean_by(month_rows(trips, year, month), ["pickup_hour"], "passenger_count", "avg_passenger_count")
 
 
 def monthly_trip_count_of(trips: DataFrame) -> DataFrame:
+    """Trips per month of the year, years pooled."""
     return reports.count_by(trips, ["trip_month"])
 
 
@@ -140,6 +142,7 @@ class Dashboard:
 
 
 def dashboard(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH, preview_rows: int = 100) -> Dashboard:
+    """The dashboard's figures and a preview of the table."""
     return Dashboard(dashboard_figures(trips, year, month), reports.preview(trips, preview_rows))
 
 
@@ -158,14 +161,17 @@ def table_scan(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def total_records(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Trips stored in the table, all years and months."""
     return reports.row_count(LakeFolder(lake_dir).trips(spark))
 
 
 def monthly_avg_amount(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Question 1: exact mean amount per trip by month, years pooled."""
     return monthly_avg_amount_of(LakeFolder(lake_dir).trips(spark))
 
 
 def monthly_avg_amount_fast(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Question 1 in plain floating point, as a quicker estimate."""
     return monthly_avg_amount_fast_of(LakeFolder(lake_dir).trips(spark))
 
 
@@ -176,6 +182,7 @@ def monthly_avg_amount_sql(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def hourly_avg_passengers(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Question 2: mean passengers per trip by pickup hour in May 2023."""
     return hourly_avg_passengers_of(LakeFolder(lake_dir).trips(spark))
 
 
@@ -186,10 +193,12 @@ def hourly_avg_passengers_sql(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def monthly_trip_count(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Trips per month of the year, years pooled."""
     return monthly_trip_count_of(LakeFolder(lake_dir).trips(spark))
 
 
 def business_answers(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Both business questions as (question, bucket, value)."""
     return business_answers_of(LakeFolder(lake_dir).trips(spark))
 
 
@@ -219,10 +228,12 @@ def report_summary_of(trips: DataFrame) -> DataFrame:
 
 
 def report_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Trips and exact means per stored year, month and pickup hour."""
     return report_summary_of(LakeFolder(lake_dir).trips(spark))
 
 
 def hourly_avg_passengers_by_month(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Trips and mean passengers per stored year, month and pickup hour."""
     trips = LakeFolder(lake_dir).trips(spark)
     return reports.mean_by(
         trips, ["trip_year", "trip_month", "pickup_hour"], "passenger_count", "avg_passenger_count", count_alias="trip_count"
@@ -230,11 +241,13 @@ def hourly_avg_passengers_by_month(spark: SparkSession, lake_dir: str) -> DataFr
 
 
 def monthly_avg_amount_by_year(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Trips and mean amount per stored year and month, years kept apart."""
     trips = LakeFolder(lake_dir).trips(spark)
     return reports.mean_by(trips, list(PARTITION_KEYS), "total_amount", "avg_total_amount", count_alias="trip_count")
 
 
 def monthly_vendor_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Trips, mean amount and mean passengers per stored year, month and vendor."""
     trips = LakeFolder(lake_dir).trips(spark)
     return reports.means_by(
         trips,
@@ -244,6 +257,7 @@ def monthly_vendor_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles_by_month(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amount per stored year and month."""
     trips = LakeFolder(lake_dir).trips(spark)
     return reports.approx_quantiles_by(
         trips,
@@ -254,15 +268,18 @@ def approx_amount_quantiles_by_month(spark: SparkSession, lake_dir: str) -> Data
 
 
 def partition_row_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stored partitions with their trip counts and first and last pickup."""
     trips = LakeFolder(lake_dir).trips(spark)
     return reports.time_ranges_by(trips, list(PARTITION_KEYS), "pickup_datetime", "first_pickup", "last_pickup")
 
 
 def month_slice(spark: SparkSession, lake_dir: str, year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:
+    """Trips of one pickup month, reading only that partition."""
     return month_rows(LakeFolder(lake_dir).trips(spark), year, month)
 
 
 def preview(spark: SparkSession, lake_dir: str, n: int = 100) -> DataFrame:
+    """Up to ``n`` stored trips for a quick look."""
     return reports.preview(LakeFolder(lake_dir).trips(spark), n)
 
 

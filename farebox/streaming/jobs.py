@@ -25,6 +25,7 @@ INVENTORY_SCHEMA = "path string, size_bytes bigint, year int, month int"
 
 
 def raw_sources(spark: SparkSession, lake_dir: str) -> list[st.FileSource]:
+    """File sources of the lake folder's raw tables, each with its own schema."""
     lake = LakeFolder(lake_dir)
     return [
         st.FileSource(lake.root, f"{name}.parquet", spark.read.parquet(lake.path(name)).schema) for name in RAW_TABLES
@@ -37,18 +38,21 @@ def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def stream_clean_trips(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stream the raw tables through the cleaning rules into a partitioned folder."""
     out, ckpt = _folders(spark, "stream-clean")
     st.start_clean_trips(st.conformed_stream(spark, raw_sources(spark, lake_dir)), out, ckpt).awaitTermination()
     return read_table(spark, out)
 
 
 def stream_rejected_trips(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stream rule-breaking raw rows, with their failed rules, into a quarantine folder."""
     out, ckpt = _folders(spark, "stream-rejected")
     st.start_rejected_trips(st.conformed_stream(spark, raw_sources(spark, lake_dir)), out, ckpt).awaitTermination()
     return spark.read.schema(REJECTED_SCHEMA).parquet(out).select(*st.REJECTED_COLUMNS)
 
 
 def stream_monthly_trip_count(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Running count of clean trips per pickup year and month."""
     out, ckpt = _folders(spark, "stream-counts")
     agg = st.running_counts(st.conformed_stream(spark, raw_sources(spark, lake_dir)))
     st.start_running_aggregate(agg, out, ckpt).awaitTermination()
@@ -56,6 +60,7 @@ def stream_monthly_trip_count(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def stream_monthly_avg_amount(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Running trip count and exact mean amount per pickup year and month."""
     out, ckpt = _folders(spark, "stream-amount")
     agg = st.running_means(
         st.conformed_stream(spark, raw_sources(spark, lake_dir)), ["trip_year", "trip_month"], "total_amount", "avg_total_amount"
@@ -65,6 +70,7 @@ def stream_monthly_avg_amount(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def stream_hourly_avg_passengers(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Running trip count and exact mean passengers per pickup year, month and hour."""
     out, ckpt = _folders(spark, "stream-hourly")
     keys = ["trip_year", "trip_month", "pickup_hour"]
     agg = st.running_means(
@@ -75,6 +81,7 @@ def stream_hourly_avg_passengers(spark: SparkSession, lake_dir: str) -> DataFram
 
 
 def stream_quality_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Running failure counts of the seven cleaning rules."""
     out, ckpt = _folders(spark, "stream-quality")
     agg = st.running_rule_failures(st.conformed_stream(spark, raw_sources(spark, lake_dir)))
     st.start_running_aggregate(agg, out, ckpt, finish=st.rule_failures_as_rows).awaitTermination()
@@ -82,6 +89,7 @@ def stream_quality_report(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def stream_windowed_trip_counts(spark: SparkSession, lake_dir: str, lateness: str = "2 hours") -> DataFrame:
+    """Clean trips per hourly pickup window, written once the watermark closes it."""
     out, ckpt = _folders(spark, "stream-windows")
     st.start_windowed_counts(
         st.conformed_stream(spark, raw_sources(spark, lake_dir), max_files_per_trigger=1), out, ckpt, lateness
@@ -90,6 +98,7 @@ def stream_windowed_trip_counts(spark: SparkSession, lake_dir: str, lateness: st
 
 
 def stream_landing_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each landed Parquet file of the listing, recorded once."""
     out, ckpt = _folders(spark, "stream-inventory")
     lake = LakeFolder(lake_dir)
     listing = (

@@ -45,6 +45,7 @@ class FileSource:
 
 
 def raw_stream(spark: SparkSession, source: FileSource, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of one source's raw trips, under the source's own schema."""
     reader = spark.readStream.schema(source.schema).option("pathGlobFilter", source.glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -102,6 +103,7 @@ def start_running_aggregate(
 
 
 def running_counts(stream: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Clean trips per pickup year and month, kept in streaming state."""
     return clean_rows(stream, period).groupBy(*PARTITION_KEYS).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
@@ -115,10 +117,12 @@ def running_means(stream: DataFrame, keys: Sequence[str], measure: str, alias: s
 
 
 def running_rule_failures(stream: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """One running row of failure counts, one column per rule."""
     return quality.count_failures(stream, quality.trip_rules(period))
 
 
 def rule_failures_as_rows(counts: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Failure counts as (rule, failed_rows) rows, in rule order."""
     return quality.unpivot_counts(counts, quality.rule_names(quality.trip_rules(period)), "rule", "failed_rows")
 
 
@@ -150,6 +154,7 @@ def windowed_counts(
 def start_windowed_counts(
     stream: DataFrame, target: str, checkpoint: str, lateness: str = "2 hours", available_now: bool = True
 ) -> StreamingQuery:
+    """Append closed hourly windows with their trip counts to a Parquet folder."""
     writer = windowed_counts(stream, lateness).writeStream.format("parquet").outputMode("append")
     return _run(writer, checkpoint, target, available_now)
 
