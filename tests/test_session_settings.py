@@ -1,4 +1,4 @@
-"""Wall-clock results must not depend on the session time zone."""
+"""Results must not depend on session settings: time zone and ANSI mode."""
 
 import contextlib
 
@@ -36,3 +36,16 @@ def test_event_time_reads_wall_clock_as_utc(spark):
     with session_zone(spark, "America/New_York"):
         ny = df.select(F.unix_timestamp(event_time("t"))).first()[0]
     assert ny == 1678588200
+
+
+def test_jobs_agree_with_ansi_mode_off(spark, lake_dir):
+    jobs = [trips.clean_trips, trips.quality_report, answers.dashboard_summary, answers.monthly_avg_amount_sql]
+    default = [job(spark, lake_dir).collect() for job in jobs]
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        lenient = [job(spark, lake_dir).collect() for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    for a, b in zip(default, lenient):
+        assert_same_rows(b, a)
