@@ -30,16 +30,18 @@ def cross_month_rows(conformed: DataFrame, ts: str = "pickup_datetime", source:
 
     One row per (file, pickup year, pickup month).  Rows without a pickup are
     left out; a file path without a month folder makes every pickup a stray.
+    Rows are first counted per (file, pickup year, pickup month), so the file
+    path is parsed once per group rather than once per row.
     """
-    file_year = F.regexp_extract(F.col(source), LANDING_MONTH_PATTERN, 1)
-    file_month = F.regexp_extract(F.col(source), LANDING_MONTH_PATTERN, 2)
-    pickup_year, pickup_month = F.year(ts), F.month(ts)
-    stray = ~pickup_year.eqNullSafe(file_year.try_cast("int")) | ~pickup_month.eqNullSafe(file_month.try_cast("int"))
-    return (
-        conformed.where(F.col(ts).isNotNull() & stray)
-        .groupBy(source, pickup_year.alias("pickup_year"), pickup_month.alias("pickup_month"))
+    counted = (
+        conformed.where(F.col(ts).isNotNull())
+        .groupBy(source, F.year(ts).alias("pickup_year"), F.month(ts).alias("pickup_month"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )
+    file_year = F.regexp_extract(F.col(source), LANDING_MONTH_PATTERN, 1).try_cast("int")
+    file_month = F.regexp_extract(F.col(source), LANDING_MONTH_PATTERN, 2).try_cast("int")
+    same_month = F.col("pickup_year").eqNullSafe(file_year) & F.col("pickup_month").eqNullSafe(file_month)
+    return counted.where(~same_month)
 
 
 def repeated_rows_by_file(raw: DataFrame, source: str = "source_file") -> DataFrame:
