@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.conform import conform, union_batches
 from farebox.sources.lake import read_table
+from farebox.sources.storage import arrow_filesystem
 
 RAW_TABLES = ("trip_records", "trip_records_drifted")
 
@@ -26,6 +27,19 @@ class LakeFolder:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
+    def stream_location(self, name: str) -> tuple[str, str]:
+        """(folder, file-name glob) of a table for Spark's file stream source.
+
+        A table stored as one file is picked out of the lake folder by name; a
+        table stored as a folder of part files is streamed from that folder.
+        """
+        import pyarrow.fs as pafs
+
+        fs, inner = arrow_filesystem(self.path(name))
+        if fs.get_file_info(inner).type == pafs.FileType.Directory:
+            return self.path(name), "*.parquet"
+        return self.root, f"{name}.parquet"
+
     def raw_batches(self, spark: SparkSession) -> list[DataFrame]:
         """Raw trips, one DataFrame per physical schema, each read under its own types."""
         return [spark.read.parquet(self.path(name)) for name in RAW_TABLES]

@@ -27,9 +27,7 @@ INVENTORY_SCHEMA = "path string, size_bytes bigint, year int, month int"
 def raw_sources(spark: SparkSession, lake_dir: str) -> list[st.FileSource]:
     """File sources of the lake folder's raw tables, each with its own schema."""
     lake = LakeFolder(lake_dir)
-    return [
-        st.FileSource(lake.root, f"{name}.parquet", spark.read.parquet(lake.path(name)).schema) for name in RAW_TABLES
-    ]
+    return [st.FileSource(*lake.stream_location(name), spark.read.parquet(lake.path(name)).schema) for name in RAW_TABLES]
 
 
 def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -101,10 +99,11 @@ def stream_landing_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each landed Parquet file of the listing, recorded once."""
     out, ckpt = _folders(spark, "stream-inventory")
     lake = LakeFolder(lake_dir)
+    folder, glob = lake.stream_location("landed_files")
     listing = (
         spark.readStream.schema(spark.read.parquet(lake.path("landed_files")).schema)
-        .option("pathGlobFilter", "landed_files.parquet")
-        .parquet(lake.root)
+        .option("pathGlobFilter", glob)
+        .parquet(folder)
     )
     query = (
         st.landed_parquet_stream(listing)

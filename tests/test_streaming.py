@@ -232,3 +232,14 @@ def test_landing_zone_stream_keeps_the_table_current(spark, tmp_dir):
     expected = load_landing_zone(spark, root, batch, Period.months(2023, 1, 5)).table.collect()
     assert_same_rows(read_table(spark, streamed).collect(), expected)
     assert (2023, 7) in {(r.trip_year, r.trip_month) for r in expected}
+
+
+def test_lake_tables_stored_as_folders_stream_too(spark, lake_dir, tmp_dir):
+    from farebox.plans.lake import RAW_TABLES
+    from farebox.plans.trips import clean_trips
+    from farebox.streaming import jobs
+
+    lake = f"{tmp_dir}/lake"
+    for name in RAW_TABLES:
+        spark.read.parquet(f"{lake_dir}/{name}.parquet").repartition(3).write.parquet(f"{lake}/{name}.parquet")
+    assert_same_rows(jobs.stream_clean_trips(spark, lake).collect(), clean_trips(spark, lake_dir).collect())
