@@ -86,12 +86,17 @@ def stream_quality_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("rule", "failed_rows")
 
 
-def stream_windowed_trip_counts(spark: SparkSession, lake_dir: str, lateness: str = "2 hours") -> DataFrame:
-    """Clean trips per hourly pickup window, written once the watermark closes it."""
+def stream_windowed_trip_counts(
+    spark: SparkSession, lake_dir: str, lateness: str = "2 hours", files_per_batch: int = 4
+) -> DataFrame:
+    """Clean trips per hourly pickup window, written once the watermark closes it.
+
+    Files are taken ``files_per_batch`` at a time per source, so the watermark
+    advances between micro-batches as it would while files keep arriving.
+    """
     out, ckpt = _folders(spark, "stream-windows")
-    st.start_windowed_counts(
-        st.conformed_stream(spark, raw_sources(spark, lake_dir), max_files_per_trigger=1), out, ckpt, lateness
-    ).awaitTermination()
+    stream = st.conformed_stream(spark, raw_sources(spark, lake_dir), max_files_per_trigger=files_per_batch)
+    st.start_windowed_counts(stream, out, ckpt, lateness).awaitTermination()
     return spark.read.schema(WINDOW_SCHEMA).parquet(out)
 
 
