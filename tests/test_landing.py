@@ -139,3 +139,51 @@ def test_listing_keeps_empty_and_hidden_files(spark, tmp_dir):
         "year=2023/month=02/yellow_tripdata_2023-02.parquet": "empty",
         "year=2023/month=03/yellow_tripdata_2023-03.parquet.part": "partial",
     }
+
+
+def _brute_force(files: dict[str, int], year: int):
+    import re
+
+    inventory = sorted(
+        (p, s, int(m.group(1)), int(m.group(2)))
+        for p, s in files.items()
+        if (m := re.fullmatch(r"year=(\d{4})/month=(\d{2})/[^/]+\.parquet", p)) and int(m.group(1)) == year
+    )
+    leftovers = {}
+    for p, s in files.items():
+        if p.endswith(".part"):
+            target = p[: -len(".part")]
+            leftovers[p] = ("partial", target, files.get(target, 0) > 0 and target in files)
+        elif p.endswith(".parquet") and s == 0:
+            leftovers[p] = ("empty", p, False)
+    return inventory, leftovers
+
+
+def test_landing_decisions_match_a_brute_force(spark, tmp_dir):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    names = st.sampled_from(
+        ["yellow_tripdata_2023-01.parquet", "a.parquet", "a.parquet.part", "notes.txt", "_SUCCESS", ".x.parquet.crc", "B.PARQUET"]
+    )
+    folders = st.sampled_from(["year=2023/month=01", "year=2023/month=02", "year=2022/month=12", "year=2023", "year=2023/month=1"])
+    trees = st.dictionaries(st.tuples(folders, names).map("/".join), st.sampled_from([0, 3]), max_size=8)
+    counter = iter(range(10_000))
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(files=trees)
+    def check(files):
+        root = f"{tmp_dir}/tree-{next(counter)}"
+        os.makedirs(root)
+        for rel, size in files.items():
+            os.makedirs(os.path.dirname(f"{root}/{rel}"), exist_ok=True)
+            with open(f"{root}/{rel}", "wb") as f:
+                f.write(b"x" * size)
+        listed = landing.list_landing(spark, root)
+        inventory, leftovers = _brute_force(files, 2023)
+        got_inventory = [tuple(r) for r in landing.parquet_inventory(listed, 2023).collect()]
+        assert got_inventory == inventory
+        got = {r.path: (r.reason, r.target_path, r.target_landed) for r in landing.interrupted_downloads(listed).collect()}
+        assert got == leftovers
+
+    check()
