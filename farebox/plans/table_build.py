@@ -29,6 +29,12 @@ from farebox.sources.lake import landed_batches, read_table, write_partitions
 
 @dataclass(frozen=True)
 class LoadResult:
+    """Rows written by a load, and the stored table read back.
+
+    ``table`` is lazy and lists the table's files when created; act on it
+    before loading the same table again.
+    """
+
     rows_written: int
     table: DataFrame
 
