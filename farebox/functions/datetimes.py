@@ -36,6 +36,10 @@ def to_wallclock(column: Column, data_type: T.DataType) -> Column:
         return column.cast("timestamp_ntz")
     if isinstance(data_type, T.NullType):
         return F.lit(None).cast("timestamp_ntz")
+    if isinstance(data_type, T.NumericType):
+        # Seconds since 1970-01-01 00:00:00 on the same wall clock.
+        start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return start + F.make_dt_interval(secs=column.try_cast("decimal(18,6)"))
     raise TypeError(f"cannot read a date-time from a column of type {data_type.simpleString()}")
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.means import exact_mean, exact_parts, float_mean, mean_from_parts
+from farebox.functions.means import PARTS, exact_mean, exact_parts, float_mean, mean_from_parts
 
 
 def row_count(df: DataFrame, alias: str = "total_records") -> DataFrame:
@@ -59,14 +59,13 @@ def summarize(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Da
     """
     aggs = [F.count(F.lit(1)).alias("trip_count")]
     for m in measures:
-        whole, micro, n = exact_parts(m)
-        aggs += [whole.alias(f"whole_{m}"), micro.alias(f"micro_{m}"), n.alias(f"n_{m}")]
+        aggs += [part.alias(f"{name}_{m}") for name, part in zip(PARTS, exact_parts(m))]
     return df.groupBy(*keys).agg(*aggs)
 
 
 def mean_of_summary(measure: str, scale: int = 2) -> Column:
     """Aggregate over :func:`summarize` rows: the exact mean of ``measure``."""
-    return mean_from_parts(F.sum(f"whole_{measure}"), F.sum(f"micro_{measure}"), F.sum(f"n_{measure}"), scale)
+    return mean_from_parts(*[F.sum(f"{name}_{measure}") for name in PARTS], scale=scale)
 
 
 def approx_quantiles_by(

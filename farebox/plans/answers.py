@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.means import EXACT_MEAN_SQL, mean_from_parts
+from farebox.functions.means import EXACT_MEAN_SQL, PARTS, mean_from_parts
 from farebox.operators import reports
 from farebox.plans.lake import LakeFolder
 from farebox.schema import PARTITION_KEYS, TABLE_NAME
@@ -218,12 +218,8 @@ def report_summary_of(trips: DataFrame) -> DataFrame:
     return summary.select(
         *keys,
         "trip_count",
-        mean_from_parts(F.col("whole_total_amount"), F.col("micro_total_amount"), F.col("n_total_amount")).alias(
-            "avg_total_amount"
-        ),
-        mean_from_parts(
-            F.col("whole_passenger_count"), F.col("micro_passenger_count"), F.col("n_passenger_count")
-        ).alias("avg_passenger_count"),
+        mean_from_parts(*[F.col(f"{name}_total_amount") for name in PARTS]).alias("avg_total_amount"),
+        mean_from_parts(*[F.col(f"{name}_passenger_count") for name in PARTS]).alias("avg_passenger_count"),
     ).orderBy(*keys)
 
 

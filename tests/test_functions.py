@@ -1,9 +1,10 @@
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.functions.datetimes import parse_wallclock_text
+from farebox.functions.datetimes import parse_wallclock_text, to_wallclock
 from farebox.functions.means import exact_mean, float_mean
 from farebox.schema import Period
 
@@ -60,9 +61,11 @@ def test_exact_mean_rounds_half_up(spark):
     assert spark.createDataFrame([(2.675,)], "x double").agg(exact_mean("x")).first()[0] == 2.68
 
 
-def test_exact_mean_skips_null_and_non_finite(spark):
-    df = spark.createDataFrame([(1.0,), (None,), (float("nan"),), (3.0,)], "x double")
+def test_exact_mean_skips_null_only(spark):
+    df = spark.createDataFrame([(1.0,), (None,), (3.0,)], "x double")
     assert df.agg(exact_mean("x")).first()[0] == 2.0
+    with_nan = spark.createDataFrame([(1.0,), (float("nan"),)], "x double")
+    assert math.isnan(with_nan.agg(exact_mean("x")).first()[0])
     assert spark.createDataFrame([(None,)], "x double").agg(exact_mean("x")).first()[0] is None
 
 
@@ -92,8 +95,8 @@ def test_exact_mean_signs_and_scales(spark):
     assert mean([0.000001, 0.000001, 0.000002], 6) == 0.000001
     assert mean([1.0, 2.0], 0) == 2.0
     assert mean([999_999_999.99, 0.01]) == 500_000_000.0
-    assert mean([1e12, 5.0]) == 5.0
-    assert mean([float("inf"), float("-inf"), 3.0]) == 3.0
+    assert mean([10.0, 2e12]) == 1000000000005.0
+    assert mean([float("inf"), 3.0]) == float("inf")
 
 
 def test_exact_mean_sql_matches_dataframe(spark):
@@ -103,14 +106,28 @@ def test_exact_mean_sql_matches_dataframe(spark):
 
     rnd = random.Random(5)
     rows = [(k % 4, None if k % 11 == 0 else round(rnd.uniform(-50, 500), rnd.choice([0, 1, 2]))) for k in range(3000)]
+    rows += [(4, 10.0), (4, 2e12), (5, None)]
     df = spark.createDataFrame(rows, "k int, x double")
     df.createOrReplaceTempView("mean_input")
     via_sql = dict(spark.sql(f"SELECT k, {EXACT_MEAN_SQL.format(x='x')} FROM mean_input GROUP BY k").collect())
     via_df = dict(df.groupBy("k").agg(exact_mean("x")).collect())
     assert via_sql == via_df
+    assert via_df[4] == 1000000000005.0 and via_df[5] is None
     from decimal import ROUND_HALF_UP, Decimal
 
     for k in range(4):
         vals = [Decimal(repr(x)) for kk, x in rows if kk == k and x is not None]
         want = (sum(vals) / len(vals)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert via_df[k] == float(want)
+
+
+def test_numbers_are_seconds_on_the_wall_clock(spark):
+    df = spark.createDataFrame([(1675245600, 1675245600.5), (None, float("nan"))], "a long, b double")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = df.select(*[to_wallclock(F.col(c), df.schema[c].dataType).alias(c) for c in df.columns]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert tuple(rows[0]) == (dt.datetime(2023, 2, 1, 10), dt.datetime(2023, 2, 1, 10, 0, 0, 500_000))
+    assert tuple(rows[1]) == (None, None)

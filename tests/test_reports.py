@@ -74,3 +74,12 @@ def test_command_line_runs_a_job(spark, lake_dir, tmp_dir, capsys):
     assert "pickup_in_period" in capsys.readouterr().out
     main(["monthly_trip_count", lake_dir, "--output", f"{tmp_dir}/counts"])
     assert spark.read.parquet(f"{tmp_dir}/counts").count() == 12
+
+
+def test_dashboard_has_figures_and_a_preview(spark, lake_dir):
+    from farebox.plans import answers
+    from farebox.plans.lake import LakeFolder
+
+    page = answers.dashboard(LakeFolder(lake_dir).trips(spark), preview_rows=100)
+    assert page.preview.count() == 100 and "pickup_datetime" in page.preview.columns
+    assert page.figures.where("report = 'total_records'").count() == 1
