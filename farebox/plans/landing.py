@@ -21,10 +21,16 @@ def land_monthly_files(
     year: int = LOAD_YEAR,
     months: tuple[str, ...] = LOAD_MONTHS,
 ) -> DataFrame:
-    """Land the requested months not yet in the listing; report the action per month."""
+    """Land the requested months found neither in the listing nor in ``landing_root``; report the action per month.
+
+    Give ``landing_root`` to keep the files; a rerun then skips what has landed there.  Without it
+    they go to a new folder under the session's checkpoint folder.
+    """
+    listing = LakeFolder(lake_dir).listing(spark)
+    if landing_root:
+        listing = listing.unionByName(landing.list_landing(spark, landing_root))
     root = landing_root or new_work_dir(spark, "landing")
-    requested = landing.manifest_for_months(spark, year, months, base_url)
-    return landing.land_months(requested, LakeFolder(lake_dir).listing(spark), root)
+    return landing.land_months(landing.manifest_for_months(spark, year, months, base_url), listing, root)
 
 
 def pending_files(

@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import broadcast_if_small
 from farebox.plans import answers
 from farebox.plans.answers import DASHBOARD_FIGURES_CHECK_SQL
 from farebox.plans.trips import CONFORMED_TRIPS_CHECK_SQL, KEEP_CONDITION_CHECK_SQL, clean_batches
@@ -40,15 +39,31 @@ class LoadResult:
 
 
 def _year_of(period: Period) -> int:
+    """The year of a load period.  Loads replace whole months, so the period must consist of such."""
+    if period.start.day != 1 or period.end.day != 1:
+        raise ValueError(f"period [{period.start}, {period.end}) does not consist of whole months")
     last_day = period.end - dt.timedelta(days=1)
     if last_day.year != period.start.year:
         raise ValueError(f"period [{period.start}, {period.end}) spans more than one year")
     return period.start.year
 
 
+def _complete_files(listing: DataFrame, year: int) -> DataFrame:
+    """The year's landed Parquet files; an error if there is none or if one is empty.
+
+    An empty file is a failed download.  Its month would lose its rows, because stray rows
+    in the files of other months replace what is stored.
+    """
+    inventory = landing.require_files(landing.parquet_inventory(listing, year), year)
+    empty = inventory.where(F.col("size_bytes") == 0).first()
+    if empty:
+        raise ValueError(f"landed file {empty['path']} is empty; fetch it again before loading")
+    return inventory
+
+
 def landed_rows(raw_batches: Sequence[DataFrame], inventory: DataFrame, source: str = "source_file") -> list[DataFrame]:
-    """Raw batches restricted to rows of the files in ``inventory`` (a size-checked broadcast)."""
-    files = broadcast_if_small(inventory.select(F.col("path").alias(source)).distinct())
+    """Raw batches restricted to rows of the files in ``inventory``."""
+    files = inventory.select(F.col("path").alias(source)).distinct()
     return [b.join(files, source, "left_semi") for b in raw_batches]
 
 
@@ -69,11 +84,11 @@ def load_landed_batches(
 
     ``raw_batches`` hold raw rows (one frame per physical schema) with the
     landing path of their file in ``source_file``; ``listing`` lists the
-    landing zone.  Fails when no Parquet file of the year has landed, and with
+    landing zone.  Fails when no Parquet file of the year has landed or one is empty, and with
     ``strict`` on unreadable date-time text, before anything is written.
     """
     year = _year_of(period)
-    inventory = landing.require_files(landing.parquet_inventory(listing, year), year)
+    inventory = _complete_files(listing, year)
     new_rows = clean_batches(landed_rows(raw_batches, inventory), period, strict=strict)
     written = merge_into_table(new_rows, table_path)
     return LoadResult(written, read_table(spark, table_path))
@@ -84,16 +99,36 @@ def load_landing_zone(
 ) -> LoadResult:
     """The same load reading the landed files themselves, grouped by column types."""
     year = _year_of(period)
-    inventory = landing.require_files(landing.parquet_inventory(landing.list_landing(spark, landing_root), year), year)
-    # Empty files hold no rows (interrupted_downloads reports them); the file list is metadata.
-    paths = [r["path"] for r in inventory.where(F.col("size_bytes") > 0).select("path").collect()]
-    written = 0
-    if paths:
-        new_rows = clean_batches(landed_batches(spark, landing_root, paths), period, strict=strict)
-        written = merge_into_table(new_rows, table_path)
+    inventory = _complete_files(landing.list_landing(spark, landing_root), year)
+    paths = [r["path"] for r in inventory.select("path").collect()]  # the file list is metadata
+    new_rows = clean_batches(landed_batches(spark, landing_root, paths), period, strict=strict)
+    written = merge_into_table(new_rows, table_path)
     return LoadResult(written, read_table(spark, table_path))
 
 
+def load_arrived_files(
+    spark: SparkSession, landing_root: str, table_path: str, arrived: Sequence[str], period: Period = DEFAULT_PERIOD
+) -> int:
+    """Bring the table up to date after the files ``arrived`` (paths under the landing root, all of one year).
+
+    Rewrites the months that rows of these files fall into, from all complete files of the year, but only
+    months whose own file has landed.  Stray rows of other months wait for the file of their month, so an
+    early stray never replaces a stored month.  Empty files count as not landed.
+    """
+    year = _year_of(period)
+    inventory = landing.parquet_inventory(landing.list_landing(spark, landing_root), year).where("size_bytes > 0").collect()
+    paths = [r["path"] for r in inventory]
+    new = sorted(set(arrived) & set(paths))
+    if not new:
+        return 0
+    touched = clean_batches(landed_batches(spark, landing_root, new), period).select("trip_month").distinct().collect()
+    months = sorted({r["trip_month"] for r in touched} & {r["month"] for r in inventory})
+    if not months:
+        return 0
+    rows = clean_batches(landed_batches(spark, landing_root, paths), period)
+    return merge_into_table(rows.where(F.col("trip_month").isin(months)), table_path)
+
+
 def refresh_month(
     spark: SparkSession,
     raw_batches: Sequence[DataFrame],

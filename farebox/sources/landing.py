@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import broadcast_if_small
 from farebox.schema import Period
 from farebox.sources.storage import arrow_filesystem, as_uri
 
@@ -132,7 +131,7 @@ def pending(manifest_df: DataFrame, listing: DataFrame) -> DataFrame:
     A file of 0 bytes counts as present; ``.part``, ``.crc`` and other names in
     the same folder never do.
     """
-    present = broadcast_if_small(listing.select(F.col("path").alias("relative_path")))
+    present = listing.select(F.col("path").alias("relative_path"))
     return manifest_df.join(present, "relative_path", "left_anti").select(*manifest_df.columns)
 
 
@@ -171,14 +170,25 @@ def interrupted_downloads(listing: DataFrame) -> DataFrame:
         F.when(partial, F.lit("partial")).otherwise(F.lit("empty")).alias("reason"),
         F.when(partial, F.expr("left(path, length(path) - 5)")).otherwise(F.col("path")).alias("target_path"),
     )
-    complete = broadcast_if_small(
-        listing.where(F.col("size_bytes") > 0).select(F.col("path").alias("target_path")).distinct()
-    ).withColumn("target_landed", F.lit(True))
+    complete = listing.where(F.col("size_bytes") > 0).select(F.col("path").alias("target_path")).distinct()
+    complete = complete.withColumn("target_landed", F.lit(True))
     return leftovers.join(complete, "target_path", "left").select(
         "path", "size_bytes", "reason", "target_path", F.coalesce("target_landed", F.lit(False)).alias("target_landed")
     )
 
 
+def copy_response(source, target, chunk_bytes: int) -> int:
+    """Copy an open URL to an open file; an error if the connection ended before the promised length."""
+    written = 0
+    while chunk := source.read(chunk_bytes):
+        target.write(chunk)
+        written += len(chunk)
+    promised = source.headers.get("Content-Length")
+    if promised is not None and int(promised) != written:
+        raise OSError(f"the download ended after {written} of {promised} bytes")
+    return written
+
+
 def _copy_partition(root: str, chunk_bytes: int):
     """mapInPandas body: copy each file's bytes to a hidden attempt-unique name, then rename."""
 
@@ -198,15 +208,9 @@ def _copy_partition(root: str, chunk_bytes: int):
                 folder, name = os.path.split(final)
                 staging = f"{folder}/.{name}.{uuid.uuid4().hex}.part"
                 fs.create_dir(folder, recursive=True)
-                written = 0
                 try:
                     with urllib.request.urlopen(url, timeout=120) as src, fs.open_output_stream(staging) as dst:
-                        while True:
-                            chunk = src.read(chunk_bytes)
-                            if not chunk:
-                                break
-                            dst.write(chunk)
-                            written += len(chunk)
+                        written = copy_response(src, dst, chunk_bytes)
                     fs.move(staging, final)
                 except BaseException:
                     if fs.get_file_info(staging).type != pafs.FileType.NotFound:
@@ -229,8 +233,8 @@ def land(pending_df: DataFrame, root: str, chunk_bytes: int = 1 << 20) -> list[t
     n = todo.count()
     if n == 0:
         return []
-    # Round-robin gives every file its own task (hashing paths could pair them up).
-    copied = todo.repartition(n).mapInPandas(
+    # Dealt out in turn from one partition, every file gets its own task.
+    copied = todo.coalesce(1).repartition(n).mapInPandas(
         _copy_partition(root, chunk_bytes), "relative_path string, size_bytes bigint"
     )
     return [(r["relative_path"], r["size_bytes"]) for r in copied.collect()]
@@ -244,9 +248,7 @@ def land_months(manifest_df: DataFrame, listing: DataFrame, root: str) -> DataFr
     copy, from one row per requested month.
     """
     spark = manifest_df.sparkSession
-    present = broadcast_if_small(listing.select(F.col("path").alias("relative_path")).distinct()).withColumn(
-        "_present", F.lit(True)
-    )
+    present = listing.select(F.col("path").alias("relative_path")).distinct().withColumn("_present", F.lit(True))
     decided = (
         manifest_df.join(present, "relative_path", "left")
         .select(

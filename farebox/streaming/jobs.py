@@ -1,8 +1,9 @@
 """Streaming jobs over a lake folder, run until every available row is consumed.
 
-Each call gets its own output and checkpoint folders under the session's
-shared checkpoint directory, runs its query with an available-now trigger and
-reads the result back.
+Each job runs its query with an available-now trigger and reads the result back.
+Output and progress are kept in ``folder``: a later call with the same folder takes
+only what has arrived since.  Without one, a call starts afresh in a new folder under
+the session's shared checkpoint directory.
 """
 
 from __future__ import annotations
@@ -30,36 +31,36 @@ def raw_sources(spark: SparkSession, lake_dir: str) -> list[st.FileSource]:
     return [st.FileSource(*lake.stream_location(name), spark.read.parquet(lake.path(name)).schema) for name in RAW_TABLES]
 
 
-def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
-    base = new_work_dir(spark, label)
+def _folders(spark: SparkSession, label: str, folder: str | None) -> tuple[str, str]:
+    base = folder.rstrip("/") if folder else new_work_dir(spark, label)
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def stream_clean_trips(spark: SparkSession, lake_dir: str) -> DataFrame:
+def stream_clean_trips(spark: SparkSession, lake_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the raw tables through the cleaning rules into a partitioned folder."""
-    out, ckpt = _folders(spark, "stream-clean")
+    out, ckpt = _folders(spark, "stream-clean", folder)
     st.start_clean_trips(st.conformed_stream(spark, raw_sources(spark, lake_dir)), out, ckpt).awaitTermination()
     return read_table(spark, out)
 
 
-def stream_rejected_trips(spark: SparkSession, lake_dir: str) -> DataFrame:
+def stream_rejected_trips(spark: SparkSession, lake_dir: str, folder: str | None = None) -> DataFrame:
     """Stream rule-breaking raw rows, with their failed rules, into a quarantine folder."""
-    out, ckpt = _folders(spark, "stream-rejected")
+    out, ckpt = _folders(spark, "stream-rejected", folder)
     st.start_rejected_trips(st.conformed_stream(spark, raw_sources(spark, lake_dir)), out, ckpt).awaitTermination()
     return spark.read.schema(REJECTED_SCHEMA).parquet(out).select(*st.REJECTED_COLUMNS)
 
 
-def stream_monthly_trip_count(spark: SparkSession, lake_dir: str) -> DataFrame:
+def stream_monthly_trip_count(spark: SparkSession, lake_dir: str, folder: str | None = None) -> DataFrame:
     """Running count of clean trips per pickup year and month."""
-    out, ckpt = _folders(spark, "stream-counts")
+    out, ckpt = _folders(spark, "stream-counts", folder)
     agg = st.running_counts(st.conformed_stream(spark, raw_sources(spark, lake_dir)))
     st.start_running_aggregate(agg, out, ckpt).awaitTermination()
     return spark.read.parquet(out).select("trip_year", "trip_month", "trip_count")
 
 
-def stream_monthly_avg_amount(spark: SparkSession, lake_dir: str) -> DataFrame:
+def stream_monthly_avg_amount(spark: SparkSession, lake_dir: str, folder: str | None = None) -> DataFrame:
     """Running trip count and exact mean amount per pickup year and month."""
-    out, ckpt = _folders(spark, "stream-amount")
+    out, ckpt = _folders(spark, "stream-amount", folder)
     agg = st.running_means(
         st.conformed_stream(spark, raw_sources(spark, lake_dir)), ["trip_year", "trip_month"], "total_amount", "avg_total_amount"
     )
@@ -67,9 +68,9 @@ def stream_monthly_avg_amount(spark: SparkSession, lake_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("trip_year", "trip_month", "trip_count", "avg_total_amount")
 
 
-def stream_hourly_avg_passengers(spark: SparkSession, lake_dir: str) -> DataFrame:
+def stream_hourly_avg_passengers(spark: SparkSession, lake_dir: str, folder: str | None = None) -> DataFrame:
     """Running trip count and exact mean passengers per pickup year, month and hour."""
-    out, ckpt = _folders(spark, "stream-hourly")
+    out, ckpt = _folders(spark, "stream-hourly", folder)
     keys = ["trip_year", "trip_month", "pickup_hour"]
     agg = st.running_means(
         st.conformed_stream(spark, raw_sources(spark, lake_dir)), keys, "passenger_count", "avg_passenger_count"
@@ -78,31 +79,32 @@ def stream_hourly_avg_passengers(spark: SparkSession, lake_dir: str) -> DataFram
     return spark.read.parquet(out).select(*keys, "trip_count", "avg_passenger_count")
 
 
-def stream_quality_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+def stream_quality_report(spark: SparkSession, lake_dir: str, folder: str | None = None) -> DataFrame:
     """Running failure counts of the seven cleaning rules."""
-    out, ckpt = _folders(spark, "stream-quality")
+    out, ckpt = _folders(spark, "stream-quality", folder)
     agg = st.running_rule_failures(st.conformed_stream(spark, raw_sources(spark, lake_dir)))
     st.start_running_aggregate(agg, out, ckpt, finish=st.rule_failures_as_rows).awaitTermination()
     return spark.read.parquet(out).select("rule", "failed_rows")
 
 
 def stream_windowed_trip_counts(
-    spark: SparkSession, lake_dir: str, lateness: str = "2 hours", files_per_batch: int = 4
+    spark: SparkSession, lake_dir: str, folder: str | None = None, lateness: str = "2 hours"
 ) -> DataFrame:
     """Clean trips per hourly pickup window, written once the watermark closes it.
 
-    Files are taken ``files_per_batch`` at a time per source, so the watermark
-    advances between micro-batches as it would while files keep arriving.
+    Files that are present when the job starts are taken together, so none of their
+    rows is late, however many files there are.  The lateness limit holds for files that
+    arrive before a later run on the same ``folder``.
     """
-    out, ckpt = _folders(spark, "stream-windows")
-    stream = st.conformed_stream(spark, raw_sources(spark, lake_dir), max_files_per_trigger=files_per_batch)
+    out, ckpt = _folders(spark, "stream-windows", folder)
+    stream = st.conformed_stream(spark, raw_sources(spark, lake_dir))
     st.start_windowed_counts(stream, out, ckpt, lateness).awaitTermination()
     return spark.read.schema(WINDOW_SCHEMA).parquet(out)
 
 
-def stream_landing_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
+def stream_landing_inventory(spark: SparkSession, lake_dir: str, folder: str | None = None) -> DataFrame:
     """Each landed Parquet file of the listing, recorded once."""
-    out, ckpt = _folders(spark, "stream-inventory")
+    out, ckpt = _folders(spark, "stream-inventory", folder)
     lake = LakeFolder(lake_dir)
     folder, glob = lake.stream_location("landed_files")
     listing = (

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.functions.means import exact_parts, mean_from_parts
+from farebox.functions.means import PARTS, exact_parts, mean_from_parts
 from farebox.operators import quality
 from farebox.operators.conform import conform, union_batches
-from farebox.plans.table_build import load_landing_zone
+from farebox.plans.table_build import load_arrived_files
 from farebox.plans.trips import REJECTED_COLUMNS, clean_rows
 from farebox.schema import DEFAULT_PERIOD, PARTITION_KEYS, Period
 from farebox.sources.landing import LANDED_PARQUET_PATTERN
@@ -61,9 +61,11 @@ def conformed_stream(
     )
 
 
-def _run(writer, checkpoint: str, target: str | None = None, available_now: bool = True) -> StreamingQuery:
+def _run(
+    writer, checkpoint: str, target: str | None = None, available_now: bool = True, interval: str = "10 seconds"
+) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start(target) if target else writer.start()
 
 
@@ -109,11 +111,9 @@ def running_counts(stream: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFr
 
 def running_means(stream: DataFrame, keys: Sequence[str], measure: str, alias: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Running trip count and exact mean of ``measure``; the state holds exact sums."""
-    whole, micro, n = exact_parts(measure)
-    grouped = clean_rows(stream, period).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("trip_count"), whole.alias("_whole"), micro.alias("_micro"), n.alias("_n")
-    )
-    return grouped.select(*keys, "trip_count", mean_from_parts(F.col("_whole"), F.col("_micro"), F.col("_n")).alias(alias))
+    parts = [part.alias(f"_{name}") for name, part in zip(PARTS, exact_parts(measure))]
+    grouped = clean_rows(stream, period).groupBy(*keys).agg(F.count(F.lit(1)).alias("trip_count"), *parts)
+    return grouped.select(*keys, "trip_count", mean_from_parts(*[F.col(f"_{name}") for name in PARTS]).alias(alias))
 
 
 def running_rule_failures(stream: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -142,7 +142,9 @@ def windowed_counts(
     dropped instead of reopening a written window.
     """
     clean = clean_rows(stream, period).withColumn("_event_time", event_time("pickup_datetime"))
-    hour_start = F.to_timestamp_ntz(F.date_format("pickup_datetime", "yyyy-MM-dd HH:00:00"))
+    hour_start = F.expr(
+        "make_timestamp_ntz(year(pickup_datetime), month(pickup_datetime), day(pickup_datetime), hour(pickup_datetime), 0, 0)"
+    )
     return (
         clean.withWatermark("_event_time", lateness)
         .groupBy(F.window("_event_time", "1 hour"), hour_start.alias("window_start"))
@@ -200,23 +202,28 @@ def start_landing_zone_loads(
     checkpoint: str,
     period_of_year=lambda year: Period.months(year, 1, 12),
     available_now: bool = True,
+    interval: str = "10 minutes",
 ) -> StreamingQuery:
     """Keep the partitioned table current as Parquet files land, whatever their column types.
 
-    Each micro-batch holds newly seen landed files.  For every year among them
-    the year's load runs again over all of that year's landed files (stray rows
-    of one month sit in other months' files) and replaces the partitions that
-    receive rows.  A replayed batch rewrites the same partitions with the same
-    rows, so restarts neither lose nor repeat trips.  ``period_of_year`` gives
-    the load period of a year, or None to leave the year alone.
+    Each micro-batch holds newly seen landed files.  The months that their rows
+    fall into are rewritten from all landed files of the year (stray rows of one
+    month sit in other months' files), once the month's own file has landed; see
+    :func:`load_arrived_files`.  A replayed batch rewrites the same partitions
+    with the same rows, so restarts neither lose nor repeat trips.
+    ``period_of_year`` gives the load period of a year, or None to leave the
+    year alone; ``interval`` is the time between micro-batches.
+
+    A file that is fetched again under its old name is not seen as new; run
+    ``load_landing_zone`` after replacing files.
     """
     def load(batch: DataFrame, _batch_id: int) -> None:
-        years = sorted(r["year"] for r in batch.select("year").distinct().collect())
-        for year in years:
+        arrived = batch.select("year", "path").collect()
+        for year in sorted({r["year"] for r in arrived}):
             period = period_of_year(year)
             if period is not None:
-                load_landing_zone(spark, landing_root, table_path, period)
+                load_arrived_files(spark, landing_root, table_path, [r["path"] for r in arrived if r["year"] == year], period)
 
     files = landed_parquet_stream(landing_file_stream(spark, landing_root))
     writer = files.writeStream.foreachBatch(load)
-    return _run(writer, checkpoint, None, available_now)
+    return _run(writer, checkpoint, None, available_now, interval)

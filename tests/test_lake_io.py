@@ -79,7 +79,7 @@ def _write(path, table):
     pq.write_table(table, path)
 
 
-def landing_zone(root):
+def landing_zone(root, empty_march=False):
     """Landed files in drifting layouts; the rows are made up for the test."""
     base = pa.table(
         {
@@ -107,9 +107,10 @@ def landing_zone(root):
     _write(f"{root}/year=2022/month=12/yellow_tripdata_2022-12.parquet", base)
     with open(f"{root}/year=2023/month=02/notes.txt", "w") as f:
         f.write("not a trip file")
-    os.makedirs(f"{root}/year=2023/month=03", exist_ok=True)
-    with open(f"{root}/year=2023/month=03/yellow_tripdata_2023-03.parquet", "wb"):
-        pass
+    if empty_march:
+        os.makedirs(f"{root}/year=2023/month=03", exist_ok=True)
+        with open(f"{root}/year=2023/month=03/yellow_tripdata_2023-03.parquet", "wb"):
+            pass
     return ["year=2023/month=01/yellow_tripdata_2023-01.parquet", "year=2023/month=02/yellow_tripdata_2023-02.parquet"]
 
 
@@ -224,8 +225,39 @@ def test_month_end_refresh_over_real_files(spark, tmp_dir):
     assert got[("total_records", None)] == 5.0
 
 
+def test_an_empty_landed_file_stops_the_load_before_it_writes(spark, tmp_dir):
+    landing_zone(f"{tmp_dir}/landing", empty_march=True)
+    table = f"{tmp_dir}/table"
+    write_partitions(table_rows(spark, [trip(2023, 3, 5.0)]), table, mode="new")
+    with pytest.raises(ValueError, match="yellow_tripdata_2023-03.parquet is empty"):
+        load_landing_zone(spark, f"{tmp_dir}/landing", table, Period.months(2023, 1, 5))
+    assert [r.total_amount for r in read_table(spark, table).collect()] == [5.0]
+
+
+def test_a_part_of_a_month_cannot_be_loaded(spark, tmp_dir):
+    landing_zone(f"{tmp_dir}/landing")
+    with pytest.raises(ValueError, match="whole months"):
+        load_landing_zone(spark, f"{tmp_dir}/landing", f"{tmp_dir}/table", Period(dt.date(2023, 1, 10), dt.date(2023, 1, 12)))
+
+
+def test_commands_land_build_and_report(spark, tmp_dir, capsys):
+    from farebox.__main__ import main
+
+    for month, path in enumerate(landing_zone(f"{tmp_dir}/files"), start=1):
+        os.makedirs(f"{tmp_dir}/site", exist_ok=True)
+        os.rename(f"{tmp_dir}/files/{path}", f"{tmp_dir}/site/yellow_tripdata_2023-0{month}.parquet")
+    months = ["--months", "2023-01", "2023-02"]
+    for action in ("landed", "skipped"):
+        main(["land", f"{tmp_dir}/landing", *months, "--source", f"file://{tmp_dir}/site"])
+        assert capsys.readouterr().out.count(action) == 2
+    main(["build", f"{tmp_dir}/landing", "--table", f"{tmp_dir}/table", *months])
+    assert read_table(spark, f"{tmp_dir}/table").count() == 4
+    main(["refresh", f"{tmp_dir}/landing", "--table", f"{tmp_dir}/table", *months, "--source", f"file://{tmp_dir}/site"])
+    assert "total_records" in capsys.readouterr().out
+
+
 def test_listing_and_footers_also_run_as_spark_jobs(spark, tmp_dir):
-    paths = landing_zone(tmp_dir)
+    paths = landing_zone(tmp_dir, empty_march=True)
     from farebox.sources import landing
 
     small = sorted(tuple(r)[:2] for r in landing.list_landing(spark, tmp_dir).collect())

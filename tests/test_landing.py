@@ -187,3 +187,16 @@ def test_landing_decisions_match_a_brute_force(spark, tmp_dir):
         assert got == leftovers
 
     check()
+
+
+def test_a_download_cut_off_early_is_an_error():
+    import io
+
+    from farebox.sources.landing import copy_response
+
+    class Response(io.BytesIO):
+        headers = {"Content-Length": "1000"}
+
+    with pytest.raises(OSError, match="400 of 1000"):
+        copy_response(Response(b"x" * 400), io.BytesIO(), 64)
+    assert copy_response(Response(b"x" * 1000), io.BytesIO(), 64) == 1000

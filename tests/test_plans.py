@@ -53,19 +53,3 @@ def test_monthly_mean_is_one_partial_aggregate(spark, lake_dir):
     p = plan(answers.monthly_avg_amount(spark, lake_dir))
     tree = p.split("\n\n")[0]
     assert tree.count("HashAggregate") == 2 and "partial_sum" in p
-
-
-def test_broadcast_only_within_the_row_limit(spark):
-    from farebox.operators.joins import broadcast_if_small
-
-    big = spark.range(0, 1000).withColumnRenamed("id", "k")
-    small = spark.range(0, 3).withColumnRenamed("id", "k")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = plan(big.join(broadcast_if_small(small, max_rows=3), "k", "left_semi"))
-        plain = plan(big.join(broadcast_if_small(small, max_rows=2), "k", "left_semi"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "BroadcastHashJoin" in hinted
-    assert "BroadcastHashJoin" not in plain and "SortMergeJoin" in plain

@@ -243,3 +243,37 @@ def test_lake_tables_stored_as_folders_stream_too(spark, lake_dir, tmp_dir):
     for name in RAW_TABLES:
         spark.read.parquet(f"{lake_dir}/{name}.parquet").repartition(3).write.parquet(f"{lake}/{name}.parquet")
     assert_same_rows(jobs.stream_clean_trips(spark, lake).collect(), clean_trips(spark, lake_dir).collect())
+
+
+def test_an_early_stray_does_not_replace_a_stored_month(spark, tmp_dir):
+    from farebox.schema import Period
+    from farebox.sources.lake import write_partitions
+    from tests.test_lake_io import landing_zone, table_rows, trip
+
+    root, table = f"{tmp_dir}/landing", f"{tmp_dir}/table"
+    paths = landing_zone(f"{tmp_dir}/all")
+    write_partitions(table_rows(spark, [trip(2023, 1, 99.0), trip(2023, 2, 98.0)]), table, mode="new")
+    # The February file also holds a trip of January, whose own file has not landed.
+    os.makedirs(f"{root}/year=2023/month=02")
+    shutil.copyfile(f"{tmp_dir}/all/{paths[1]}", f"{root}/{paths[1]}")
+    st.start_landing_zone_loads(spark, root, table, f"{tmp_dir}/ckpt", lambda y: Period.months(y, 1, 5)).awaitTermination()
+    got = {(r.trip_month, r.total_amount) for r in read_table(spark, table).collect()}
+    assert got == {(1, 99.0), (2, 15.0)}
+
+
+def test_streaming_jobs_resume_and_do_not_depend_on_the_number_of_files(spark, lake_dir, tmp_dir):
+    from farebox.plans.lake import RAW_TABLES
+    from farebox.streaming import jobs
+
+    lake = f"{tmp_dir}/lake"
+    for name in RAW_TABLES:
+        spark.read.parquet(f"{lake_dir}/{name}.parquet").repartition(16).write.parquet(f"{lake}/{name}.parquet")
+    one, many = (jobs.stream_windowed_trip_counts(spark, x) for x in (lake_dir, lake))
+    assert_same_rows(many.collect(), one.collect())
+
+    folder = f"{tmp_dir}/progress"
+    before = jobs.stream_clean_trips(spark, lake, folder).count()
+    assert jobs.stream_clean_trips(spark, lake, folder).count() == before
+    more = spark.read.parquet(f"{lake}/{RAW_TABLES[0]}.parquet").coalesce(1)
+    more.write.mode("append").parquet(f"{lake}/{RAW_TABLES[0]}.parquet")
+    assert jobs.stream_clean_trips(spark, lake, folder).count() > before
