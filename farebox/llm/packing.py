@@ -129,8 +129,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, limits
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def examples():
             for batch in batches:
-                for at in range(0, len(batch), 256):
-                    part = batch.slice(at, 256)
+                for at in range(0, len(batch), 1_000):
+                    part = batch.slice(at, 1_000)
                     encoded = encoder(tokenizer).encode(part.column(1).to_pylist())
                     for doc_id, ids in zip(part.column(0).to_pylist(), encoded):
                         yield doc_id, np.append(ids, np.uint32(end_id)), 0

@@ -10,10 +10,12 @@ from itertools import chain
 import numpy as np
 
 #: Distinct pieces an encoder remembers before it forgets the rarer half.
-REMEMBERED = 600_000
+REMEMBERED = 800_000
 
 _SPACE_BESIDE_SPACE = re.compile(r" \s")
 _BEFORE_WORD = re.compile(r" (?=\S)")
+#: Within a piece words also end before a full stop, a comma or a line break, and start after a single line break.
+_WITHIN = re.compile(r"(?<=[A-Za-z])(?=[.,\n])|(?<=[.,])(?=\n)|(?<=[A-Za-z.,]\n)(?=[A-Za-z])")
 
 
 class _Numbered(dict):
@@ -46,6 +48,7 @@ class Encoder:
         #: By the number of a piece: where its ids start in _ids, how many there are, how often it was used.
         self._starts, self._sizes, self._uses = (np.empty(0, np.int64) for _ in range(3))
         self._ids, self._known = np.empty(0, np.uint32), _Numbered()
+        self._parts: dict[str, list[int]] = {}
 
     @property
     def vocabulary_size(self) -> int:
@@ -53,9 +56,15 @@ class Encoder:
 
     def _learn(self) -> None:
         """Encodes the new pieces: strings, which follow a space, and tuples of a string that starts a text."""
-        texts = [" " + x if type(x) is str else x[0] for x in self._known.new]
+        parts = [_WITHIN.split(" " + x if type(x) is str else x[0]) for x in self._known.new]
         self._known.new = []
-        ids = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if len(self._parts) > REMEMBERED // 2:
+            self._parts.clear()
+        if new := list(set(chain.from_iterable(parts)).difference(self._parts)):
+            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self._parts.update(zip(new, [x.ids for x in encoded]))
+        found = self._parts
+        ids = [found[x[0]] if len(x) == 1 else [i for part in x for i in found[part]] for x in parts]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
         self._sizes = np.concatenate([self._sizes, sizes])
@@ -71,7 +80,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
-        return [ids for at in range(0, len(texts), 128) for ids in self._encode(texts[at : at + 128])]
+        return [ids for at in range(0, len(texts), 1_000) for ids in self._encode(texts[at : at + 1_000])]
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         pieces, counts = [], []
