@@ -26,7 +26,9 @@ CLASSES = 48
 FREQUENT, ENDINGS = 1_000, 256
 SWEEPS = 8
 #: Words whose counts every task holds; the counts of others are looked up in a join.
-COMMON = 200_000
+COMMON = 50_000
+#: Words that a task remembers what it found out about, before it starts afresh.
+REMEMBERED = 400_000
 #: The token that ends a text.  No word is empty.
 END = b""
 
@@ -93,7 +95,7 @@ class _Numbers(dict):
         self.function = function
 
     def __missing__(self, word: bytes):
-        if len(self) >= 2 * COMMON:
+        if len(self) >= REMEMBERED:
             self.clear()
         self[word] = found = self.function(word)
         return found
@@ -187,20 +189,22 @@ def score(documents: DataFrame, model: Model, counts: DataFrame, keep: list[str]
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, row = sent.value, TaskContext.get().partitionId() << 33
-        common = model.common
-        of_word = _Numbers(lambda word: model.classes[model.unit(word)])
-        logs = _Numbers(lambda n: np.log10(n + 1))
+        # A common word is known by its number, any other by its class, counted on from there.
+        numbers = {word: number for number, word in enumerate(model.common)}
+        classes = np.append([model.classes[model.unit(word)] for word in model.common], np.arange(CLASSES)).astype(np.int64)
+        logs = np.append(np.log10(np.array([*model.common.values()], float) + 1), np.zeros(CLASSES))
+        codes = _Numbers(lambda word: numbers[word] if word in numbers else len(numbers) + int(model.classes[model.unit(word)]))
         start = model.classes[model.unit(END)]
         for batch in batches:
             found = []
             for text in batch.column(1):
                 words = tokens(text.as_py())
-                own = np.fromiter(map(of_word.__getitem__, words), np.int64, len(words))
-                known = [common.get(word, 0) for word in words]
-                rare = Counter(word for word, n in zip(words, known) if not n)
+                code = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
+                own = classes[code]
+                rare = Counter([words[i] for i in np.flatnonzero(code >= len(numbers)).tolist()])
                 context = np.append(start, own[:-1])
                 fit = model.transitions[context, own].sum() - model.sizes[own].sum()
-                total = sum(logs[n] for n in known if n)
+                total = logs[code].sum()
                 row += 1
                 found.append((row, len(words), len(words) - rare.total(), total, fit, list(rare.items())))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
