@@ -21,29 +21,18 @@ BUCKETS = 1 << 18
 DIMENSIONS = 16
 CHARACTERS = (3, 4)
 #: Labelled documents that the model is fitted on, at most; training fits in one task.
-TRAINING_DOCUMENTS = 6_000
+TRAINING_DOCUMENTS = 4_000
 EPOCHS = 6
 RATE = 0.5
 #: Distinct words whose features a process remembers before it starts afresh.
 REMEMBERED = 400_000
 
 
-class Features:
-    """Hashed features of texts: buckets of words, word pairs and character n-grams."""
-
-    def __init__(self):
-        self._known: dict[bytes, np.ndarray] = {}
-
-    def word(self, word: bytes) -> np.ndarray:
-        """Buckets of a word and of its character n-grams (over bytes, with word boundaries)."""
-        if (found := self._known.get(word)) is None:
-            marked = b"<" + word[:64] + b">"
-            grams = [marked[i : i + n] for n in CHARACTERS for i in range(len(marked) - n + 1)]
-            found = np.array([zlib.crc32(x) % BUCKETS for x in (word, *grams)], np.int64)
-            if len(self._known) >= REMEMBERED:
-                self._known.clear()
-            self._known[word] = found
-        return found
+def word_buckets(word: bytes) -> list[int]:
+    """Buckets of a word and of its character n-grams (over bytes, with word boundaries)."""
+    marked = b"<" + word + b">"
+    grams = [marked[i : i + n] for n in CHARACTERS for i in range(len(marked) - n + 1)]
+    return [zlib.crc32(x) % BUCKETS for x in (word, *grams)]
 
 
 def word_pairs(words: list[bytes]) -> np.ndarray:
@@ -54,10 +43,11 @@ def word_pairs(words: list[bytes]) -> np.ndarray:
 
 def train(texts: list[bytes], labels: list[int]) -> tuple[np.ndarray, float]:
     """Log-odds of class 1 for each bucket, to be averaged over a text, and a constant."""
-    features, examples = Features(), []
+    examples, known = [], {}
     for text in texts:
         words = text.lower().split()
-        buckets = np.concatenate([*(features.word(x) for x in words), word_pairs(words)]) if words else np.empty(0, np.int64)
+        known |= {x: np.array(word_buckets(x), np.int64) for x in set(words).difference(known)}
+        buckets = np.concatenate([*map(known.__getitem__, words), word_pairs(words)])
         found, counts = np.unique(buckets, return_counts=True)
         examples.append((found.astype(np.int32), (counts / max(1, len(buckets))).astype(np.float32)))
     rng = np.random.default_rng(0)
@@ -81,26 +71,31 @@ def train(texts: list[bytes], labels: list[int]) -> tuple[np.ndarray, float]:
     return vectors @ (layer[1] - layer[0]), float(constant[1] - constant[0])
 
 
+class _WordWeights(dict):
+    """By word the sum of its weights and, as the imaginary part, how many there are."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights = weights
+
+    def __missing__(self, word: bytes) -> complex:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        buckets = word_buckets(word)
+        self[word] = found = complex(self.weights[buckets].sum(), len(buckets))
+        return found
+
+
 class Scorer:
     """Scores texts with a trained model; remembers what the words met so far add."""
 
     def __init__(self, weights: np.ndarray, constant: float):
         self.weights, self.constant = weights.astype(np.float64), constant
-        self.features, self.known = Features(), {}
-
-    def _word(self, word: bytes) -> complex:
-        """Sum of the word's weights, and as the imaginary part how many there are."""
-        if (found := self.known.get(word)) is None:
-            buckets = self.features.word(word)
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[word] = found = complex(self.weights[buckets].sum(), len(buckets))
-        return found
+        self.words = _WordWeights(self.weights)
 
     def score(self, text: bytes | None) -> float:
         words = (text or b"").lower().split()
         pairs = word_pairs(words)
-        total = sum(map(self._word, words), complex(self.weights[pairs].sum(), len(pairs)))
+        total = sum(map(self.words.__getitem__, words), complex(self.weights[pairs].sum(), len(pairs)))
         return 1 / (1 + np.exp(-(total.real / max(1, total.imag) + self.constant)))
 
 
