@@ -68,7 +68,8 @@ def _land(spark: SparkSession, root: str, args: argparse.Namespace) -> DataFrame
 
 def _build(spark: SparkSession, root: str, args: argparse.Namespace) -> DataFrame:
     """Rebuild the table's partitions of these months from the landed files."""
-    return answers.monthly_trip_count_of(table_build.load_landing_zone(spark, root, args.table, _period(args.months)).table)
+    loaded = table_build.load_landing_zone(spark, root, args.table, _period(args.months), strict=args.strict)
+    return answers.monthly_trip_count_of(loaded.table)
 
 
 def _refresh(spark: SparkSession, root: str, args: argparse.Namespace) -> DataFrame:
@@ -86,6 +87,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("lake_dir", help="folder holding the lake's tables; for land, build and refresh the landing zone")
     parser.add_argument("--table", help="folder of the trip table, for build and refresh")
     parser.add_argument("--months", nargs="+", default=["2023-01", "2023-05"], help="first and last month, as YYYY-MM")
+    parser.add_argument("--strict", action="store_true", help="build: fail on any date-time that cannot be read")
     parser.add_argument("--source", default=DEFAULT_SOURCE_URL, help="address of the monthly files, for land and refresh")
     parser.add_argument("--folder", help="where a streaming job keeps its output and progress between runs")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when no --output is given")
