@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import same_document, text_digest
+from farebox.llm.frames import same_document, text_digest, written
 
 #: Characters between parts of one credential, at most.
 SCOPE = 200
@@ -129,7 +129,7 @@ def linked(parts: DataFrame) -> DataFrame:
 
 def find_secrets(documents: DataFrame) -> DataFrame:
     """(doc_id, digest, secrets) of the documents with any; each secret is (start, rank, end), in this order."""
-    parts = linked(candidates(documents))
+    parts = linked(written(candidates(documents), "secret-parts"))  # read three times, found once
     spans = F.sort_array(F.collect_list(F.struct("start", "rank", "end")))
     return parts.groupBy("doc_id", "digest").agg(spans.alias("secrets"))
 
