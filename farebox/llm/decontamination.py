@@ -56,8 +56,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = seeds.join(item_seeds, "hash").select("doc_id", "digest", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
     hits = written(hits.distinct(), "seed-hits")
 
-    texts = rows.join(sized(hits.select("doc_id", "digest").distinct()), ["doc_id", "digest"], "left_semi").distinct()
-    pairs = hits.join(texts, ["doc_id", "digest"]).join(items, "item_id")
+    hit = sized(hits.select("doc_id", "digest").distinct())
+    texts = rows.join(hit, same_document(rows, hit), "left_semi").distinct()
+    pairs = hits.join(texts, same_document(hits, texts)).drop(texts["doc_id"], texts["digest"]).join(items, "item_id")
     beside = F.slice("words", F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("item_words") + F.least(F.col("shift"), F.lit(0)))
     within = F.slice("item_words", F.greatest(-F.col("shift"), F.lit(0)) + 1, F.size("item_words"))
     equal = F.size(F.filter(F.zip_with(beside, within, lambda a, b: a == b), lambda x: x))

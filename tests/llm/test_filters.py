@@ -53,11 +53,11 @@ def test_redacting_masks_overlapping_secrets_once(spark, odd_documents):
 def test_leaks_are_found_through_substitutions(spark, odd_documents):
     item = "which of the following rivers flows through the largest number of capital cities in europe today"
     changed = item.replace("largest", "greatest").replace("capital", "major")
-    rows = [(1, f"Quiz night! {item.upper()}? Answer below."), (2, f"intro {changed} outro"), (3, "which of the following is a river"), (4, None)]
+    rows = [(1, f"Quiz night! {item.upper()}? Answer below."), (2, f"intro {changed} outro"), (3, "which of the following is a river"), (4, None), (None, item)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (8, item), (9, "too short"), (10, None)], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.n_equal for r in decontamination.contaminated(documents, benchmark).collect()}
-    assert got == {(1, 7): 16, (2, 7): 14}
+    assert got == {(1, 7): 16, (2, 7): 14, (None, 7): 16}
     assert sorted(r.doc_id for r in decontamination.without_contaminated(documents, benchmark).collect()) == [3, 4]
     clean = decontamination.without_contaminated(odd_documents, benchmark.limit(0))
     assert clean.columns == odd_documents.columns and clean.count() == 10
