@@ -36,10 +36,13 @@ def token_table(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """(doc_id, ids) of every document: little-endian 16-bit ids, or 32-bit ones for large vocabularies."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = _id_type(tokenizer, end_id)
+        end = np.array([end_id], kind).tobytes()
         for batch in batches:
-            ids = encoder(tokenizer).encode(batch.column(1).to_pylist())
-            packed = [np.append(x, end_id).astype(_id_type(tokenizer, end_id)).tobytes() for x in ids]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "ids"])
+            for at in range(0, len(batch), 1_000):
+                part = batch.slice(at, 1_000)
+                packed = [x.astype(kind).tobytes() + end for x in encoder(tokenizer).encode(part.column(1).to_pylist())]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["doc_id", "ids"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(per_task, "doc_id long, ids binary")

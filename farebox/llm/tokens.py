@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 
 #: Distinct pieces an encoder remembers before it forgets the rarer half.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 
 _SPACE_BESIDE_SPACE = re.compile(r" \s")
 _BEFORE_WORD = re.compile(r" (?=\S)")
@@ -48,7 +48,7 @@ class Encoder:
         #: By the number of a piece: where its ids start in _ids, how many there are, how often it was used.
         self._starts, self._sizes, self._uses = (np.empty(0, np.int64) for _ in range(3))
         self._ids, self._known = np.empty(0, np.uint32), _Numbered()
-        self._parts: dict[str, list[int]] = {}
+        self._parts: dict[str, bytes] = {}
 
     @property
     def vocabulary_size(self) -> int:
@@ -62,14 +62,17 @@ class Encoder:
             self._parts.clear()
         if new := list(set(chain.from_iterable(parts)).difference(self._parts)):
             encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._parts.update(zip(new, [x.ids for x in encoded]))
+            ids = [x.ids for x in encoded]
+            ends = np.cumsum([0, *map(len, ids)]) * 4
+            packed = np.fromiter(chain.from_iterable(ids), np.uint32).tobytes()
+            self._parts.update(zip(new, [packed[a:b] for a, b in pairwise(ends.tolist())]))
         found = self._parts
-        ids = [found[x[0]] if len(x) == 1 else [i for part in x for i in found[part]] for x in parts]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        ids = [found[x[0]] if len(x) == 1 else b"".join(map(found.__getitem__, x)) for x in parts]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
         self._sizes = np.concatenate([self._sizes, sizes])
         self._uses = np.concatenate([self._uses, np.zeros_like(sizes)])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(ids), np.uint32)])
 
     def _forget(self) -> None:
         keep = self._uses > max(1, np.median(self._uses))
