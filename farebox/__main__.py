@@ -22,7 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import answers, landing, table_build, trips
+from farebox.plans import answers, inspection, landing, resent, table_build, trips, zones
 from farebox.schema import Period
 from farebox.sources.landing import DEFAULT_SOURCE_URL, land_months, list_landing, manifest
 from farebox.streaming import jobs as streams
@@ -42,6 +42,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
             "report_summary hourly_avg_passengers_by_month monthly_avg_amount_by_year monthly_vendor_summary "
             "approx_amount_quantiles_by_month partition_row_counts month_slice preview sql_report",
         ),
+        (resent, "resent_file_changes monthly_avg_amount_net_of_refunds"),
+        (inspection, "profile_raw_files reconcile_trip_table"),
+        (zones, "outlying_amounts zone_demand_profile"),
         (landing, "land_monthly_files pending_files landing_inventory interrupted_downloads"),
         (
             streams,

@@ -28,12 +28,21 @@ def _col(column: Column | str) -> Column:
 PARTS = ("whole", "micro", "rest", "n")
 
 
-def exact_parts(column: Column | str) -> tuple[Column, Column, Column, Column]:
-    """Aggregates (sum of whole parts, sum of millionths, sum of values beyond the exact range, count of values)."""
+def exact_parts(column: Column | str, times: Column | None = None) -> tuple[Column, Column, Column, Column]:
+    """Aggregates (sum of whole parts, sum of millionths, sum of values beyond the exact range, count of values).
+
+    ``times``, a whole number, says how often the value of a row counts.
+    """
     x = _col(column).cast("double")
+    if times is not None:
+        x, times = F.when(times > 0, x), times.cast("long")
     exact = F.when(F.abs(x) < EXACT_BELOW, x)
     micro = F.rint((exact - F.floor(exact)) * MICRO).cast("long")
-    return F.sum(F.floor(exact)), F.sum(micro), F.sum(F.when(F.abs(x) >= EXACT_BELOW, x)), F.count(x)
+    rest = F.when(F.abs(x) >= EXACT_BELOW, x)
+    if times is None:
+        return F.sum(F.floor(exact)), F.sum(micro), F.sum(rest), F.count(x)
+    count = F.coalesce(F.sum(F.when(x.isNotNull(), times)), F.lit(0))
+    return F.sum(F.floor(exact) * times), F.sum(micro * times), F.sum(rest * times), count
 
 
 def mean_from_parts(whole_sum: Column, micro_sum: Column, rest_sum: Column, count: Column, scale: int = 2) -> Column:

@@ -44,6 +44,16 @@ def cross_month_rows(conformed: DataFrame, ts: str = "pickup_datetime", source:
     return counted.where(~same_month)
 
 
+def compared(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct row of ``columns`` with its number in ``left``, in ``right``, and of one-to-one matches.
+
+    NULL equals NULL and NaN equals NaN.  One aggregate compares both sides, so no key is joined.
+    """
+    sides = [x.select(*columns, F.lit(a).alias("_left"), F.lit(1 - a).alias("_right")) for x, a in ((left, 1), (right, 0))]
+    counts = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("_left").alias("n_left"), F.sum("_right").alias("n_right"))
+    return counts.withColumn("n_both", F.least("n_left", "n_right"))
+
+
 def repeated_rows_by_file(raw: DataFrame, source: str = "source_file") -> DataFrame:
     """Per source file: rows, distinct rows (every column equal, NULL = NULL), repeats.
 

@@ -2,7 +2,8 @@
 
 A lake folder holds one Parquet dataset per table name: the raw trips in base
 column types (``trip_records``), raw trips whose types drifted
-(``trip_records_drifted``), the stored trip table (``trip_table``) and the
+(``trip_records_drifted``), files that the source sent again
+(``trip_records_resent``), the stored trip table (``trip_table``) and the
 listing of the landing zone (``landed_files``).  Raw rows carry the landing
 path of the file they came from in ``source_file``.
 """
@@ -18,6 +19,7 @@ from farebox.sources.lake import read_table
 from farebox.sources.storage import arrow_filesystem
 
 RAW_TABLES = ("trip_records", "trip_records_drifted")
+RESENT_TABLE = "trip_records_resent"
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,10 @@ class LakeFolder:
     def drifted(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path("trip_records_drifted"))
 
+    def resent(self, spark: SparkSession) -> DataFrame:
+        """Rows of the files that the source sent again, as delivered."""
+        return spark.read.parquet(self.path(RESENT_TABLE))
+
     def conformed(self, spark: SparkSession, keep: tuple[str, ...] = ("source_file",)) -> DataFrame:
         """Every raw row on the five standard columns (plus ``keep``), nothing dropped."""
         return union_batches(conform(b, keep=keep) for b in self.raw_batches(spark))

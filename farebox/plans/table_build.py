@@ -38,7 +38,7 @@ class LoadResult:
     table: DataFrame
 
 
-def _year_of(period: Period) -> int:
+def year_of(period: Period) -> int:
     """The year of a load period.  Loads replace whole months, so the period must consist of such."""
     if period.start.day != 1 or period.end.day != 1:
         raise ValueError(f"period [{period.start}, {period.end}) does not consist of whole months")
@@ -87,7 +87,7 @@ def load_landed_batches(
     landing zone.  Fails when no Parquet file of the year has landed or one is empty, and with
     ``strict`` on unreadable date-time text, before anything is written.
     """
-    year = _year_of(period)
+    year = year_of(period)
     inventory = _complete_files(listing, year)
     new_rows = clean_batches(landed_rows(raw_batches, inventory), period, strict=strict)
     written = merge_into_table(new_rows, table_path)
@@ -98,7 +98,7 @@ def load_landing_zone(
     spark: SparkSession, landing_root: str, table_path: str, period: Period = DEFAULT_PERIOD, strict: bool = False
 ) -> LoadResult:
     """The same load reading the landed files themselves, grouped by column types."""
-    year = _year_of(period)
+    year = year_of(period)
     inventory = _complete_files(landing.list_landing(spark, landing_root), year)
     paths = [r["path"] for r in inventory.select("path").collect()]  # the file list is metadata
     new_rows = clean_batches(landed_batches(spark, landing_root, paths), period, strict=strict)
@@ -115,7 +115,7 @@ def load_arrived_files(
     months whose own file has landed.  Stray rows of other months wait for the file of their month, so an
     early stray never replaces a stored month.  Empty files count as not landed.
     """
-    year = _year_of(period)
+    year = year_of(period)
     inventory = landing.parquet_inventory(landing.list_landing(spark, landing_root), year).where("size_bytes > 0").collect()
     paths = [r["path"] for r in inventory]
     new = sorted(set(arrived) & set(paths))
@@ -143,7 +143,7 @@ def refresh_month(
 
     The figures are read from the table as written.
     """
-    year = _year_of(period)
+    year = year_of(period)
     report = landing.land_months(landing.manifest_for_months(spark, year, months, base_url), listing, landing_root)
     arrived = report.where(F.col("action") == "landed").select(
         F.col("relative_path").alias("path"),
@@ -163,7 +163,7 @@ def refresh_landing_zone(
     base_url: str = landing.DEFAULT_SOURCE_URL,
 ) -> DataFrame:
     """:func:`refresh_month` over real files: land, list again, reload, report."""
-    year = _year_of(period)
+    year = year_of(period)
     landing.land_months(
         landing.manifest_for_months(spark, year, months, base_url), landing.list_landing(spark, landing_root), landing_root
     )
@@ -178,15 +178,19 @@ def refresh_landing_zone(
 _TABLE_COLUMNS = "vendor_id, passenger_count, total_amount, pickup_datetime, dropoff_datetime, trip_year, trip_month, pickup_hour"
 
 
-def _merged(new_rows_where: str) -> str:
+def _new_rows(where: str) -> str:
     return f"""
-WITH new_rows AS (
   SELECT vendor_id, passenger_count, total_amount, pickup_datetime, dropoff_datetime,
          CAST(year(pickup_datetime) AS INTEGER) AS trip_year, CAST(month(pickup_datetime) AS INTEGER) AS trip_month,
          CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour
   FROM ({CONFORMED_TRIPS_CHECK_SQL}) c
-  WHERE {KEEP_CONDITION_CHECK_SQL} AND {new_rows_where}
-),
+  WHERE {KEEP_CONDITION_CHECK_SQL} AND {where}
+"""
+
+
+def _merged(new_rows_where: str) -> str:
+    return f"""
+WITH new_rows AS ({_new_rows(new_rows_where)}),
 merged AS (
   SELECT {_TABLE_COLUMNS} FROM new_rows
   UNION ALL
@@ -198,6 +202,8 @@ merged AS (
 
 _LANDED_2023 = r"source_file IN (SELECT path FROM landed_files WHERE regexp_matches(path, '^year=2023/month=\d{2}/[^/]+\.parquet$'))"
 
+LANDED_TRIPS_CHECK_SQL = _new_rows(_LANDED_2023)
+
 BUILD_TRIP_TABLE_CHECK_SQL = _merged(_LANDED_2023) + f"SELECT {_TABLE_COLUMNS} FROM merged"
 
 REBUILD_TRIP_MONTHS_CHECK_SQL = (

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,6 +54,26 @@ def write_partitions(
     return int(observation.get.get("rows", 0))
 
 
+def replace_partitions(df: DataFrame, path: str, partitions: Sequence[dict[str, int]]) -> int:
+    """Replace the given partitions (values by key) of a table by the rows of ``df``, all of which lie in them.
+
+    A partition without rows is left empty; Spark's dynamic overwrite alone would keep its old rows.
+    Returns the number of rows written.
+    """
+    if not partitions:
+        return 0
+    keys, observation = list(partitions[0]), Observation("rows_by_partition")
+    inside = [reduce(and_, [F.col(key) == value for key, value in x.items()]) for x in partitions]
+    rows = df.observe(observation, *[F.count_if(x).alias(f"n{i}") for i, x in enumerate(inside)])
+    written = write_partitions(rows, path, keys)
+    nothing = df.drop(*keys).limit(0)
+    for i, values in enumerate(partitions):
+        if not observation.get.get(f"n{i}"):
+            folder = "/".join(f"{key}={value}" for key, value in values.items())
+            nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+    return written
+
+
 def _signature(uri: str, specs: list[tuple[str, str]]) -> str:
     """Names and Arrow types of a file's required columns, read from its footer."""
     import pyarrow.parquet as pq

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("trip_records", "trip_records_drifted", "trip_table", "landed_files", "events")
+TABLES = ("trip_records", "trip_records_drifted", "trip_records_resent", "trip_table", "landed_files", "events")
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from farebox.plans import answers, landing, trips
+from farebox.plans import answers, inspection, landing, resent, trips, zones
 from farebox.streaming import jobs as streams
 
 from tests.conftest import assert_same_rows, duck_rows
@@ -35,6 +35,11 @@ CASES = [
     (answers.report_summary, answers.REPORT_SUMMARY_CHECK_SQL, True),
     (answers.month_slice, answers.MAY_2023_ROWS_CHECK_SQL, False),
     (answers.sql_report, answers.TRIPS_AND_AMOUNT_BY_MONTH_2023_CHECK_SQL, True),
+    (zones.outlying_amounts, zones.OUTLYING_AMOUNTS_CHECK_SQL, False),
+    (zones.zone_demand_profile, zones.ZONE_DEMAND_CHECK_SQL, False),
+    (resent.resent_file_changes, resent.RESENT_FILE_CHANGES_CHECK_SQL, False),
+    (resent.monthly_avg_amount_net_of_refunds, resent.NET_OF_REFUNDS_CHECK_SQL, False),
+    (inspection.reconcile_trip_table, inspection.RECONCILED_TABLE_CHECK_SQL, False),
     (landing.pending_files, landing.PENDING_FILES_CHECK_SQL, False),
     (landing.land_monthly_files, landing.LAND_MONTHLY_FILES_CHECK_SQL, True),
     (landing.landing_inventory, landing.LANDING_INVENTORY_CHECK_SQL, True),
