@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import cache
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 
-#: Distinct pieces an encoder remembers before it forgets the rarer half.
-REMEMBERED = 600_000
+#: Distinct pieces, and parts of them, that an encoder remembers before it forgets the rarer half.
+PIECES, PARTS = 600_000, 300_000
 
 _SPACE_BESIDE_SPACE = re.compile(r" \s")
 _BEFORE_WORD = re.compile(r" (?=\S)")
@@ -31,6 +32,40 @@ class _Numbered(dict):
         return number
 
 
+class _Memory:
+    """Token ids of strings seen before; ``learn`` gives the sizes and the joined ids of new ones."""
+
+    def __init__(self, learn: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int):
+        self._learn, self._most, self._known = learn, most, _Numbered()
+        #: By the number of a string: where its ids start in _ids, how many there are, how often it was used.
+        self._starts, self._sizes, self._uses = (np.empty(0, np.int64) for _ in range(3))
+        self._ids = np.empty(0, np.uint32)
+
+    def __call__(self, strings: list) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each string has, and the ids of all, joined."""
+        if len(self._known) > self._most:
+            self._forget()
+        codes = np.fromiter(map(self._known.__getitem__, strings), np.int64, len(strings))
+        if new := self._known.new:
+            self._known.new = []
+            sizes, ids = self._learn(new)
+            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
+            self._sizes = np.concatenate([self._sizes, sizes])
+            self._uses = np.concatenate([self._uses, np.zeros_like(sizes)])
+            self._ids = np.concatenate([self._ids, ids])
+        self._uses += np.bincount(codes, minlength=len(self._uses))
+        sizes = self._sizes[codes]
+        ends = np.cumsum(sizes)
+        return sizes, self._ids[np.repeat(self._starts[codes] - ends + sizes, sizes) + np.arange(ends[-1])]
+
+    def _forget(self) -> None:
+        keep = self._uses > max(1, np.median(self._uses))
+        strings = [x for x, kept in zip(self._known, keep.tolist()) if kept]
+        self._ids = self._ids[np.repeat(keep, self._sizes)]
+        self._known, self._sizes, self._uses = _Numbered(strings), self._sizes[keep], self._uses[keep] // 2
+        self._starts = np.cumsum(self._sizes) - self._sizes
+
+
 class Encoder:
     """Encodes texts piece by piece and remembers the ids of pieces seen before.
 
@@ -45,41 +80,26 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        #: By the number of a piece: where its ids start in _ids, how many there are, how often it was used.
-        self._starts, self._sizes, self._uses = (np.empty(0, np.int64) for _ in range(3))
-        self._ids, self._known = np.empty(0, np.uint32), _Numbered()
-        self._parts: dict[str, bytes] = {}
+        self._pieces, self._parts = _Memory(self._of_pieces, PIECES), _Memory(self._of_parts, PARTS)
 
     @property
     def vocabulary_size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
-    def _learn(self) -> None:
-        """Encodes the new pieces: strings, which follow a space, and tuples of a string that starts a text."""
-        parts = [_WITHIN.split(" " + x if type(x) is str else x[0]) for x in self._known.new]
-        self._known.new = []
-        if len(self._parts) > REMEMBERED // 2:
-            self._parts.clear()
-        if new := list(set(chain.from_iterable(parts)).difference(self._parts)):
-            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            ids = [x.ids for x in encoded]
-            ends = np.cumsum([0, *map(len, ids)]) * 4
-            packed = np.fromiter(chain.from_iterable(ids), np.uint32).tobytes()
-            self._parts.update(zip(new, [packed[a:b] for a, b in pairwise(ends.tolist())]))
-        found = self._parts
-        ids = [found[x[0]] if len(x) == 1 else b"".join(map(found.__getitem__, x)) for x in parts]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
-        self._sizes = np.concatenate([self._sizes, sizes])
-        self._uses = np.concatenate([self._uses, np.zeros_like(sizes)])
-        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(ids), np.uint32)])
-
-    def _forget(self) -> None:
-        keep = self._uses > max(1, np.median(self._uses))
-        pieces = [piece for piece, kept in zip(self._known, keep.tolist()) if kept]
-        self._ids = self._ids[np.repeat(keep, self._sizes)]
-        self._known, self._sizes, self._uses = _Numbered(pieces), self._sizes[keep], self._uses[keep] // 2
-        self._starts = np.cumsum(self._sizes) - self._sizes
+    def _of_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return sizes, np.fromiter(chain.from_iterable(x.ids for x in encoded), np.uint32, sizes.sum())
+
+    def _of_pieces(self, pieces: list[str | tuple[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces are strings, which follow a space, and tuples of a string that starts a text."""
+        parts, counts = [], []
+        for piece in pieces:
+            own = _WITHIN.split(" " + piece if type(piece) is str else piece[0])
+            parts += own
+            counts.append(len(own))
+        sizes, ids = self._parts(parts)
+        return np.add.reduceat(sizes, np.cumsum(counts) - counts), ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
@@ -92,16 +112,8 @@ class Encoder:
             own[0] = (own[0],)
             pieces += own
             counts.append(len(own))
-        if len(self._known) > REMEMBERED:
-            self._forget()
-        codes = np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))
-        if self._known.new:
-            self._learn()
-        self._uses += np.bincount(codes, minlength=len(self._uses))
-        sizes = self._sizes[codes]
-        ends = np.cumsum(sizes)
-        ids = self._ids[np.repeat(self._starts[codes] - ends + sizes, sizes) + np.arange(ends[-1])]
-        return np.split(ids, ends[np.cumsum(counts) - 1][:-1])
+        sizes, ids = self._pieces(pieces)
+        return np.split(ids, np.cumsum(sizes)[np.cumsum(counts) - 1][:-1])
 
 
 @cache
