@@ -60,9 +60,22 @@ def conform(
 
     No row is dropped: unreadable values become NULL.  A missing column raises
     :class:`MissingColumnError` whatever the case of its name.
+
+    Date-time text is parsed in a generator of one row.  Filters on its output stay
+    above it, so each text is parsed once, not again in every condition that uses it.
     """
-    kept = [df[resolve(df.schema, k).name].alias(k) for k in keep]
-    return df.select(*[conformed_column(df, spec) for spec in columns], *kept)
+    values = {spec.target: conformed_column(df, spec) for spec in columns}
+    kept = {k: df[resolve(df.schema, k).name].alias(k) for k in keep}
+    parsed = [x.target for x in columns if x.kind == "wallclock" and _is_text(resolve(df.schema, x.source))]
+    if not parsed:
+        return df.select(*values.values(), *kept.values())
+    others = [value for name, value in (values | kept).items() if name not in parsed]
+    rows = df.select(*others, F.inline(F.array(F.struct(*[values[name] for name in parsed]))))
+    return rows.select(*values, *kept)
+
+
+def _is_text(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.StringType)
 
 
 def unreadable_text_columns(
@@ -74,7 +87,7 @@ def unreadable_text_columns(
         if spec.kind != "wallclock":
             continue
         field = resolve(df.schema, spec.source)
-        if isinstance(field.dataType, T.StringType):
+        if _is_text(field):
             raw = df[field.name]
             out.append((field.name, raw, to_wallclock(raw, field.dataType)))
     return out

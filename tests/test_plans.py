@@ -37,6 +37,11 @@ def test_period_and_rules_reach_the_parquet_scan(spark, lake_dir):
     assert "trip_distance" not in base_scan
 
 
+def test_date_time_text_is_parsed_once(spark, lake_dir):
+    optimized = trips.clean_trips(spark, lake_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("RLIKE(tpep_pickup_datetime") == 1 and optimized.count("RLIKE(tpep_dropoff_datetime") == 1
+
+
 def test_cleaning_stays_in_the_jvm(spark, lake_dir):
     p = plan(trips.clean_trips(spark, lake_dir))
     assert "Python" not in p and "ArrowEvalPython" not in p and "Exchange" not in p
