@@ -55,7 +55,7 @@ def stream_monthly_trip_count(spark: SparkSession, lake_dir: str, folder: str |
     out, ckpt = _folders(spark, "stream-counts", folder)
     agg = st.running_counts(st.conformed_stream(spark, raw_sources(spark, lake_dir)))
     st.start_running_aggregate(agg, out, ckpt).awaitTermination()
-    return spark.read.parquet(out).select("trip_year", "trip_month", "trip_count")
+    return st.latest_result(spark, out).select("trip_year", "trip_month", "trip_count")
 
 
 def stream_monthly_avg_amount(spark: SparkSession, lake_dir: str, folder: str | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_monthly_avg_amount(spark: SparkSession, lake_dir: str, folder: str |
         st.conformed_stream(spark, raw_sources(spark, lake_dir)), ["trip_year", "trip_month"], "total_amount", "avg_total_amount"
     )
     st.start_running_aggregate(agg, out, ckpt).awaitTermination()
-    return spark.read.parquet(out).select("trip_year", "trip_month", "trip_count", "avg_total_amount")
+    return st.latest_result(spark, out).select("trip_year", "trip_month", "trip_count", "avg_total_amount")
 
 
 def stream_hourly_avg_passengers(spark: SparkSession, lake_dir: str, folder: str | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def stream_hourly_avg_passengers(spark: SparkSession, lake_dir: str, folder: str
         st.conformed_stream(spark, raw_sources(spark, lake_dir)), keys, "passenger_count", "avg_passenger_count"
     )
     st.start_running_aggregate(agg, out, ckpt).awaitTermination()
-    return spark.read.parquet(out).select(*keys, "trip_count", "avg_passenger_count")
+    return st.latest_result(spark, out).select(*keys, "trip_count", "avg_passenger_count")
 
 
 def stream_quality_report(spark: SparkSession, lake_dir: str, folder: str | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def stream_quality_report(spark: SparkSession, lake_dir: str, folder: str | None
     out, ckpt = _folders(spark, "stream-quality", folder)
     agg = st.running_rule_failures(st.conformed_stream(spark, raw_sources(spark, lake_dir)))
     st.start_running_aggregate(agg, out, ckpt, finish=st.rule_failures_as_rows).awaitTermination()
-    return spark.read.parquet(out).select("rule", "failed_rows")
+    return st.latest_result(spark, out).select("rule", "failed_rows")
 
 
 def stream_windowed_trip_counts(

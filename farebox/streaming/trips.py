@@ -5,8 +5,9 @@ schema so that each file keeps its own column types, and conformed as in the
 batch job.  Progress lives in a checkpoint folder: a restarted query resumes
 after the last committed batch, and the file sink's commit log makes every
 input row appear exactly once in the output.  Running aggregates keep their
-sums and counts in the state store and rewrite their (small) result table on
-every batch, which makes a replayed batch harmless.
+sums and counts in the state store and write their (small) result anew on every
+batch, which makes a replayed batch harmless.  Each result has its own folder,
+and :func:`latest_result` reads the newest complete one.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Sequence
 from urllib.parse import urlparse
 from dataclasses import dataclass
 
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +30,7 @@ from farebox.plans.trips import REJECTED_COLUMNS, clean_rows
 from farebox.schema import DEFAULT_PERIOD, PARTITION_KEYS, Period
 from farebox.sources.landing import LANDED_PARQUET_PATTERN
 from farebox.sources.lake import relative_path_pattern
-from farebox.sources.storage import as_uri
+from farebox.sources.storage import arrow_filesystem, as_uri
 
 
 # Fixed schema of Spark's binary-file source; the content column is never selected.
@@ -86,21 +88,36 @@ def start_rejected_trips(
     return _run(writer, checkpoint, target, available_now)
 
 
-def _replace_table(target: str, finish=None):
-    """foreachBatch body writing a complete result over the previous one."""
+def _write_results(target: str, finish=None):
+    """foreachBatch body writing each complete result to its own folder; two of those it wrote are kept."""
+    results: list[str] = []
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(target)
+        out.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        results.append(f"{target}/batch={batch_id}")
+        if len(results) > 2:
+            files, oldest = arrow_filesystem(results.pop(0))
+            files.delete_dir(oldest)
 
     return write
 
 
+def latest_result(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete result of a running aggregate; one that is being written is not seen."""
+    files, inside = arrow_filesystem(target)
+    found = files.get_file_info(FileSelector(inside, recursive=True))
+    complete = [int(x.path.split("/")[-2].removeprefix("batch=")) for x in found if x.base_name == "_SUCCESS"]
+    if not complete:
+        raise FileNotFoundError(f"no complete result in {target}")
+    return spark.read.parquet(f"{target}/batch={max(complete)}")
+
+
 def start_running_aggregate(
     aggregated: DataFrame, target: str, checkpoint: str, finish=None, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep ``aggregated`` up to date in ``target`` (complete output, rewritten per batch)."""
-    writer = aggregated.writeStream.outputMode("complete").foreachBatch(_replace_table(target, finish))
+    """Keep ``aggregated`` up to date in ``target`` (complete output; read it with :func:`latest_result`)."""
+    writer = aggregated.writeStream.outputMode("complete").foreachBatch(_write_results(target, finish))
     return _run(writer, checkpoint, None, available_now)
 
 

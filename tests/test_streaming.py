@@ -130,14 +130,18 @@ def test_running_aggregates_survive_restarts(spark, tmp_dir):
 
     clean = clean_batches(batch_inputs(spark, base, drift))
     counts = clean.groupBy("trip_year", "trip_month").count().collect()
-    assert_same_rows(spark.read.parquet(f"{tmp_dir}/counts").select("trip_year", "trip_month", "trip_count").collect(), counts)
+    assert_same_rows(st.latest_result(spark, f"{tmp_dir}/counts").select("trip_year", "trip_month", "trip_count").collect(), counts)
     from farebox.operators.reports import mean_by
 
     means = mean_by(clean, keys, "passenger_count", "avg_passenger_count", count_alias="trip_count").collect()
-    assert_same_rows(spark.read.parquet(f"{tmp_dir}/means").select(*keys, "trip_count", "avg_passenger_count").collect(), means)
+    assert_same_rows(st.latest_result(spark, f"{tmp_dir}/means").select(*keys, "trip_count", "avg_passenger_count").collect(), means)
     conformed = [conform(b) for b in batch_inputs(spark, base, drift)]
     rules = quality.quality_report(conformed[0].unionByName(conformed[1]), quality.trip_rules()).collect()
-    assert_same_rows(spark.read.parquet(f"{tmp_dir}/rules").collect(), rules)
+    assert_same_rows(st.latest_result(spark, f"{tmp_dir}/rules").collect(), rules)
+
+    # A result that is still being written is not read.
+    os.makedirs(f"{tmp_dir}/rules/batch=999/_temporary")
+    assert_same_rows(st.latest_result(spark, f"{tmp_dir}/rules").collect(), rules)
 
 
 def test_windowed_counts_drop_rows_behind_the_watermark(spark, tmp_dir):
