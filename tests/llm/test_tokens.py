@@ -14,7 +14,8 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 @pytest.mark.parametrize("name", FILES)
 def test_pieces_give_the_ids_of_whole_texts(tokenizer_dir, monkeypatch, name):
-    monkeypatch.setattr(tokens, "REMEMBERED", 300)
+    monkeypatch.setattr(tokens, "PIECES", 300)
+    monkeypatch.setattr(tokens, "PARTS", 200)
     from tokenizers import Tokenizer
 
     rng = random.Random(6)
