@@ -1,21 +1,23 @@
 """A class-based bigram language model: p(word | before) = p(class | class before) * p(word | class).
 
-Exchange clustering assigns the classes: each unit in turn moves to the class that most
-raises the likelihood of the class bigrams.  The FREQUENT most frequent words are units of
-their own.  All other words, unseen ones included, form units by their last characters,
-so every word has a class.  Counts cover the whole training corpus.
+Exchange clustering makes the classes: each unit in turn moves to the class that most
+raises the likelihood of the class bigrams.  Its units are the FREQUENT most frequent words,
+and all others by their last characters.  Then every other word that occurs LEAST times joins
+the class under which its own neighbours are likeliest; this runs in Spark, so the clustered
+words grow with the corpus.  Only rarer and unseen words keep the class of their ending.
+Counts cover the whole training corpus.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,13 @@ from farebox.llm.frames import written
 CLASSES = 48
 FREQUENT, ENDINGS = 1_000, 256
 SWEEPS = 8
-#: Words whose counts every task holds; the counts of others are looked up in a join.
+#: Words that occur so often get a class by their own neighbours.
+LEAST = 3
+#: Words whose counts and classes every task holds; those of others are looked up in a join.
+#: With ENDINGS they are numbered in 16 bits.
 COMMON = 50_000
+#: Texts whose tokens are worked on at once.
+SLICE = 500
 #: Words that a task remembers what it found out about, before it starts afresh.
 REMEMBERED = 400_000
 #: The token that ends a text.  No word is empty.
@@ -35,10 +42,10 @@ END = b""
 
 @dataclass(frozen=True)
 class Model:
-    """Bounded in size: only the COMMON words are listed."""
+    """Bounded in size: only the COMMON words are listed, the end token first."""
 
     common: dict[bytes, int]
-    units: dict[bytes, int]
+    #: The class of each code: of the common words, and from COMMON on of the endings.
     classes: np.ndarray
     #: log10 of p(class | class before) and of the smoothed number of tokens of each class.
     transitions: np.ndarray
@@ -46,9 +53,9 @@ class Model:
     n_tokens: int
     n_distinct: int
 
-    def unit(self, word: bytes) -> int:
-        found = self.units.get(word)
-        return found if found is not None else FREQUENT + zlib.crc32(word[-3:]) % ENDINGS
+
+def ending(word: bytes) -> int:
+    return zlib.crc32(word[-3:]) % ENDINGS
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -68,26 +75,113 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(per_task, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _unit_bigrams(texts: DataFrame, model: Model) -> np.ndarray:
-    """How often each unit follows each other; every text begins after an end token."""
-    n = FREQUENT + ENDINGS
+def _coded(texts: DataFrame, common: Iterable[bytes]) -> DataFrame:
+    """(kept, row, codes, rare) for texts of (kept, text): the tokens as 16-bit codes, and those that are not common in their order.
+
+    The code of a common word is its number, that of any other COMMON and its ending.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(list(common))
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, units = np.zeros(n * n, np.int64), _Numbers(model.unit)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                words = chain.from_iterable(tokens(x.as_py()) for x in batch.column(0).slice(at, 500))
-                row = np.fromiter(map(units.__getitem__, chain([END], words)), np.int64)
-                counts += np.bincount(row[:-1] * n + row[1:], minlength=n * n)
+        numbers, row = {word: number for number, word in enumerate(sent.value)}, TaskContext.get().partitionId() << 33
+        known = _Numbers(lambda word: numbers[word] if word in numbers else COMMON + ending(word))
+        for part in _slices(batches):
+            codes, rare = [], []
+            for text in part.column(1):
+                words = tokens(text.as_py())
+                code = np.fromiter(map(known.__getitem__, words), np.uint16, len(words))
+                codes.append(code.tobytes())
+                rare.append([words[i] for i in np.flatnonzero(code >= COMMON).tolist()])
+            rows = pa.array(range(row, row + len(part)), pa.int64())
+            row += len(part)
+            columns = [part.column(0), rows, pa.array(codes, pa.binary()), pa.array(rare, pa.list_(pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, ["kept", "row", "codes", "rare"])
+
+    kind = texts.schema["kept"].dataType.simpleString()
+    return written(texts.mapInArrow(per_task, f"kept {kind}, row long, codes binary, rare array<binary>"), "coded-texts")
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), SLICE):
+            yield batch.slice(at, SLICE)
+
+
+def _codes(column: pa.Array) -> np.ndarray:
+    """The codes of several texts in a row; each text ends with the end token, so what stands before its first token is one."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).astype(np.int64)
+
+
+def _bigrams(rows: DataFrame, numbered: Callable[[pa.RecordBatch], np.ndarray], end: int, n: int) -> np.ndarray:
+    """How often each of ``n`` numbers follows each other in what ``numbered`` makes of the rows; every text begins after ``end``."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n * n, np.int64)
+        for part in _slices(batches):
+            own = numbered(part)
+            counts += np.bincount(np.append(end, own[:-1]) * n + own, minlength=n * n)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pair", "n"])
 
-    pairs = texts.mapInArrow(per_task, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = rows.mapInArrow(per_task, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(n * n)
     counts[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
     return counts.reshape(n, n)
 
 
+def _neighbours(coded: DataFrame, common: list[bytes], classes: np.ndarray) -> DataFrame:
+    """(word, beside, n) for all words but the most frequent: how often each class stands before them, and (from CLASSES on) after them."""
+    sent = coded.sparkSession.sparkContext.broadcast(common)
+
+    def rows(words: pa.Array, pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [words.take(pa.array(pairs // (2 * CLASSES))), pa.array(pairs % (2 * CLASSES)), pa.array(counts.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, ["word", "beside", "n"])
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(COMMON * 2 * CLASSES, np.int32)
+        for part in _slices(batches):
+            codes = _codes(part.column(0))
+            own = classes[codes]
+            for at, total in ((np.flatnonzero((codes >= FREQUENT) & (codes < COMMON)), totals), (np.flatnonzero(codes >= COMMON), None)):
+                if total is None:
+                    words = part.column(1).flatten().dictionary_encode()
+                    number = words.indices.to_numpy().astype(np.int64)
+                else:
+                    number = codes[at]
+                # The end token is frequent, so a token follows each of these.
+                before = np.where(at > 0, own[at - 1], classes[0])
+                pairs = np.append(number * 2 * CLASSES + before, number * 2 * CLASSES + CLASSES + own[at + 1])
+                pairs, counts = np.unique(pairs, return_counts=True)
+                if total is None:
+                    yield rows(words.dictionary, pairs, counts)
+                else:
+                    total[pairs] += counts.astype(np.int32)
+        found = np.flatnonzero(totals)
+        for at in range(0, len(found), 100_000):
+            yield rows(pa.array(sent.value, pa.binary()), found[at : at + 100_000], totals[found[at : at + 100_000]])
+
+    found = coded.select("codes", "rare").mapInArrow(per_task, "word binary, beside long, n long")
+    return found.groupBy("word", "beside").agg(F.sum("n").alias("n"))
+
+
+def _joined_classes(neighbours: DataFrame, transitions: np.ndarray, sizes: np.ndarray) -> DataFrame:
+    """(word, class) for the words that occur LEAST times: the class under which their tokens and neighbours are likeliest."""
+    worth = np.concatenate([transitions - sizes, transitions.T])
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            beside = batch.column(1)
+            word = np.repeat(np.arange(len(batch)), pc.list_value_length(beside).to_numpy())
+            counts = np.zeros((len(batch), 2 * CLASSES))
+            counts[word, beside.flatten().to_numpy()] = batch.column(2).flatten().to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((counts @ worth).argmax(axis=1))], ["word", "class"])
+
+    # Each token has one neighbour on either side.
+    words = neighbours.groupBy("word").agg(F.collect_list(F.struct("beside", "n")).alias("found"), F.sum("n").alias("n"))
+    words = words.where(F.col("n") >= 2 * LEAST).select("word", "found.beside", "found.n")
+    return words.mapInArrow(per_task, "word binary, class long")
+
+
 class _Numbers(dict):
     """Remembers what a function of words returns, for a bounded number of them."""
 
@@ -149,85 +243,99 @@ def exchange(bigrams: np.ndarray, n_classes: int = CLASSES, sweeps: int = SWEEPS
     return classes
 
 
-def train(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all ``texts`` (one column) and the table of all word counts."""
-    texts = texts.select(F.col(texts.columns[0]).cast("binary").alias("text"))
-    counts = written(_word_counts(texts), "word-counts")
-    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = dict(counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas().itertuples(index=False, name=None))
-    frequent = [word for word in common if word != END][: FREQUENT - 1]
-    units = {word: number for number, word in enumerate([END, *frequent])}
-    model = Model(common, units, np.empty(0), np.empty(0), np.empty(0), n_tokens, n_distinct)
-    bigrams = _unit_bigrams(texts, model)
-    classes = exchange(bigrams)
-
-    member = np.eye(CLASSES)[classes]
-    between = member.T @ bigrams @ member
+def _log_transitions(between: np.ndarray) -> np.ndarray:
     share = (between.sum(axis=0) + 1) / (between.sum() + CLASSES)
-    transitions = np.log10((between + CLASSES * share) / (between.sum(axis=1, keepdims=True) + CLASSES))
+    return np.log10((between + CLASSES * share) / (between.sum(axis=1, keepdims=True) + CLASSES))
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            found += np.bincount(classes[[model.unit(x.as_py()) for x in batch.column(0)]], minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int64()), pa.array(found)], ["class", "n"])
 
+def _looked_up(coded: DataFrame, words: DataFrame) -> DataFrame:
+    """``coded`` with what ``words`` (word, n, class) holds on the rare tokens of each row: their number, the sum of
+    their log10 counts, and their places among the rare tokens with their classes."""
+    rare = coded.select("row", F.posexplode("rare").alias("place", "word")).join(words, "word").groupBy("row")
+    rare = rare.agg(
+        F.count("*").alias("n_rare"),
+        F.sum(F.log10(F.col("n") + 1)).alias("rare_counts"),
+        F.collect_list(F.col("place").cast("long") * CLASSES + F.col("class")).alias("found"),
+    )
+    found = F.coalesce("found", F.array().cast("array<long>")).alias("found")
+    return coded.join(rare, "row", "left").select("codes", found, "kept", F.coalesce("n_rare", F.lit(0)).alias("n_rare"), F.coalesce("rare_counts", F.lit(0.0)).alias("rare_counts"))
+
+
+def _classes(part: pa.RecordBatch, classes: np.ndarray) -> np.ndarray:
+    """The class of every token in rows that begin with codes and found."""
+    codes, found = _codes(part.column(0)), part.column(1)
+    own, rare = classes[codes], np.flatnonzero(codes >= COMMON)
+    first = np.searchsorted(rare, _starts(part.column(0)))
+    places, class_ = np.divmod(found.flatten().to_numpy(), CLASSES)
+    own[rare[np.repeat(first, pc.list_value_length(found).to_numpy()) + places]] = class_
+    return own
+
+
+def _starts(codes: pa.Array) -> np.ndarray:
+    lengths = pc.binary_length(codes).to_numpy().astype(np.int64) // 2
+    return np.cumsum(lengths) - lengths
+
+
+def train(texts: DataFrame) -> tuple[Model, DataFrame]:
+    """The model of all ``texts`` (one column) and the table of all their words: (word, n, class)."""
+    texts = texts.select(F.lit(0).alias("kept"), F.col(texts.columns[0]).cast("binary").alias("text"))
+    counts = written(_word_counts(texts.select("text")), "word-counts")
+    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    by_count = (F.col("word") != F.lit(END), F.desc("n"), "word")
+    common = {END: 0} | dict(counts.orderBy(*by_count).limit(COMMON).toPandas().itertuples(index=False, name=None))
+    listed = list(common)
+    coded = _coded(texts, listed)
+
+    units = np.arange(COMMON + ENDINGS) - COMMON + FREQUENT
+    units[: len(listed)] = [number if number < FREQUENT else FREQUENT + ending(word) for number, word in enumerate(listed)]
+    bigrams = _bigrams(coded.select("codes"), lambda part: units[_codes(part.column(0))], 0, FREQUENT + ENDINGS)
+    exchanged = exchange(bigrams)
+    member = np.eye(CLASSES)[exchanged]
+    between = member.T @ bigrams @ member
+    classes = exchanged[np.maximum(units, 0)]
+
+    joined = _joined_classes(_neighbours(coded, listed, classes), _log_transitions(between), np.log10(between.sum(axis=0) + 1))
+    frequent = [(bytearray(word), int(classes[number])) for number, word in enumerate(listed[:FREQUENT])]
+    joined = joined.union(texts.sparkSession.createDataFrame(frequent, "word binary, class long"))
+    by_ending = F.array(*[F.lit(int(x)) for x in classes[COMMON:]])
+    own = F.get(by_ending, (F.crc32(F.substring("word", -3, 3)) % ENDINGS).cast("int"))
+    words = counts.join(joined, "word", "left").select("word", "n", F.coalesce("class", own.cast("long")).alias("class"))
+    words = written(words, "word-classes")
+    found = dict(words.orderBy(*by_count).limit(COMMON).select("word", "class").toPandas().itertuples(index=False, name=None))
+    classes[: len(listed)] = [found.get(word, classes[0]) for word in listed]
+
+    between = _bigrams(_looked_up(coded, words).select("codes", "found"), lambda part: _classes(part, classes), classes[0], CLASSES)
     sizes = between.sum(axis=0) + 1
-    for number, n in counts.select("word").mapInArrow(distinct, "class long, n long").groupBy("class").agg(F.sum("n")).collect():
+    for number, n in words.groupBy("class").count().collect():
         sizes[number] += n
-    return Model(common, units, classes, transitions, np.log10(sizes), n_tokens, n_distinct), counts
+    return Model(common, classes, _log_transitions(between), np.log10(sizes), n_tokens, n_distinct), words
 
 
-def score(documents: DataFrame, model: Model, counts: DataFrame, keep: list[str]) -> DataFrame:
+def score(documents: DataFrame, model: Model, words: DataFrame, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of all ``documents`` (with a text) and, for the whole texts:
     n_tokens; n_known, the tokens that the training texts hold; base_score, the log10 probability
     under add-one smoothed word counts; and score, that under the class model.
 
     NULL and empty texts consist of the end token.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(model)
+    seen = np.zeros(COMMON + ENDINGS)
+    seen[: len(model.common)] = [*model.common.values()]
+    classes, transitions, sizes = model.classes, model.transitions, model.sizes
+    evidence = np.log10(model.n_tokens + model.n_distinct + 1)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = sent.value, TaskContext.get().partitionId() << 33
-        # A common word is known by its number, any other by its class, counted on from there.
-        numbers = {word: number for number, word in enumerate(model.common)}
-        classes = np.append([model.classes[model.unit(word)] for word in model.common], np.arange(CLASSES)).astype(np.int64)
-        logs = np.append(np.log10(np.array([*model.common.values()], float) + 1), np.zeros(CLASSES))
-        codes = _Numbers(lambda word: numbers[word] if word in numbers else len(numbers) + int(model.classes[model.unit(word)]))
-        start = model.classes[model.unit(END)]
-        for batch in batches:
-            found = []
-            for text in batch.column(1):
-                words = tokens(text.as_py())
-                code = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-                own = classes[code]
-                rare = Counter([words[i] for i in np.flatnonzero(code >= len(numbers)).tolist()])
-                context = np.append(start, own[:-1])
-                fit = model.transitions[context, own].sum() - model.sizes[own].sum()
-                total = logs[code].sum()
-                row += 1
-                found.append((row, len(words), len(words) - rare.total(), total, fit, list(rare.items())))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            columns = [pa.array(x, kind) for x, kind in zip(zip(*found), kinds)]
-            rare = pa.array([[{"word": w, "n": n} for w, n in x[-1]] for x in found], pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, rare], ["kept", "row", "n_tokens", "n_common", "counts", "fit", "rare"])
+        logs = np.log10(seen + 1)
+        for part in _slices(batches):
+            codes, own, starts = _codes(part.column(0)), _classes(part, classes), _starts(part.column(0))
+            fit = np.add.reduceat(transitions[np.append(classes[0], own[:-1]), own] - sizes[own], starts)
+            n_tokens = np.diff(np.append(starts, len(codes)))
+            n_known = np.add.reduceat((seen[codes] > 0).astype(np.int64), starts) + part.column(3).to_numpy()
+            counted = np.add.reduceat(logs[codes], starts) + part.column(4).to_numpy()
+            columns = [pa.array(x) for x in (n_tokens, n_known, counted - n_tokens * evidence, counted + fit)]
+            yield pa.RecordBatch.from_arrays([part.column(2), *columns], ["kept", "n_tokens", "n_known", "base_score", "score"])
 
     rows = documents.select(F.struct(*keep).alias("kept"), F.col("text").cast("binary").alias("text"))
     kind = rows.schema["kept"].dataType.simpleString()
-    rows = rows.mapInArrow(
-        per_task,
-        f"kept {kind}, row long, n_tokens long, n_common long, counts double, fit double, rare array<struct<word:binary,n:long>>",
-    )
-    rows = written(rows, "scored-texts")
-    rare = rows.select("row", F.explode("rare").alias("token")).select("row", "token.*")
-    rare = rare.join(counts.withColumnRenamed("n", "seen"), "word").groupBy("row")
-    rare = rare.agg(F.sum("n").alias("n_rare"), F.sum(F.col("n") * F.log10(F.col("seen") + 1)).alias("rare_counts"))
-    counted = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
-    evidence = F.log10(F.lit(float(model.n_tokens + model.n_distinct + 1)))
-    return rows.join(rare, "row", "left").select(
-        "kept.*",
-        "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (counted - F.col("n_tokens") * evidence).alias("base_score"),
-        (counted + F.col("fit")).alias("score"),
-    )
+    rows = _looked_up(_coded(rows, model.common), words)
+    rows = rows.mapInArrow(per_task, f"kept {kind}, n_tokens long, n_known long, base_score double, score double")
+    return rows.select("kept.*", "n_tokens", "n_known", "base_score", "score")

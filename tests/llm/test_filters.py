@@ -118,3 +118,16 @@ def test_class_model_is_a_distribution_and_beats_word_counts(spark, odd_document
     assert len(rows) == 10 and {r.n_tokens for r in rows if r.doc_id in (2, 3, 4)} == {1}
     empty, none = class_model.train(df.limit(0).select("text"))
     assert {r.n_known for r in class_model.score(odd_documents, empty, none, ["doc_id"]).collect()} == {0}
+
+
+def test_words_of_one_use_share_a_class_whatever_their_ending(spark):
+    import random
+
+    # Invented words, more than the clustering takes as units; each kind follows a word of its own.
+    rng = random.Random(9)
+    kinds = [[f"{kind}{rng.getrandbits(40):x}" for _ in range(1_000)] for kind in "xy"]
+    texts = [" ".join(f"{'the' if i % 2 else 'to'} {x}" for x in rng.sample(kinds[i % 2], 100)) for i in range(200)]
+    _, words = class_model.train(spark.createDataFrame([(x,) for x in texts], "text string"))
+    classes = {bytes(r.word).decode(): r["class"] for r in words.where(f"n >= {class_model.LEAST}").collect()}
+    rarer = [{classes[x] for x in own if x in classes} for own in kinds]
+    assert not rarer[0] & rarer[1]
