@@ -4,7 +4,8 @@ A spaced seed is a fixed mask over neighbouring words that looks at some positio
 ignores the others.  The words it looks at are hashed, in the benchmark items and in the
 documents.  A substituted word spoils plain word runs, but not the seeds that ignore its
 position.  Where hashes meet, item and document are laid side by side and compared
-word by word.
+word by word.  Words inserted or left out shift the rest of a copy, so the stretches that
+match at different shifts are put together.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from farebox.llm.frames import same_document, sized, text_digest, written
 
 #: Masks over neighbouring words: 1 looks at a word, 0 ignores it.
 SEEDS = ("11011011", "11101011")
-#: Share of an item's words that a document must hold in place.
-OVERLAP = 0.6
+#: Share of an item's words that a document must hold, or so many of them, whatever the item's length.
+OVERLAP, QUOTED = 0.6, 20
+#: A stretch matches where DENSE words are equal within the span of a seed, which every hit has.
+DENSE = 5
 
 
 def words_of(text: Column) -> Column:
@@ -39,9 +42,19 @@ def seed_hashes(words: str) -> Column:
     return F.when(F.size(words) >= span, F.concat(*[placed(i, seed) for i, seed in enumerate(SEEDS)]))
 
 
+def in_stretches(places: Column) -> Column:
+    """Of the sorted places of equal words those in a matching stretch; single words that happen to be equal are left out."""
+
+    def close(place: Column, i: Column) -> Column:
+        ends = [F.get(places, i + DENSE - 1 - k) - F.get(places, i - k) < len(SEEDS[0]) for k in range(DENSE)]
+        return F.coalesce(*[F.when(x, True) for x in ends], F.lit(False))
+
+    return F.filter(places, close)
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, digest, item_id, n_words, n_equal): the items of ``benchmark`` (item_id, text) found in
-    ``documents`` (doc_id, text), with the item's words and how many of them match in place.
+    ``documents`` (doc_id, text), with the item's words and how many of them match in order.
 
     Items with the same words count as one, under their smallest item_id.  Items shorter than a
     seed are no evidence and never found; NULL and empty texts hold nothing.
@@ -61,10 +74,17 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = hits.join(texts, same_document(hits, texts)).drop(texts["doc_id"], texts["digest"]).join(items, "item_id")
     beside = F.slice("words", F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("item_words") + F.least(F.col("shift"), F.lit(0)))
     within = F.slice("item_words", F.greatest(-F.col("shift"), F.lit(0)) + 1, F.size("item_words"))
-    equal = F.size(F.filter(F.zip_with(beside, within, lambda a, b: a == b), lambda x: x))
-    found = pairs.select("doc_id", "digest", "item_id", F.size("item_words").alias("n_words"), equal.alias("n_equal"))
-    found = found.groupBy("doc_id", "digest", "item_id", "n_words").agg(F.max("n_equal").alias("n_equal"))
-    return found.where(F.col("n_equal") >= OVERLAP * F.col("n_words"))
+    equal = F.zip_with(beside, within, lambda a, b: a == b)
+    first = F.greatest(-F.col("shift"), F.lit(0))
+    places = F.filter(F.transform(equal, lambda x, i: F.when(x, i + first)), lambda x: x.isNotNull())
+    # The places are bound to a name, lest they be computed anew for each of them.
+    found = F.transform(F.array(places), lambda x: F.struct(F.size(x).alias("n"), in_stretches(x).alias("places")))
+    found = pairs.select("doc_id", "digest", "item_id", F.size("item_words").alias("n_words"), F.explode(found).alias("found"))
+    found = found.groupBy("doc_id", "digest", "item_id", "n_words").agg(
+        F.max("found.n").alias("n"), F.size(F.array_distinct(F.flatten(F.collect_set("found.places")))).alias("together")
+    )
+    found = found.select("doc_id", "digest", "item_id", "n_words", F.greatest("n", "together").alias("n_equal"))
+    return found.where(F.col("n_equal") >= F.least(OVERLAP * F.col("n_words"), F.lit(QUOTED)))
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -131,3 +131,12 @@ def test_words_of_one_use_share_a_class_whatever_their_ending(spark):
     classes = {bytes(r.word).decode(): r["class"] for r in words.where(f"n >= {class_model.LEAST}").collect()}
     rarer = [{classes[x] for x in own if x in classes} for own in kinds]
     assert not rarer[0] & rarer[1]
+
+
+def test_leaks_are_found_through_insertions_and_in_long_quotes(spark):
+    words = [f"word{i * 37 % 101}" for i in range(59)]  # a made-up benchmark item
+    item, half = " ".join(words), " ".join(words[:29])
+    rows = [(1, half + " really " + " ".join(words[29:])), (2, half + " " + " ".join(words[30:])), (3, "so: " + " ".join(words[10:44])), (4, " ".join(words[:12]))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.contaminated(documents, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {r.doc_id: r.n_equal for r in found.collect()} == {1: 59, 2: 58, 3: 34}
