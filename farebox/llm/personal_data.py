@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, payment cards and international phone numbers have patterns
 that suffice.  People's names and account numbers have not.  For these, candidate spans
-are gathered and several labelers vote on each: its shape, a gazetteer of given names,
-the words before it, and its place in the sentence.  No labeler is right all the time and
+are gathered and several labelers vote on each: its shape, a gazetteer of given names or
+the checksum of an IBAN, the words before it, and its place in the sentence.  No labeler is right all the time and
 nothing is labelled by hand.  Expectation-maximisation finds from their agreement how
 reliable each one is.  The estimated labels then train a logistic classifier on the features
 of the spans, which decides.
@@ -39,7 +39,8 @@ GIVEN_NAMES = frozenset(
     "Ursula Victor Walter William Wolfgang".split()
 )
 _PERSON = re.compile(r"\b[A-Z][a-zà-öø-ÿß]+(?: (?:[A-Z]\.|(?:van|von|de|da|del|der) )?[A-Z][a-zà-öø-ÿß]+){1,2}\b")
-_ACCOUNT = re.compile(r"(?<![\w.+-])(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}|[0-9]{2,6}(?:[ -][0-9]{2,6}){1,4}|[0-9]{7,11})(?![\w-])")
+_IBAN = r"[A-Z]{2}[0-9]{2}(?:(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?|(?: ?[A-Z0-9]{4}){2} ?[A-Z0-9]{3})"
+_ACCOUNT = re.compile(rf"(?<![\w.+-])(?:{_IBAN}|[0-9]{{2,6}}(?:[ -][0-9]{{2,6}}){{1,4}}|[0-9]{{7,11}})(?![\w-])")
 _ACCOUNT_SHAPE = re.compile(r"[A-Z]{2}[0-9]{2}.*|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}")
 _PERSON_CUE = re.compile(
     r"(?:\b(?:mr|mrs|ms|dr|prof|herr|frau|sr|sra|m|mme)\.?|\b(?:name is|named|contact|by|from|dear|signed|name:|je m'appelle|me llamo|ich heiße)) ?$", re.I
@@ -52,6 +53,12 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _iban(text: str) -> bool:
+    """Whether the check digits of an IBAN hold."""
+    text = text.replace(" ", "")
+    return int("".join(str(int(x, 36)) for x in text[4:] + text[:4])) % 97 == 1
+
+
 def exact_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, place in KINDS, end) of the base kinds, in this order; spans of one kind never overlap."""
     found, done, at = [], 0, text.find("@")
@@ -90,9 +97,12 @@ def candidates(text: str, exact: list[tuple[int, int, int]]) -> Iterator[tuple[i
                 taken += 1
             if taken < len(exact) and exact[taken][0] < end:
                 continue
+            found = match[0]
+            if kind == 5 and found[0].isalpha() and not _iban(found) and _iban(shorter := found.rpartition(" ")[0] or found):
+                found, end = shorter, start + len(shorter)  # a short word in capitals follows
             before = text[max(0, start - 30) : start]
             opens = not before.strip() or before.rstrip(" ")[-1:] in ".!?\n:"
-            words = match[0].split(" ")
+            words = found.split(" ")
             if kind == 4:
                 votes = (
                     1 if all(2 < len(x) < 12 for x in words) else 0,
@@ -101,10 +111,12 @@ def candidates(text: str, exact: list[tuple[int, int, int]]) -> Iterator[tuple[i
                     0 if opens else -1,
                 )
             else:
+                strong = bool(_ACCOUNT_SHAPE.fullmatch(found))
                 votes = (
-                    1 if _ACCOUNT_SHAPE.fullmatch(match[0]) else 0,
-                    -1,
-                    1 if _ACCOUNT_CUE.search(before) else 0,
+                    int(strong),
+                    int(_iban(found)) if found[0].isalpha() else -1,
+                    # That no cue stands before it says nothing against a number in the shape of an account.
+                    1 if _ACCOUNT_CUE.search(before) else -int(strong),
                     -1,
                 )
             yield start, kind, end, (kind, *votes, min(len(words), 4), min((end - start) // 6, 4), int(opens))
@@ -145,6 +157,9 @@ def train(signs: dict[Signs, int]) -> dict[Signs, bool]:
             weights -= 2.0 * (features.T @ (share * (guess - likely)) + 1e-5 * weights)
         # A span needs one vote in its favour that is more than its shape.
         sure = (1 / (1 + np.exp(-features @ weights)) >= 0.5) & (votes[:, 1:] == 1).any(axis=1)
+        if kind == 5:
+            # The shape of an account suffices if nothing speaks against it: such numbers can be too rare to learn from.
+            sure |= (votes[:, 0] == 1) & (votes != 0).all(axis=1)
         verdicts.update(zip(own, sure.tolist()))
     return verdicts
 

@@ -140,3 +140,14 @@ def test_leaks_are_found_through_insertions_and_in_long_quotes(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     found = decontamination.contaminated(documents, spark.createDataFrame([(7, item)], "item_id long, text string"))
     assert {r.doc_id: r.n_equal for r in found.collect()} == {1: 59, 2: 58, 3: 34}
+
+
+def test_account_numbers_are_found_whole_and_without_a_cue(spark):
+    # Example numbers from public format descriptions, in sentences made up for the test.
+    accounts = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "FR1420041010050500013M02606", "NL91ABNA0417164300", "NO9386011117947", "123-45-6789"]
+    told = [f"we wrote {x} on the form" for x in accounts] + ["send it to BE68 5390 0754 7034 OR wait"]
+    other = [f"about {1_000_000 + i} people came in 1990 12" for i in range(200)]
+    rows = spark.createDataFrame(list(enumerate(told + other)), "doc_id long, text string")
+    got = {r.doc_id: [(told + other)[r.doc_id][x.start : x.end] for x in r.spans] for r in personal_data.find(rows).collect()}
+    assert [got[i] for i in range(len(told))] == [[x] for x in [*accounts, "BE68 5390 0754 7034"]]
+    assert not any(got[i] for i in range(len(told), len(got)))
