@@ -19,6 +19,7 @@ from farebox.llm import (
     secret_scan,
     simhash,
     token_files,
+    vector_codes,
 )
 from farebox.llm.frames import read_table
 from farebox.sources.storage import new_work_dir
@@ -113,3 +114,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = class_model.score(documents.withColumn("held_out", held_out), model, counts, ["doc_id", "held_out"])
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress all embeddings to codes of four bytes, with their errors and a digest of the codebooks."""
+    coded, books = vector_codes.compress(read_table(spark, folder, "embeddings"))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
