@@ -20,6 +20,7 @@ from farebox.llm import (
     simhash,
     token_files,
     vector_codes,
+    vector_search,
 )
 from farebox.llm.frames import read_table
 from farebox.sources.storage import new_work_dir
@@ -120,3 +121,9 @@ def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Compress all embeddings to codes of four bytes, with their errors and a digest of the codebooks."""
     coded, books = vector_codes.compress(read_table(spark, folder, "embeddings"))
     return coded.select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, find the five others that point most nearly the same way."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return vector_search.search(vector_search.build(embeddings, k=5), embeddings.where("vec_id % 50 = 0"), k=5)
