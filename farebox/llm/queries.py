@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm import (
     class_model,
+    collocations,
     decontamination,
     packing,
     personal_data,
@@ -127,3 +128,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, find the five others that point most nearly the same way."""
     embeddings = read_table(spark, folder, "embeddings")
     return vector_search.search(vector_search.build(embeddings, k=5), embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the phrases of two and three words that belong together, in each language of the documents."""
+    return collocations.mine(read_table(spark, folder, "documents"))
