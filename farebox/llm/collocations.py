@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import reduce
 from itertools import count
 
@@ -31,6 +31,8 @@ TOKENS = 2_000_000
 PHRASES = 2_000_000
 #: Size of the filters that tell which hashes may be frequent, as a power of two.
 FILTER_BITS = 27
+#: Words whose hashes are counted in one task, on average.
+RANGE = 1_000_000
 #: Multiplies the hash of a phrase before the next word is added.
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Lower case for A-Z, a full stop for what ends a piece, and a space for tabs.
@@ -38,7 +40,10 @@ _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abc
 
 
 def _numbered(documents: DataFrame) -> DataFrame:
-    """(lang, words, codes, n_words): the texts of many documents as numbers into their own list of words; 0 ends a piece."""
+    """(lang, words, hashes, codes, n_words): the texts of many documents as numbers into their own list of words.
+
+    The number 0 ends a piece.  The hashes are those of the words and differ between languages.
+    """
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, codes, n = {}, defaultdict(list), 0
@@ -48,10 +53,11 @@ def _numbered(documents: DataFrame) -> DataFrame:
             columns = [
                 pa.array(list(codes), pa.string()),
                 pa.array([list(numbers[lang]) for lang in codes], pa.list_(pa.binary())),
+                pa.array([_hashes(lang, numbers[lang]).tobytes() for lang in codes], pa.binary()),
                 pa.array([x.astype(np.int32).tobytes() for x in own], pa.binary()),
                 pa.array([np.count_nonzero(x) for x in own], pa.int64()),
             ]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "words", "codes", "n_words"])
+            return pa.RecordBatch.from_arrays(columns, ["lang", "words", "hashes", "codes", "n_words"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -67,20 +73,25 @@ def _numbered(documents: DataFrame) -> DataFrame:
             yield rows()
 
     rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return written(rows.mapInArrow(per_task, "lang string, words array<binary>, codes binary, n_words long"), "numbered-texts")
+    return written(rows.mapInArrow(per_task, "lang string, words array<binary>, hashes binary, codes binary, n_words long"), "numbered-texts")
+
 
+def _hashes(lang: str, words: Collection[bytes]) -> np.ndarray:
+    seed = zlib.crc32(lang.encode())
+    return np.fromiter((xxhash.xxh3_64_intdigest(x, seed) for x in words), np.uint64, len(words))
 
-def _levels(row: dict, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def _levels(hashes: bytes, codes: bytes, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For 1, 2 and more words: the places where a phrase of so many words may be frequent, and the hashes there.
 
     It may be where both of its parts that are a word shorter pass their filter.
     """
-    seed, codes = zlib.crc32(row["lang"].encode()), np.frombuffer(row["codes"], np.int32)
-    words = np.fromiter((xxhash.xxh3_64_intdigest(x, seed) for x in row["words"]), np.uint64, len(row["words"]))
-    places, hashes = np.flatnonzero(codes), words[codes[codes != 0]]
+    words, codes = np.frombuffer(hashes, np.uint64), np.frombuffer(codes, np.int32)
+    places = np.flatnonzero(codes)
+    hashes = words[codes[places]]
     yield places, hashes
     for length, known in enumerate(filters, 2):
-        passes = _in_filter(hashes, known)
+        passes = _in_filter(words, known)[codes[places]] if length == 2 else _in_filter(hashes, known)
         places, hashes = places[passes], hashes[passes]
         both = np.flatnonzero(np.diff(places) == 1)
         places, hashes = places[both], hashes[both] * _FACTOR + words[codes[places[both] + length - 1]]
@@ -89,32 +100,41 @@ def _levels(row: dict, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray,
 
 def _in_filter(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     bit = hashes >> np.uint64(64 - FILTER_BITS)
-    return (known[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+    return (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
 
+def _filter(texts: DataFrame, filters: list[np.ndarray], least: int, range_bits: int) -> np.ndarray:
+    """The filter of the next level: a bit for every hash that occurs ``least`` times.
 
-def _filter(texts: DataFrame, filters: list[np.ndarray], least: int) -> np.ndarray:
-    """The filter of the next level: a bit for every hash that occurs ``least`` times."""
+    The hashes are dealt into ranges by their first ``range_bits``, and each task sends those of a
+    range packed in one row.  A range is also a stretch of the filter.
+    """
     sent = texts.sparkSession.sparkContext.broadcast(filters)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            *_, (_, hashes) = _levels(row, sent.value)
-            found, n = np.unique(hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int32))], ["hash", "n"])
-
-    found = texts.select("lang", "words", "codes").mapInArrow(per_task, "hash long, n int").groupBy("hash").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    place, mark = F.shiftright(bit, 6).alias("place"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int))")
-    marks = found.where(F.col("n") >= least).groupBy(place).agg(F.bit_or(mark).alias("marks")).toArrow()
-    known = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    known[marks["place"].to_numpy()] = marks["marks"].to_numpy().view(np.uint64)
-    return known
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for at in range(len(batch)):
-            yield batch.slice(at, 1).to_pylist()[0]
+        for batch in batches:
+            for words, codes in zip(*batch.columns):
+                *_, (_, hashes) = _levels(words.as_py(), codes.as_py(), sent.value)
+                found, n = np.unique(hashes, return_counts=True)
+                ranges, first = np.unique(found >> np.uint64(64 - range_bits), return_index=True)
+                packed = [[x.tobytes() for x in np.split(column, first[1:])] if len(first) else [] for column in (found, n.astype(np.int32))]
+                columns = [pa.array(ranges.astype(np.int64)), *(pa.array(x, pa.binary()) for x in packed)]
+                yield pa.RecordBatch.from_arrays(columns, ["range", "hashes", "n"])
+
+    def marked(rows: pa.Table) -> pa.Table:
+        hashes, n = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("hashes", np.uint64), ("n", np.int32)))
+        found, number = np.unique(hashes, return_inverse=True)
+        frequent = found[np.bincount(number, weights=n) >= least]
+        bits = np.zeros(1 << FILTER_BITS - range_bits, np.uint8)
+        bits[(frequent >> np.uint64(64 - FILTER_BITS)) & np.uint64(len(bits) - 1)] = 1
+        return pa.table([rows["range"].slice(0, 1), pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["range", "bits"])
+
+    packed = texts.select("hashes", "codes").mapInArrow(per_task, "range long, hashes binary, n binary")
+    found = packed.groupBy("range").applyInArrow(marked, "range long, bits binary").toArrow()
+    known = np.zeros((1 << range_bits, 1 << FILTER_BITS - range_bits - 3), np.uint8)
+    for number, bits in zip(found["range"].to_pylist(), found["bits"].to_pylist()):
+        known[number] = np.frombuffer(bits, np.uint8)
+    return known.ravel()
 
 
 def _candidates(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
@@ -122,19 +142,25 @@ def _candidates(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     sent = texts.sparkSession.sparkContext.broadcast(filters)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            codes, words = np.frombuffer(row["codes"], np.int32), pa.array(row["words"], pa.binary())
-            for length, ((places, hashes), known) in enumerate(zip(_levels(row, sent.value[:-1]), sent.value), 1):
-                passes = _in_filter(hashes, known)
-                places, each = places[passes], np.arange(length)
-                _, first, number = np.unique(hashes[passes], return_index=True, return_inverse=True)
-                # One place for each hash, and those whose words differ from it in spite of their hash.
-                others = (codes[places[:, None] + each] != codes[places[first][number][:, None] + each]).any(axis=1)
-                places = np.append(places[first], places[others])
-                phrases = pc.binary_join_element_wise(*[words.take(pa.array(codes[places + i])) for i in each], b" ")
-                yield pa.RecordBatch.from_arrays([pa.repeat(row["lang"], len(places)), phrases], ["lang", "phrase"])
-
-    found = texts.select("lang", "words", "codes").mapInArrow(per_task, "lang string, phrase binary").distinct()
+        for batch in batches:
+            for lang, words, hashes, codes in zip(*batch.columns):
+                levels, codes = _levels(hashes.as_py(), codes.as_py(), sent.value[:-1]), np.frombuffer(codes.as_py(), np.int32)
+                next(levels)
+                own = np.flatnonzero(_in_filter(np.frombuffer(hashes.as_py(), np.uint64), sent.value[0]))
+                found = [words.values.take(pa.array(own[own > 0]))]
+                for length, ((places, hashes), known) in enumerate(zip(levels, sent.value[1:]), 2):
+                    passes = _in_filter(hashes, known)
+                    order = np.argsort(hashes[passes])
+                    places, hashes = places[passes][order], hashes[passes][order]
+                    # One place for each hash, and every other whose words differ from the place before it in spite of its hash.
+                    new = np.diff(hashes, prepend=~hashes[:1]) != 0
+                    for i in range(length):
+                        new |= np.diff(codes[places + i], prepend=-1) != 0
+                    found.append(pc.binary_join_element_wise(*[words.values.take(pa.array(codes[places[new] + i])) for i in range(length)], b" "))
+                for phrases in found:
+                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases], ["lang", "phrase"])
+
+    found = texts.select("lang", "words", "hashes", "codes").mapInArrow(per_task, "lang string, phrase binary").distinct()
     return written(found.withColumn("number", F.monotonically_increasing_id()), "phrase-candidates")
 
 
@@ -151,9 +177,9 @@ def _counted_block(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, numbers = sent.value
         total = np.zeros(len(numbers), np.int64)
-        for row in _rows(batches):
-            symbols = trie.symbols(pa.array(row["words"], pa.binary()))
-            total += trie.counts(row["lang"], symbols[np.frombuffer(row["codes"], np.int32)])
+        for batch in batches:
+            for lang, words, codes in zip(*batch.columns):
+                total += trie.counts(lang.as_py(), words.values, np.frombuffer(codes.as_py(), np.int32))
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(numbers[found]), pa.array(total[found])], ["number", "a"])
 
@@ -202,8 +228,10 @@ def mine(documents: DataFrame, longest: int = 3, least: int = 10, top: int = 2_0
     NULL texts are empty, NULL languages are "und".  Repeated rows count each; empty tables give no rows.
     """
     texts, filters = _numbered(documents), []
+    n_words = texts.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+    range_bits = min(FILTER_BITS - 3, max(5, (n_words // RANGE).bit_length()))
     for _ in range(longest):
-        filters.append(_filter(texts, filters, least))
+        filters.append(_filter(texts, filters, least, range_bits))
     candidates = _candidates(texts, filters)
     counted = _counted(texts, candidates).where(F.col("a") >= least).join(candidates, "number")
     phrase = F.col("phrase").cast("string")

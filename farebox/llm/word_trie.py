@@ -31,21 +31,26 @@ class WordTrie:
     n_phrases: int
     longest: int
 
-    def symbols(self, words: pa.Array) -> np.ndarray:
-        """The number of each of ``words``, or 0."""
-        return pc.fill_null(pc.add(pc.index_in(words, self.words), 1), 0).to_numpy(zero_copy_only=False)
-
-    def counts(self, group: str, symbols: np.ndarray) -> np.ndarray:
-        """How often each phrase of ``group`` occurs in a row of word numbers; 0 belongs to no phrase."""
+    def counts(self, group: str, words: pa.Array, codes: np.ndarray) -> np.ndarray:
+        """How often each phrase of ``group`` occurs in a text, given as the places of its words in ``words``."""
         total = np.zeros(self.n_phrases + 1, np.int64)
         if group not in self.starts:
             return total[1:]
-        steps = _bytes(np.append(symbols, np.zeros(self.longest, symbols.dtype)))
-        at = np.flatnonzero(symbols)
-        state = np.full(len(at), self.starts[group])
-        for word in range(self.longest):
+        steps = _bytes(pc.fill_null(pc.add(pc.index_in(words, self.words), 1), 0).to_numpy(zero_copy_only=False))
+        # All places start in one state, so the first word needs a walk only once.
+        state, live = np.full(len(words), self.starts[group]), np.ones(len(words), bool)
+        for step in range(BYTES):
+            to = self.base[state] + steps[:, step]
+            live &= self.check[to] == state
+            state = np.where(live, to, 0)
+        at = np.flatnonzero(live[codes])
+        state = state[codes[at]]
+        total += np.bincount(self.ends[state], minlength=len(total))
+        for word in range(1, self.longest):
+            inside = at < len(codes) - word
+            at, state = at[inside], state[inside]
             for step in range(BYTES):
-                to = self.base[state] + steps[at + word, step]
+                to = self.base[state] + steps[codes[at + word], step]
                 live = self.check[to] == state
                 at, state = at[live], to[live]
             total += np.bincount(self.ends[state], minlength=len(total))

@@ -68,7 +68,7 @@ def test_tables_without_words_have_no_phrases(spark):
 
 def test_trie_counts_overlapping_phrases():
     trie = word_trie.build(pa.array(["a", "a", "b", "a"]), pa.array([b"x", b"x x", b"x x x", b"y x"]))
-    symbols = trie.symbols(pa.array([b"x", b"y", b"z"]))[[0, 0, 0, 2, 1, 0]]
-    assert trie.counts("a", symbols).tolist() == [4, 2, 0, 1]
-    assert trie.counts("b", symbols).tolist() == [0, 0, 1, 0]
-    assert trie.counts("c", symbols).tolist() == [0, 0, 0, 0]
+    words, codes = pa.array([b"x", b"y", b"z"]), np.array([0, 0, 0, 2, 1, 0])
+    assert trie.counts("a", words, codes).tolist() == [4, 2, 0, 1]
+    assert trie.counts("b", words, codes).tolist() == [0, 0, 1, 0]
+    assert trie.counts("c", words, codes).tolist() == [0, 0, 0, 0]
