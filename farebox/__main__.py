@@ -22,7 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import answers, inspection, landing, resent, table_build, trips, zones
+from farebox.plans import answers, demand, inspection, landing, resent, summaries, table_build, traffic, trips, zones
 from farebox.schema import Period
 from farebox.sources.landing import DEFAULT_SOURCE_URL, land_months, list_landing, manifest
 from farebox.streaming import jobs as streams
@@ -45,11 +45,15 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         (resent, "resent_file_changes monthly_avg_amount_net_of_refunds"),
         (inspection, "profile_raw_files reconcile_trip_table"),
         (zones, "outlying_amounts zone_demand_profile"),
+        (traffic, "trips_in_progress zone_turnaround"),
+        (summaries, "refreshed_month_figures routes_by_any_period"),
+        (demand, "zone_flow_rank demand_shifts"),
         (landing, "land_monthly_files pending_files landing_inventory interrupted_downloads"),
         (
             streams,
             "stream_clean_trips stream_rejected_trips stream_monthly_trip_count stream_monthly_avg_amount "
-            "stream_hourly_avg_passengers stream_quality_report stream_windowed_trip_counts stream_landing_inventory",
+            "stream_hourly_avg_passengers stream_quality_report stream_windowed_trip_counts stream_landing_inventory "
+            "stream_demand_alerts stream_file_corrections",
         ),
     )
     for name in names.split()

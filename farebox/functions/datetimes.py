@@ -12,6 +12,8 @@ space trimmed) and rejects impossible dates and times.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,3 +48,9 @@ def to_wallclock(column: Column, data_type: T.DataType) -> Column:
 def calendar_columns(ts: Column) -> dict[str, Column]:
     """Year, month and hour of a pickup time, as the trip table stores them."""
     return {"trip_year": F.year(ts), "trip_month": F.month(ts), "pickup_hour": F.hour(ts)}
+
+
+def micros_since(ts: Column, start: dt.date) -> Column:
+    """Microseconds on the wall clock from midnight of ``start`` to a ``timestamp_ntz``, in any session time zone."""
+    origin = F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
+    return ((ts - origin).cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("long")

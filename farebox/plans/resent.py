@@ -108,7 +108,7 @@ def monthly_avg_amount_net_of_refunds(spark: SparkSession, lake_dir: str) -> Dat
 _TRIP = "vendor_id, passenger_count, total_amount, pickup_datetime, dropoff_datetime"
 
 # The new versions: equal rows once, seconds on the wall clock as date-times.
-_RESENT_CHECK_SQL = """
+RESENT_ROWS_CHECK_SQL = """
 SELECT CAST(VendorID AS INTEGER) AS vendor_id, passenger_count, total_amount,
        TRY_CAST(replace(trim(tpep_pickup_datetime), 'T', ' ') AS TIMESTAMP) AS pickup_datetime,
        make_timestamp(tpep_dropoff_datetime * 1000000) AS dropoff_datetime, source_file, VendorID, PULocationID, DOLocationID
@@ -119,7 +119,7 @@ RESENT_FILE_CHANGES_CHECK_SQL = f"""
 WITH both_versions AS (
   SELECT source_file, {_TRIP}, 1 AS earlier, 0 AS later FROM ({CONFORMED_TRIPS_CHECK_SQL})
   WHERE source_file IN (SELECT source_file FROM trip_records_resent)
-  UNION ALL SELECT source_file, {_TRIP}, 0, 1 FROM ({_RESENT_CHECK_SQL})
+  UNION ALL SELECT source_file, {_TRIP}, 0, 1 FROM ({RESENT_ROWS_CHECK_SQL})
 ),
 trips AS (SELECT source_file, {_TRIP}, sum(earlier) AS a, sum(later) AS b FROM both_versions GROUP BY ALL)
 SELECT source_file, CAST(year(pickup_datetime) AS INTEGER) AS pickup_year, CAST(month(pickup_datetime) AS INTEGER) AS pickup_month,
@@ -133,7 +133,7 @@ _CLEAN = f"""{_TRIP}, CAST(year(pickup_datetime) AS INTEGER) AS trip_year, CAST(
 
 RELOADED_TABLE_CHECK_SQL = f"""
 WITH earlier AS (SELECT {_CLEAN}, source_file FROM ({CONFORMED_TRIPS_CHECK_SQL}) WHERE {KEEP_CONDITION_CHECK_SQL} AND source_file LIKE 'year=2023/%'),
-later AS (SELECT {_CLEAN}, source_file FROM ({_RESENT_CHECK_SQL}) WHERE {KEEP_CONDITION_CHECK_SQL} AND source_file LIKE 'year=2023/%'),
+later AS (SELECT {_CLEAN}, source_file FROM ({RESENT_ROWS_CHECK_SQL}) WHERE {KEEP_CONDITION_CHECK_SQL} AND source_file LIKE 'year=2023/%'),
 files AS (SELECT DISTINCT source_file FROM trip_records_resent),
 touched AS (
   SELECT trip_year, trip_month FROM later
@@ -148,7 +148,7 @@ UNION ALL SELECT {", ".join(CLEAN_COLUMNS)} FROM (
 # Numbers the trips and the refunds that are alike, and pairs equal numbers.
 NET_OF_REFUNDS_CHECK_SQL = f"""
 WITH r AS (
-  SELECT {_TRIP}, VendorID, PULocationID, DOLocationID FROM ({_RESENT_CHECK_SQL})
+  SELECT {_TRIP}, VendorID, PULocationID, DOLocationID FROM ({RESENT_ROWS_CHECK_SQL})
   UNION ALL
   SELECT CAST(VendorID AS INTEGER), passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime, VendorID, PULocationID, DOLocationID
   FROM trip_records

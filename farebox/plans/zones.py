@@ -19,7 +19,8 @@ from farebox.schema import DEFAULT_PERIOD, Period
 ZONES = ("PULocationID", "DOLocationID")
 
 
-def _trips_with_zones(spark: SparkSession, lake_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def trips_with_zones(spark: SparkSession, lake_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Clean trips of both raw tables with their source file, pickup_zone and dropoff_zone."""
     conformed = LakeFolder(lake_dir).conformed(spark, keep=("source_file", *ZONES))
     return keep_valid(conformed, trip_rules(period)).withColumnsRenamed(dict(zip(ZONES, ("pickup_zone", "dropoff_zone"))))
 
@@ -30,7 +31,7 @@ def outlying_amounts(spark: SparkSession, lake_dir: str, factor: float = 8.0) ->
     The usual amount is the exact lower median.  Its aggregate keeps a count for each distinct
     amount of a zone, so it grows with the prices charged there and not with the trips.
     """
-    trips = _trips_with_zones(spark, lake_dir)
+    trips = trips_with_zones(spark, lake_dir)
     median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total_amount)")
     usual = trips.groupBy(F.col("pickup_zone").alias("zone")).agg(median.alias("usual_amount"))
     return (
@@ -52,7 +53,7 @@ def zone_demand_profile(spark: SparkSession, lake_dir: str, period: Period = DEF
     The average counts the dates without trips too.
     """
     day, hour = F.to_date("pickup_datetime").alias("day"), F.hour("pickup_datetime").alias("pickup_hour")
-    by_date = _trips_with_zones(spark, lake_dir, period).groupBy("pickup_zone", day, hour).agg(F.count("*").alias("trips"))
+    by_date = trips_with_zones(spark, lake_dir, period).groupBy("pickup_zone", day, hour).agg(F.count("*").alias("trips"))
     weekday = (F.weekday("day") + 1).alias("weekday")
     profile = by_date.groupBy("pickup_zone", weekday, "pickup_hour").agg(
         F.sum("trips").alias("trip_count"), F.max("trips").alias("peak_trips")
@@ -63,10 +64,12 @@ def zone_demand_profile(spark: SparkSession, lake_dir: str, period: Period = DEF
 
 # DuckDB cross-checks ------------------------------------------------------
 
-_WITH_ZONES = CONFORMED_TRIPS_CHECK_SQL.replace("source_file\nFROM", "source_file, PULocationID AS pickup_zone, DOLocationID AS dropoff_zone\nFROM")
+CONFORMED_WITH_ZONES_CHECK_SQL = CONFORMED_TRIPS_CHECK_SQL.replace("source_file\nFROM", "source_file, PULocationID AS pickup_zone, DOLocationID AS dropoff_zone\nFROM")
+
+TRIPS_WITH_ZONES_CHECK_SQL = f"SELECT * FROM ({CONFORMED_WITH_ZONES_CHECK_SQL}) c WHERE {KEEP_CONDITION_CHECK_SQL}"
 
 OUTLYING_AMOUNTS_CHECK_SQL = f"""
-WITH t AS (SELECT * FROM ({_WITH_ZONES}) c WHERE {KEEP_CONDITION_CHECK_SQL}),
+WITH t AS ({TRIPS_WITH_ZONES_CHECK_SQL}),
 ranked AS (
   SELECT pickup_zone, total_amount, row_number() OVER (PARTITION BY pickup_zone ORDER BY total_amount) AS place,
          count(*) OVER (PARTITION BY pickup_zone) AS n
@@ -80,7 +83,7 @@ FROM t JOIN usual USING (pickup_zone) WHERE total_amount > 8 * usual_amount
 ZONE_DEMAND_CHECK_SQL = f"""
 WITH by_date AS (
   SELECT pickup_zone, CAST(pickup_datetime AS DATE) AS day, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trips
-  FROM ({_WITH_ZONES}) c WHERE {KEEP_CONDITION_CHECK_SQL} GROUP BY ALL
+  FROM ({CONFORMED_WITH_ZONES_CHECK_SQL}) c WHERE {KEEP_CONDITION_CHECK_SQL} GROUP BY ALL
 ),
 dates AS (
   SELECT isodow(day) AS weekday, count(*) AS n

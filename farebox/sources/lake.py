@@ -8,6 +8,7 @@ from functools import reduce
 from operator import and_
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +52,17 @@ def write_partitions(
     else:
         raise ValueError(f"unknown write mode {mode!r}")
     writer.parquet(path)
-    return int(observation.get.get("rows", 0))
+    return int(_observed(observation).get("rows", 0))
+
+
+def _observed(observation: Observation) -> dict[str, int]:
+    """The observed counts; none if Spark found that there are no rows and left the observation out of the plan."""
+    try:
+        return observation.get
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+            raise
+        return {}
 
 
 def replace_partitions(df: DataFrame, path: str, partitions: Sequence[dict[str, int]]) -> int:
@@ -68,7 +79,7 @@ def replace_partitions(df: DataFrame, path: str, partitions: Sequence[dict[str,
     written = write_partitions(rows, path, keys)
     nothing = df.drop(*keys).limit(0)
     for i, values in enumerate(partitions):
-        if not observation.get.get(f"n{i}"):
+        if not _observed(observation).get(f"n{i}"):
             folder = "/".join(f"{key}={value}" for key, value in values.items())
             nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
     return written

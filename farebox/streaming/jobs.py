@@ -8,10 +8,15 @@ the session's shared checkpoint directory.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans.lake import RAW_TABLES, LakeFolder
+from farebox.plans.demand import UNUSUAL_HOURS_CHECK_SQL, unusual_hours
+from farebox.plans.lake import RAW_TABLES, RESENT_TABLE, LakeFolder
+from farebox.plans.resent import RESENT_ROWS_CHECK_SQL
 from farebox.plans.trips import CLEAN_TRIPS_CHECK_SQL
+from farebox.plans.zones import CONFORMED_WITH_ZONES_CHECK_SQL
 from farebox.sources.lake import read_table
 from farebox.sources.storage import new_work_dir
 from farebox.streaming import trips as st
@@ -22,13 +27,17 @@ REJECTED_SCHEMA = (
     "dropoff_datetime timestamp_ntz, source_file string, failed_rules array<string>"
 )
 WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, trip_count bigint"
+CORRECTIONS_SCHEMA = (
+    "source_file string, vendor_id int, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pickup_zone bigint, dropoff_zone bigint, "
+    "old_passenger_count double, new_passenger_count double, old_total_amount double, new_total_amount double"
+)
 INVENTORY_SCHEMA = "path string, size_bytes bigint, year int, month int"
 
 
-def raw_sources(spark: SparkSession, lake_dir: str) -> list[st.FileSource]:
+def raw_sources(spark: SparkSession, lake_dir: str, tables: Sequence[str] = RAW_TABLES) -> list[st.FileSource]:
     """File sources of the lake folder's raw tables, each with its own schema."""
     lake = LakeFolder(lake_dir)
-    return [st.FileSource(*lake.stream_location(name), spark.read.parquet(lake.path(name)).schema) for name in RAW_TABLES]
+    return [st.FileSource(*lake.stream_location(name), spark.read.parquet(lake.path(name)).schema) for name in tables]
 
 
 def _folders(spark: SparkSession, label: str, folder: str | None) -> tuple[str, str]:
@@ -124,6 +133,23 @@ def stream_landing_inventory(spark: SparkSession, lake_dir: str, folder: str | N
     return spark.read.schema(INVENTORY_SCHEMA).parquet(out)
 
 
+def stream_demand_alerts(spark: SparkSession, lake_dir: str, folder: str | None = None, width: float = 3.0) -> DataFrame:
+    """The hours in which a zone's pickups left their usual range, judged on all trips that have arrived."""
+    out, ckpt = _folders(spark, "stream-alerts", folder)
+    pickups = st.running_hourly_pickups(st.conformed_stream(spark, raw_sources(spark, lake_dir), keep=["PULocationID"]))
+    st.start_running_aggregate(pickups, out, ckpt, finish=lambda counts: unusual_hours(counts, width)).awaitTermination()
+    return st.latest_result(spark, out)
+
+
+def stream_file_corrections(spark: SparkSession, lake_dir: str, folder: str | None = None) -> DataFrame:
+    """Old and new values of the trips that the source corrected when it sent their files again."""
+    out, ckpt = _folders(spark, "stream-corrections", folder)
+    keep = ["source_file", "PULocationID", "DOLocationID"]
+    earlier, resent = (st.conformed_stream(spark, raw_sources(spark, lake_dir, [name]), keep=keep) for name in ("trip_records_drifted", RESENT_TABLE))
+    st.start_corrected_trips(earlier, resent, out, ckpt).awaitTermination()
+    return spark.read.schema(CORRECTIONS_SCHEMA).parquet(out)
+
+
 # DuckDB cross-checks: once every row is consumed, each stream equals a batch result.
 
 _DUCK_MEAN = "CAST((2 * SUM(CAST(ROUND({x} * 100) AS BIGINT)) + COUNT({x})) // (2 * COUNT({x})) AS DOUBLE) / 100"
@@ -148,3 +174,18 @@ STREAM_HOURLY_AVG_PASSENGERS_CHECK_SQL = _over_clean(
     + _DUCK_MEAN.format(x="passenger_count")
     + " AS avg_passenger_count FROM clean GROUP BY ALL"
 )
+
+STREAM_FILE_CORRECTIONS_CHECK_SQL = f"""
+WITH old AS (FROM ({CONFORMED_WITH_ZONES_CHECK_SQL}) WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND NOT coalesce(total_amount < 0, false)
+             AND source_file IN (SELECT source_file FROM trip_records_drifted)),
+new AS (FROM ({RESENT_ROWS_CHECK_SQL}) WHERE NOT coalesce(total_amount < 0, false))
+SELECT DISTINCT old.source_file, old.vendor_id, old.pickup_datetime, old.dropoff_datetime, pickup_zone, dropoff_zone,
+       old.passenger_count AS old_passenger_count, new.passenger_count AS new_passenger_count,
+       old.total_amount AS old_total_amount, new.total_amount AS new_total_amount
+FROM old JOIN new ON old.source_file = new.source_file AND old.vendor_id IS NOT DISTINCT FROM new.vendor_id
+ AND old.pickup_datetime = new.pickup_datetime AND old.dropoff_datetime = new.dropoff_datetime
+ AND pickup_zone = PULocationID AND dropoff_zone = DOLocationID
+WHERE old.passenger_count IS DISTINCT FROM new.passenger_count OR old.total_amount IS DISTINCT FROM new.total_amount
+"""
+
+STREAM_DEMAND_ALERTS_CHECK_SQL = UNUSUAL_HOURS_CHECK_SQL

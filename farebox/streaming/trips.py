@@ -13,8 +13,10 @@ and :func:`latest_result` reads the newest complete one.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import urlparse
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
+from urllib.parse import urlparse
 
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.functions.means import PARTS, exact_parts, mean_from_parts
 from farebox.operators import quality
 from farebox.operators.conform import conform, union_batches
+from farebox.plans.demand import hour_of_period
 from farebox.plans.table_build import load_arrived_files
 from farebox.plans.trips import REJECTED_COLUMNS, clean_rows
 from farebox.schema import DEFAULT_PERIOD, PARTITION_KEYS, Period
@@ -55,12 +58,13 @@ def raw_stream(spark: SparkSession, source: FileSource, max_files_per_trigger: i
 
 
 def conformed_stream(
-    spark: SparkSession, sources: Sequence[FileSource], max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    sources: Sequence[FileSource],
+    max_files_per_trigger: int | None = None,
+    keep: Sequence[str] = ("source_file",),
 ) -> DataFrame:
-    """Every raw row of every source on the standard columns, with its source file."""
-    return union_batches(
-        conform(raw_stream(spark, s, max_files_per_trigger), keep=["source_file"]) for s in sources
-    )
+    """Every raw row of every source on the standard columns, with its source file or other columns to ``keep``."""
+    return union_batches(conform(raw_stream(spark, s, max_files_per_trigger), keep=keep) for s in sources)
 
 
 def _run(
@@ -244,3 +248,42 @@ def start_landing_zone_loads(
     files = landed_parquet_stream(landing_file_stream(spark, landing_root))
     writer = files.writeStream.foreachBatch(load)
     return _run(writer, checkpoint, None, available_now, interval)
+
+
+def running_hourly_pickups(stream: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Clean trips per pickup zone and hour of the period; the state holds the history of every zone.
+
+    ``stream`` holds conformed rows with their PULocationID.
+    """
+    clean = quality.keep_valid(stream, quality.trip_rules(period))
+    return clean.groupBy(F.col("PULocationID").alias("pickup_zone"), hour_of_period(period).alias("hour")).agg(F.count("*").alias("trips"))
+
+
+CORRECTION_KEYS = ("source_file", "vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_zone", "dropoff_zone")
+CORRECTED = ("passenger_count", "total_amount")
+
+
+def _versions(stream: DataFrame, prefix: str) -> DataFrame:
+    rows = stream.withColumnsRenamed({"PULocationID": "pickup_zone", "DOLocationID": "dropoff_zone"})
+    rows = rows.where("pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND NOT coalesce(total_amount < 0, false)")
+    return rows.withColumnsRenamed({x: prefix + x for x in CORRECTED}).dropDuplicates()
+
+
+def corrected_trips(earlier: DataFrame, resent: DataFrame) -> DataFrame:
+    """Pairs of an earlier and a re-sent row of one trip whose passengers or amount differ, as both streams arrive.
+
+    The streams hold conformed rows with source_file, PULocationID and DOLocationID.  The state keeps each different row of
+    both sides, because its counterpart may arrive at any time: no watermark could close a
+    trip without losing the corrections of a file that is sent again months later.
+    """
+    old, new = _versions(earlier, "old_"), _versions(resent, "new_")
+    new = new.withColumnsRenamed({x: f"resent_{x}" for x in CORRECTION_KEYS})
+    same = [F.col(x).eqNullSafe(F.col(f"resent_{x}")) for x in CORRECTION_KEYS]
+    pairs = old.join(new, reduce(and_, same))
+    changed = [~F.col(f"old_{x}").eqNullSafe(F.col(f"new_{x}")) for x in CORRECTED]
+    return pairs.where(reduce(or_, changed)).select(*CORRECTION_KEYS, *[f"{side}_{x}" for x in CORRECTED for side in ("old", "new")])
+
+
+def start_corrected_trips(earlier: DataFrame, resent: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each corrected trip once to a Parquet folder, also across restarts."""
+    return _run(corrected_trips(earlier, resent).writeStream.format("parquet").outputMode("append"), checkpoint, target, available_now)
