@@ -17,7 +17,7 @@ from farebox.llm.frames import same_document, sized, text_digest, written
 
 #: Masks over neighbouring words: 1 looks at a word, 0 ignores it.
 SEEDS = ("11011011", "11101011")
-#: Share of an item's words that a document must hold, or so many of them, whatever the item's length.
+#: Share of an item's words that a document must hold, or so many of them in matching stretches, whatever the item's length.
 OVERLAP, QUOTED = 0.6, 20
 #: A stretch matches where DENSE words are equal within the span of a seed, which every hit has.
 DENSE = 5
@@ -83,7 +83,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = found.groupBy("doc_id", "digest", "item_id", "n_words").agg(
         F.max("found.n").alias("n"), F.size(F.array_distinct(F.flatten(F.collect_set("found.places")))).alias("together")
     )
-    found = found.select("doc_id", "digest", "item_id", "n_words", F.greatest("n", "together").alias("n_equal"))
+    # In long texts many words are equal by chance; outside of stretches they count only if they are most of the item.
+    n_equal = F.when(F.col("n") >= OVERLAP * F.col("n_words"), F.greatest("n", "together")).otherwise(F.col("together"))
+    found = found.select("doc_id", "digest", "item_id", "n_words", n_equal.alias("n_equal"))
     return found.where(F.col("n_equal") >= F.least(OVERLAP * F.col("n_words"), F.lit(QUOTED)))
 
 
