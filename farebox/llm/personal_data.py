@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 BASE = ("email", "ip", "card", "phone")
 KINDS = (*BASE, "person", "account")
 
-_LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9]){11,}")
@@ -63,11 +63,12 @@ def exact_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, place in KINDS, end) of the base kinds, in this order; spans of one kind never overlap."""
     found, done, at = [], 0, text.find("@")
     while at >= 0:
-        before = text[done:at]
-        local = len(before) - len(before.rstrip(_LOCAL))
-        if local and (domain := _DOMAIN.match(text, at)):
+        start = at
+        while start > done and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < at and (domain := _DOMAIN.match(text, at)):
             done = domain.end()
-            found.append((at - local, 0, done))
+            found.append((start, 0, done))
         at = text.find("@", max(done, at + 1))
     for match in _IP.finditer(text):
         if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in match[0].split(".")):
