@@ -21,7 +21,7 @@ BUCKETS = 1 << 18
 DIMENSIONS = 16
 CHARACTERS = (3, 4)
 #: Labelled documents that the model is fitted on, at most; training fits in one task.
-TRAINING_DOCUMENTS = 4_000
+TRAINING_DOCUMENTS = 6_000
 EPOCHS = 6
 RATE = 0.5
 #: Distinct words whose features a process remembers before it starts afresh.
@@ -106,13 +106,15 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 def fit(documents: DataFrame, labels: DataFrame, label: str) -> tuple[np.ndarray, float]:
     """Trains on the labelled rows with ``label`` 0 or 1: TRAINING_DOCUMENTS of them at most, chosen
-    by a hash of their doc_id.  Without any, every text scores one half.
+    by a hash of their doc_id.  Of several texts with one doc_id the smallest counts.  Without any, every text scores one half.
 
     One task trains; the driver gets one number for each bucket.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     examples = documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+    # One text for each chosen doc_id, however many rows repeat it.
+    examples = examples.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("label").alias("label"))
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, marks = [], []
