@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from farebox.llm.frames import written
 
-#: Texts on which the rules are tried to find their order; the verdicts do not depend on them.
-SAMPLE_TEXTS = 2_000
+#: Texts on which the rules are tried to find their order, and their length at most; the verdicts do not depend on them.
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 2_000, 20_000
 #: Words in the windows that count as repeats.
 WINDOW = 8
 
@@ -61,9 +61,9 @@ def by_rejections_per_cost(measured: DataFrame, candidates: Sequence[Rule]) -> l
     return sorted(candidates, key=lambda rule: (-value[rule.name], rule.name))
 
 
-def first_failure(ordered: list[Rule]) -> Column:
-    """Name of the first rule that fails, or NULL; later rules are not evaluated."""
-    return F.coalesce(*[F.when(F.expr(rule.fails), F.lit(rule.name)) for rule in ordered])
+def any_fails(ordered: list[Rule]) -> Column:
+    """Whether a rule fails; those after the first that does are not evaluated."""
+    return F.coalesce(*[F.when(F.expr(rule.fails), F.lit(True)) for rule in ordered], F.lit(False))
 
 
 def with_measures(documents: DataFrame) -> DataFrame:
@@ -105,16 +105,25 @@ def with_measures(documents: DataFrame) -> DataFrame:
     return rows.drop("windows", "placed", "repeats")
 
 
+def _base_failed(measured: DataFrame) -> DataFrame:
+    """``measured`` with base_failed: under 20 words, or over 30 % of the words in repeated windows."""
+    return measured.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
+
+
+def _sample(documents: DataFrame) -> DataFrame:
+    """Measured texts that reach the cascade.  Few rows are read, and each is measured once."""
+    texts = documents.where(F.length("text") <= SAMPLE_CHARACTERS).select(F.lit(0).alias("doc_id"), "text").take(SAMPLE_TEXTS)
+    rows = documents.sparkSession.createDataFrame(texts, "doc_id int, text string")
+    # Stored before it is filtered: a filter would repeat the measures' long expressions.
+    return written(_base_failed(with_measures(rows)), "rule-sample").where("not base_failed")
+
+
 def judge(documents: DataFrame) -> DataFrame:
-    """(doc_id, the measures, base_failed, kept, failed_rule) for every row of ``documents``.
+    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept) for every row of ``documents``.
 
     base_failed: under 20 words, or over 30 % of the words in repeated windows.  Other texts
     are kept if they pass the cascade.  NULL and empty texts fail; repeated rows are judged alike.
     """
-    sample = written(with_measures(documents.limit(SAMPLE_TEXTS)), "rule-sample")
-    ordered = by_rejections_per_cost(sample, RULES)
-    measured = with_measures(documents)
-    base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    judged = measured.withColumn("base_failed", base_failed)
-    judged = judged.withColumn("failed_rule", F.when(~F.col("base_failed"), first_failure(ordered)))
-    return judged.withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull()).drop("text")
+    ordered = by_rejections_per_cost(_sample(documents), RULES)
+    judged = _base_failed(with_measures(documents)).withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~any_fails(ordered)))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
