@@ -98,7 +98,7 @@ def linked(parts: DataFrame) -> DataFrame:
 
     An interval join: each identifier and secret reaches SCOPE characters to both sides.
     It is entered under every stretch of SCOPE characters that it reaches, and a weak part
-    looks it up under the stretch in which it starts.
+    looks it up under every stretch in which it lies, so that long parts are linked at either end.
     """
     weak = F.col("rank").isin([i for i, kind in enumerate(KINDS) if kind.weak])
     role = F.element_at(F.array(*[F.lit(kind.role) for kind in KINDS]), F.col("rank") + 1)
@@ -111,13 +111,15 @@ def linked(parts: DataFrame) -> DataFrame:
         (F.col("end") + SCOPE).alias("to"),
         F.explode(stretches).alias("stretch"),
     )
-    wanted = parts.where(weak).withColumn("own_role", role).withColumn("at", F.floor(F.col("start") / SCOPE))
+    lies_in = F.explode(F.sequence(F.floor(F.col("start") / SCOPE), F.floor(F.col("end") / SCOPE))).alias("at")
+    wanted = parts.where(weak).select("*", role.alias("own_role"), lies_in)
     near = wanted.join(
         reaching,
         wanted["doc_id"].eqNullSafe(reaching["other_id"])
         & (wanted["digest"] == reaching["other_digest"])
         & (wanted["at"] == reaching["stretch"])
-        & wanted["start"].between(reaching["from"], reaching["to"])
+        & (wanted["start"] <= reaching["to"])
+        & (wanted["end"] >= reaching["from"])
         & (wanted["own_role"] != reaching["other_role"]),
     )
     roles = near.groupBy("doc_id", "digest", "rank", "start", "end", "own_role").agg(
