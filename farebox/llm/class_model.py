@@ -6,14 +6,18 @@ and all others by their last characters.  Then every other word that occurs LEAS
 the class under which its own neighbours are likeliest; this runs in Spark, so the clustered
 words grow with the corpus.  Only rarer and unseen words keep the class of their ending.
 Counts cover the whole training corpus.
+
+Texts are stored in slices of many texts, as numbers into the slice's own list of words.  What is
+known of words is merged and looked up once for each word of a slice, in ranges of words.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,29 +33,27 @@ FREQUENT, ENDINGS = 1_000, 256
 SWEEPS = 8
 #: Words that occur so often get a class by their own neighbours.
 LEAST = 3
-#: Words whose counts and classes every task holds; those of others are looked up in a join.
-#: With ENDINGS they are numbered in 16 bits.
-COMMON = 50_000
-#: Texts whose tokens are worked on at once.
-SLICE = 500
-#: Words that a task remembers what it found out about, before it starts afresh.
-REMEMBERED = 400_000
+#: Tokens in a slice of texts, and training tokens for each range of words.
+SLICE, RANGE = 2_000_000, 1_000_000
 #: The token that ends a text.  No word is empty.
 END = b""
 
 
 @dataclass(frozen=True)
 class Model:
-    """Bounded in size: only the COMMON words are listed, the end token first."""
+    """Bounded in size; the words are in a table of their own."""
 
-    common: dict[bytes, int]
-    #: The class of each code: of the common words, and from COMMON on of the endings.
-    classes: np.ndarray
+    #: Classes of the endings, for words without one of their own.
+    endings: np.ndarray
+    #: The class of the end token, after which every text begins.
+    end: int
     #: log10 of p(class | class before) and of the smoothed number of tokens of each class.
     transitions: np.ndarray
     sizes: np.ndarray
     n_tokens: int
     n_distinct: int
+    #: Ranges into which the table of words is dealt.
+    ranges: int
 
 
 def ending(word: bytes) -> int:
@@ -62,137 +64,192 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) over all texts, with the end token."""
+def _numbered(texts: DataFrame) -> DataFrame:
+    """(slice, kept, words, codes) for texts of (kept, text); the end token has the number 0."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = Counter()
-            for text in batch.column(0):
-                counts.update(tokens(text.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        number = count(TaskContext.get().partitionId() << 33)
+        words, codes, kept, n = defaultdict(count(1).__next__, {END: 0}), [], [], 0
 
-    return texts.mapInArrow(per_task, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        def row() -> pa.RecordBatch:
+            own = pa.concat_arrays(kept)
+            columns = [pa.array([next(number)]), pa.ListArray.from_arrays([0, len(own)], own), pa.array([list(words)], pa.list_(pa.binary()))]
+            return pa.RecordBatch.from_arrays([*columns, pa.array([np.concatenate(codes).tobytes()])], ["slice", "kept", "words", "codes"])
+
+        for batch in batches:
+            begin = 0
+            for at, text in enumerate(batch.column(1), 1):
+                own = tokens(text.as_py())
+                codes.append(np.fromiter(map(words.__getitem__, own), np.int32, len(own)))
+                n += len(own)
+                if n >= SLICE or at == len(batch):
+                    kept.append(batch.column(0).slice(begin, at - begin))
+                    begin = at
+                if n >= SLICE:
+                    yield row()
+                    words, codes, kept, n = defaultdict(count(1).__next__, {END: 0}), [], [], 0
+        if n:
+            yield row()
 
+    kind = texts.schema["kept"].dataType.simpleString()
+    return written(texts.mapInArrow(per_task, f"slice long, kept array<{kind}>, words array<binary>, codes binary"), "numbered-texts")
 
-def _coded(texts: DataFrame, common: Iterable[bytes]) -> DataFrame:
-    """(kept, row, codes, rare) for texts of (kept, text): the tokens as 16-bit codes, and those that are not common in their order.
 
-    The code of a common word is its number, that of any other COMMON and its ending.
-    """
-    sent = texts.sparkSession.sparkContext.broadcast(list(common))
+def _codes(codes: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(codes.as_py(), np.int32)
 
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, row = {word: number for number, word in enumerate(sent.value)}, TaskContext.get().partitionId() << 33
-        known = _Numbers(lambda word: numbers[word] if word in numbers else COMMON + ending(word))
-        for part in _slices(batches):
-            codes, rare = [], []
-            for text in part.column(1):
-                words = tokens(text.as_py())
-                code = np.fromiter(map(known.__getitem__, words), np.uint16, len(words))
-                codes.append(code.tobytes())
-                rare.append([words[i] for i in np.flatnonzero(code >= COMMON).tolist()])
-            rows = pa.array(range(row, row + len(part)), pa.int64())
-            row += len(part)
-            columns = [part.column(0), rows, pa.array(codes, pa.binary()), pa.array(rare, pa.list_(pa.binary()))]
-            yield pa.RecordBatch.from_arrays(columns, ["kept", "row", "codes", "rare"])
 
-    kind = texts.schema["kept"].dataType.simpleString()
-    return written(texts.mapInArrow(per_task, f"kept {kind}, row long, codes binary, rare array<binary>"), "coded-texts")
+def _dealt(words: pa.Array, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``words`` by range, and where each range begins and ends in it."""
+    own = np.fromiter((zlib.crc32(x) % ranges for x in words.to_pylist()), np.int64, len(words))
+    order = np.argsort(own, kind="stable")
+    return order, np.searchsorted(own[order], np.arange(ranges + 1))
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), SLICE):
-            yield batch.slice(at, SLICE)
+def _lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
 
 
-def _codes(column: pa.Array) -> np.ndarray:
-    """The codes of several texts in a row; each text ends with the end token, so what stands before its first token is one."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).astype(np.int64)
+def _flat(column: pa.ChunkedArray) -> pa.Array:
+    return column.combine_chunks().flatten()
 
 
-def _bigrams(rows: DataFrame, numbered: Callable[[pa.RecordBatch], np.ndarray], end: int, n: int) -> np.ndarray:
-    """How often each of ``n`` numbers follows each other in what ``numbered`` makes of the rows; every text begins after ``end``."""
+def _word_counts(texts: DataFrame, ranges: int) -> DataFrame:
+    """(word, n) over all texts, with the end token."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n * n, np.int64)
-        for part in _slices(batches):
-            own = numbered(part)
-            counts += np.bincount(np.append(end, own[:-1]) * n + own, minlength=n * n)
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pair", "n"])
-
-    pairs = rows.mapInArrow(per_task, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+        for batch in batches:
+            for words, codes in zip(*batch.columns):
+                order, bounds = _dealt(words.values, ranges)
+                n = np.bincount(_codes(codes), minlength=len(order))
+                columns = [pa.array(range(ranges), pa.int32()), _lists(bounds, words.values.take(pa.array(order))), _lists(bounds, n[order])]
+                yield pa.RecordBatch.from_arrays(columns, ["range", "words", "n"])
+
+    def added(table: pa.Table) -> pa.Table:
+        found = pa.table([_flat(table["words"]), _flat(table["n"])], ["word", "n"]).group_by("word").aggregate([("n", "sum")])
+        return found.select(["word", "n_sum"]).rename_columns(["word", "n"])
+
+    packed = texts.select("words", "codes").mapInArrow(per_task, "range int, words array<binary>, n array<long>")
+    return written(packed.groupBy("range").applyInArrow(added, "word binary, n long"), "word-counts")
+
+
+def _added_pairs(pairs: DataFrame, n: int) -> np.ndarray:
+    """A matrix of ``n`` by ``n`` counts from rows of (pair, n)."""
+    found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(n * n)
-    counts[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
+    counts[found["pair"].to_numpy(np.int64)] = found["n"]
     return counts.reshape(n, n)
 
 
-def _neighbours(coded: DataFrame, common: list[bytes], classes: np.ndarray) -> DataFrame:
-    """(word, beside, n) for all words but the most frequent: how often each class stands before them, and (from CLASSES on) after them."""
-    sent = coded.sparkSession.sparkContext.broadcast(common)
+def _pairs(own: np.ndarray, end: int, n: int) -> pa.Table:
+    """(pair, n): how often each number follows each other; every text begins after ``end``."""
+    counts = np.bincount(np.append(end, own[:-1]) * n + own, minlength=n * n)
+    found = np.flatnonzero(counts)
+    return pa.table([pa.array(found), pa.array(counts[found])], ["pair", "n"])
 
-    def rows(words: pa.Array, pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        columns = [words.take(pa.array(pairs // (2 * CLASSES))), pa.array(pairs % (2 * CLASSES)), pa.array(counts.astype(np.int64))]
-        return pa.RecordBatch.from_arrays(columns, ["word", "beside", "n"])
 
+def _units(words: pa.Array, frequent: dict[bytes, int]) -> np.ndarray:
+    return np.array([frequent[x] if x in frequent else FREQUENT + ending(x) for x in words.to_pylist()], np.int64)
+
+
+def _unit_bigrams(texts: DataFrame, frequent: dict[bytes, int]) -> np.ndarray:
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(COMMON * 2 * CLASSES, np.int32)
-        for part in _slices(batches):
-            codes = _codes(part.column(0))
-            own = classes[codes]
-            for at, total in ((np.flatnonzero((codes >= FREQUENT) & (codes < COMMON)), totals), (np.flatnonzero(codes >= COMMON), None)):
-                if total is None:
-                    words = part.column(1).flatten().dictionary_encode()
-                    number = words.indices.to_numpy().astype(np.int64)
-                else:
-                    number = codes[at]
-                # The end token is frequent, so a token follows each of these.
-                before = np.where(at > 0, own[at - 1], classes[0])
-                pairs = np.append(number * 2 * CLASSES + before, number * 2 * CLASSES + CLASSES + own[at + 1])
-                pairs, counts = np.unique(pairs, return_counts=True)
-                if total is None:
-                    yield rows(words.dictionary, pairs, counts)
-                else:
-                    total[pairs] += counts.astype(np.int32)
-        found = np.flatnonzero(totals)
-        for at in range(0, len(found), 100_000):
-            yield rows(pa.array(sent.value, pa.binary()), found[at : at + 100_000], totals[found[at : at + 100_000]])
+        for batch in batches:
+            for words, codes in zip(*batch.columns):
+                yield from _pairs(_units(words.values, frequent)[_codes(codes)], 0, FREQUENT + ENDINGS).to_batches()
 
-    found = coded.select("codes", "rare").mapInArrow(per_task, "word binary, beside long, n long")
-    return found.groupBy("word", "beside").agg(F.sum("n").alias("n"))
+    return _added_pairs(texts.select("words", "codes").mapInArrow(per_task, "pair long, n long"), FREQUENT + ENDINGS)
 
 
-def _joined_classes(neighbours: DataFrame, transitions: np.ndarray, sizes: np.ndarray) -> DataFrame:
-    """(word, class) for the words that occur LEAST times: the class under which their tokens and neighbours are likeliest."""
-    worth = np.concatenate([transitions - sizes, transitions.T])
+def _joined_words(texts: DataFrame, frequent: dict[bytes, int], classes: np.ndarray, worth: np.ndarray, ranges: int) -> DataFrame:
+    """(range, word, n, class) for all words but the frequent ones.
+
+    Those that occur LEAST times get the class under which they and their neighbours are likeliest: ``worth``
+    says what a class (second axis) gains from each class before it and, from CLASSES on, after it.
+    """
+    sides = 2 * CLASSES
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            beside = batch.column(1)
-            word = np.repeat(np.arange(len(batch)), pc.list_value_length(beside).to_numpy())
-            counts = np.zeros((len(batch), 2 * CLASSES))
-            counts[word, beside.flatten().to_numpy()] = batch.column(2).flatten().to_numpy()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((counts @ worth).argmax(axis=1))], ["word", "class"])
+            for words, codes in zip(*batch.columns):
+                codes, units = _codes(codes), _units(words.values, frequent)
+                order, bounds = _dealt(words.values, ranges)
+                place = np.empty(len(order), np.int64)
+                place[order] = np.arange(len(order))
+                own, at = classes[units][codes], np.flatnonzero(units[codes] >= FREQUENT)
+                # The end token is frequent, so a token follows each of these.
+                before, after = np.where(at > 0, own[at - 1], classes[0]), own[at + 1]
+                number = place[codes[at]] * sides
+                pairs, n = np.unique(np.append(number + before, number + CLASSES + after), return_counts=True)
+                word, first = np.unique(pairs // sides, return_index=True)
+                of_words, of_pairs = np.searchsorted(word, bounds), np.searchsorted(pairs, bounds * sides)
+                columns = [
+                    pa.array(range(ranges), pa.int32()),
+                    _lists(of_words, words.values.take(pa.array(order[word]))),
+                    _lists(of_words, np.diff(np.append(first, len(pairs))).astype(np.int32)),
+                    _lists(of_pairs, (pairs % sides).astype(np.int8)),
+                    _lists(of_pairs, n.astype(np.int32)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["range", "words", "sizes", "beside", "n"])
+
+    def joined(table: pa.Table) -> pa.Table:
+        words = _flat(table["words"]).dictionary_encode()
+        number = np.repeat(words.indices.to_numpy().astype(np.int64), _flat(table["sizes"]))
+        total = np.bincount(number * sides + _flat(table["beside"]).to_numpy(), _flat(table["n"]).to_numpy(), len(words.dictionary) * sides)
+        total = total.reshape(-1, sides)
+        n = total.sum(axis=1).astype(np.int64) // 2  # each token has one neighbour on either side
+        by_ending = classes[_units(words.dictionary, {})]
+        class_ = np.where(n >= LEAST, (total @ worth).argmax(axis=1), by_ending)
+        return pa.table([pa.repeat(table["range"][0], len(n)), words.dictionary, pa.array(n), pa.array(class_)], ["range", "word", "n", "class"])
+
+    packed = texts.select("words", "codes").mapInArrow(
+        per_task, "range int, words array<binary>, sizes array<int>, beside array<byte>, n array<int>"
+    )
+    return packed.groupBy("range").applyInArrow(joined, "range int, word binary, n long, class long")
+
+
+def _with_words(
+    texts: DataFrame, words: DataFrame, endings: np.ndarray, ranges: int, told: Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """What ``told`` makes of each slice, given its codes and the counts and classes of its words in the table ``words``."""
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, own in zip(*batch.columns):
+                order, bounds = _dealt(own.values, ranges)
+                columns = [pa.array(range(ranges), pa.int32()), pa.repeat(number, ranges), _lists(bounds, order.astype(np.int32)), _lists(bounds, own.values.take(pa.array(order)))]
+                yield pa.RecordBatch.from_arrays(columns, ["range", "slice", "places", "words"])
+
+    def looked_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        own = _flat(asked["words"])
+        place = pc.index_in(own, known["word"].combine_chunks())
+        n, class_ = (pc.fill_null(known[x].combine_chunks().take(place), -1).to_numpy(zero_copy_only=False).copy() for x in ("n", "class"))
+        new = np.flatnonzero(class_ < 0)
+        class_[new] = endings[[ending(x) for x in own.take(pa.array(new)).to_pylist()]] if len(new) else 0
+        n[new] = 0
+        bounds = np.append(0, np.cumsum(pc.list_value_length(asked["words"])))
+        return pa.table([asked["slice"], asked["places"], _lists(bounds, n), _lists(bounds, class_.astype(np.int8))], ["slice", "places", "n", "class"])
+
+    def finished(rows: pa.Table, found: pa.Table) -> pa.Table:
+        places = _flat(found["places"]).to_numpy()
+        n, class_ = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
+        n[places], class_[places] = _flat(found["n"]), _flat(found["class"])
+        return told(rows, _codes(rows["codes"][0]), n, class_)
 
-    # Each token has one neighbour on either side.
-    words = neighbours.groupBy("word").agg(F.collect_list(F.struct("beside", "n")).alias("found"), F.sum("n").alias("n"))
-    words = words.where(F.col("n") >= 2 * LEAST).select("word", "found.beside", "found.n")
-    return words.mapInArrow(per_task, "word binary, class long")
+    asked = texts.select("slice", "words").mapInArrow(wanted, "range int, slice long, places array<int>, words array<binary>")
+    found = asked.groupBy("range").cogroup(words.select("range", "word", "n", "class").groupBy("range"))
+    found = found.applyInArrow(_of_asked(looked_up), "slice long, places array<int>, n array<long>, class array<byte>")
+    return texts.select("slice", "kept", "codes").groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(finished, schema)
 
 
-class _Numbers(dict):
-    """Remembers what a function of words returns, for a bounded number of them."""
+def _of_asked(function: Callable[[pa.Table, pa.Table], pa.Table]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Answers nothing where nothing is asked."""
 
-    def __init__(self, function):
-        self.function = function
+    def called(asked: pa.Table, known: pa.Table) -> pa.Table:
+        empty = pa.schema({"slice": pa.int64(), "places": pa.list_(pa.int32()), "n": pa.list_(pa.int64()), "class": pa.list_(pa.int8())})
+        return function(asked, known) if len(asked) else empty.empty_table()
 
-    def __missing__(self, word: bytes):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found = self.function(word)
-        return found
+    return called
 
 
 def exchange(bigrams: np.ndarray, n_classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
@@ -248,67 +305,32 @@ def _log_transitions(between: np.ndarray) -> np.ndarray:
     return np.log10((between + CLASSES * share) / (between.sum(axis=1, keepdims=True) + CLASSES))
 
 
-def _looked_up(coded: DataFrame, words: DataFrame) -> DataFrame:
-    """``coded`` with what ``words`` (word, n, class) holds on the rare tokens of each row: their number, the sum of
-    their log10 counts, and their places among the rare tokens with their classes."""
-    rare = coded.select("row", F.posexplode("rare").alias("place", "word")).join(words, "word").groupBy("row")
-    rare = rare.agg(
-        F.count("*").alias("n_rare"),
-        F.sum(F.log10(F.col("n") + 1)).alias("rare_counts"),
-        F.collect_list(F.col("place").cast("long") * CLASSES + F.col("class")).alias("found"),
-    )
-    found = F.coalesce("found", F.array().cast("array<long>")).alias("found")
-    return coded.join(rare, "row", "left").select("codes", found, "kept", F.coalesce("n_rare", F.lit(0)).alias("n_rare"), F.coalesce("rare_counts", F.lit(0.0)).alias("rare_counts"))
-
-
-def _classes(part: pa.RecordBatch, classes: np.ndarray) -> np.ndarray:
-    """The class of every token in rows that begin with codes and found."""
-    codes, found = _codes(part.column(0)), part.column(1)
-    own, rare = classes[codes], np.flatnonzero(codes >= COMMON)
-    first = np.searchsorted(rare, _starts(part.column(0)))
-    places, class_ = np.divmod(found.flatten().to_numpy(), CLASSES)
-    own[rare[np.repeat(first, pc.list_value_length(found).to_numpy()) + places]] = class_
-    return own
-
-
-def _starts(codes: pa.Array) -> np.ndarray:
-    lengths = pc.binary_length(codes).to_numpy().astype(np.int64) // 2
-    return np.cumsum(lengths) - lengths
-
-
 def train(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all ``texts`` (one column) and the table of all their words: (word, n, class)."""
-    texts = texts.select(F.lit(0).alias("kept"), F.col(texts.columns[0]).cast("binary").alias("text"))
-    counts = written(_word_counts(texts.select("text")), "word-counts")
+    """The model of all ``texts`` (one column) and the table of all their words: (range, word, n, class)."""
+    texts = _numbered(texts.select(F.lit(0).alias("kept"), F.col(texts.columns[0]).cast("binary").alias("text")))
+    ranges = 8 + texts.agg(F.coalesce(F.sum(F.length("codes")), F.lit(0))).first()[0] // (4 * RANGE)
+    counts = _word_counts(texts, ranges)
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    by_count = (F.col("word") != F.lit(END), F.desc("n"), "word")
-    common = {END: 0} | dict(counts.orderBy(*by_count).limit(COMMON).toPandas().itertuples(index=False, name=None))
-    listed = list(common)
-    coded = _coded(texts, listed)
-
-    units = np.arange(COMMON + ENDINGS) - COMMON + FREQUENT
-    units[: len(listed)] = [number if number < FREQUENT else FREQUENT + ending(word) for number, word in enumerate(listed)]
-    bigrams = _bigrams(coded.select("codes"), lambda part: units[_codes(part.column(0))], 0, FREQUENT + ENDINGS)
-    exchanged = exchange(bigrams)
-    member = np.eye(CLASSES)[exchanged]
+    # The end token comes first, so that its number is 0.
+    top = counts.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(FREQUENT).collect()
+    frequent = {END: 0} | {bytes(x.word): number for number, x in enumerate(top)}
+
+    bigrams = _unit_bigrams(texts, frequent)
+    classes = exchange(bigrams)
+    member = np.eye(CLASSES)[classes]
     between = member.T @ bigrams @ member
-    classes = exchanged[np.maximum(units, 0)]
-
-    joined = _joined_classes(_neighbours(coded, listed, classes), _log_transitions(between), np.log10(between.sum(axis=0) + 1))
-    frequent = [(bytearray(word), int(classes[number])) for number, word in enumerate(listed[:FREQUENT])]
-    joined = joined.union(texts.sparkSession.createDataFrame(frequent, "word binary, class long"))
-    by_ending = F.array(*[F.lit(int(x)) for x in classes[COMMON:]])
-    own = F.get(by_ending, (F.crc32(F.substring("word", -3, 3)) % ENDINGS).cast("int"))
-    words = counts.join(joined, "word", "left").select("word", "n", F.coalesce("class", own.cast("long")).alias("class"))
-    words = written(words, "word-classes")
-    found = dict(words.orderBy(*by_count).limit(COMMON).select("word", "class").toPandas().itertuples(index=False, name=None))
-    classes[: len(listed)] = [found.get(word, classes[0]) for word in listed]
-
-    between = _bigrams(_looked_up(coded, words).select("codes", "found"), lambda part: _classes(part, classes), classes[0], CLASSES)
-    sizes = between.sum(axis=0) + 1
-    for number, n in words.groupBy("class").count().collect():
+    likely = _log_transitions(between)
+    worth = np.concatenate([likely - np.log10(between.sum(axis=0) + 1), likely.T])
+    joined = _joined_words(texts, frequent, classes, worth, ranges)
+    own = [(zlib.crc32(x.word) % ranges, x.word, x.n, int(classes[number])) for number, x in enumerate(top)]
+    words = written(joined.union(texts.sparkSession.createDataFrame(own, joined.schema)), "word-classes")
+
+    end, endings = int(classes[0]), classes[FREQUENT:]
+    pairs = _with_words(texts, words, endings, ranges, lambda _, codes, n, own: _pairs(own[codes], end, CLASSES), "pair long, n long")
+    between, sizes = _added_pairs(pairs, CLASSES), np.ones(CLASSES)
+    for number, n in words.groupBy("class").agg(F.sum(F.col("n") + 1)).collect():
         sizes[number] += n
-    return Model(common, classes, _log_transitions(between), np.log10(sizes), n_tokens, n_distinct), words
+    return Model(endings, end, _log_transitions(between), np.log10(sizes), n_tokens, n_distinct, ranges), words
 
 
 def score(documents: DataFrame, model: Model, words: DataFrame, keep: list[str]) -> DataFrame:
@@ -318,24 +340,19 @@ def score(documents: DataFrame, model: Model, words: DataFrame, keep: list[str])
 
     NULL and empty texts consist of the end token.
     """
-    seen = np.zeros(COMMON + ENDINGS)
-    seen[: len(model.common)] = [*model.common.values()]
-    classes, transitions, sizes = model.classes, model.transitions, model.sizes
     evidence = np.log10(model.n_tokens + model.n_distinct + 1)
 
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.log10(seen + 1)
-        for part in _slices(batches):
-            codes, own, starts = _codes(part.column(0)), _classes(part, classes), _starts(part.column(0))
-            fit = np.add.reduceat(transitions[np.append(classes[0], own[:-1]), own] - sizes[own], starts)
-            n_tokens = np.diff(np.append(starts, len(codes)))
-            n_known = np.add.reduceat((seen[codes] > 0).astype(np.int64), starts) + part.column(3).to_numpy()
-            counted = np.add.reduceat(logs[codes], starts) + part.column(4).to_numpy()
-            columns = [pa.array(x) for x in (n_tokens, n_known, counted - n_tokens * evidence, counted + fit)]
-            yield pa.RecordBatch.from_arrays([part.column(2), *columns], ["kept", "n_tokens", "n_known", "base_score", "score"])
+    def told(rows: pa.Table, codes: np.ndarray, n: np.ndarray, class_: np.ndarray) -> pa.Table:
+        own, ends = class_[codes], np.flatnonzero(codes == 0) + 1
+        starts = np.append(0, ends[:-1])
+        fit = np.add.reduceat(model.transitions[np.append(model.end, own[:-1]), own] - model.sizes[own], starts)
+        counted = np.add.reduceat(np.log10(n + 1)[codes], starts)
+        n_known = np.add.reduceat((n > 0).astype(np.int64)[codes], starts)
+        columns = [pa.array(x) for x in (ends - starts, n_known, counted - (ends - starts) * evidence, counted + fit)]
+        return pa.table([_flat(rows["kept"]), *columns], ["kept", "n_tokens", "n_known", "base_score", "score"])
 
     rows = documents.select(F.struct(*keep).alias("kept"), F.col("text").cast("binary").alias("text"))
     kind = rows.schema["kept"].dataType.simpleString()
-    rows = _looked_up(_coded(rows, model.common), words)
-    rows = rows.mapInArrow(per_task, f"kept {kind}, n_tokens long, n_known long, base_score double, score double")
+    schema = f"kept {kind}, n_tokens long, n_known long, base_score double, score double"
+    rows = _with_words(_numbered(rows), words, model.endings, model.ranges, told, schema)
     return rows.select("kept.*", "n_tokens", "n_known", "base_score", "score")
