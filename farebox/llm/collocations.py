@@ -26,7 +26,7 @@ from farebox.llm import word_trie
 from farebox.llm.frames import sized, written
 
 #: Words that are stored and worked on together.
-TOKENS = 2_000_000
+TOKENS = 1_000_000
 #: Phrases in a trie that is sent to the tasks; more of them take further tries.
 PHRASES = 2_000_000
 #: Size of the filters that tell which hashes may be frequent, as a power of two.
