@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.frames import written
@@ -141,11 +141,13 @@ def _added_pairs(pairs: DataFrame, n: int) -> np.ndarray:
     return counts.reshape(n, n)
 
 
-def _pairs(own: np.ndarray, end: int, n: int) -> pa.Table:
-    """(pair, n): how often each number follows each other; every text begins after ``end``."""
-    counts = np.bincount(np.append(end, own[:-1]) * n + own, minlength=n * n)
+def _pair_counts(texts: Iterator[np.ndarray], end: int, n: int) -> Iterator[pa.RecordBatch]:
+    """(pair, n): how often each of ``n`` numbers follows each other in rows of texts; every text begins after ``end``."""
+    counts = np.zeros(n * n, np.int64)
+    for own in texts:
+        counts += np.bincount(np.append(end, own[:-1]) * n + own, minlength=n * n)
     found = np.flatnonzero(counts)
-    return pa.table([pa.array(found), pa.array(counts[found])], ["pair", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pair", "n"])
 
 
 def _units(words: pa.Array, frequent: dict[bytes, int]) -> np.ndarray:
@@ -154,9 +156,8 @@ def _units(words: pa.Array, frequent: dict[bytes, int]) -> np.ndarray:
 
 def _unit_bigrams(texts: DataFrame, frequent: dict[bytes, int]) -> np.ndarray:
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, codes in zip(*batch.columns):
-                yield from _pairs(_units(words.values, frequent)[_codes(codes)], 0, FREQUENT + ENDINGS).to_batches()
+        texts = (_units(words.values, frequent)[_codes(codes)] for batch in batches for words, codes in zip(*batch.columns))
+        yield from _pair_counts(texts, 0, FREQUENT + ENDINGS)
 
     return _added_pairs(texts.select("words", "codes").mapInArrow(per_task, "pair long, n long"), FREQUENT + ENDINGS)
 
@@ -208,10 +209,9 @@ def _joined_words(texts: DataFrame, frequent: dict[bytes, int], classes: np.ndar
     return packed.groupBy("range").applyInArrow(joined, "range int, word binary, n long, class long")
 
 
-def _with_words(
-    texts: DataFrame, words: DataFrame, endings: np.ndarray, ranges: int, told: Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table], schema: str
-) -> DataFrame:
-    """What ``told`` makes of each slice, given its codes and the counts and classes of its words in the table ``words``."""
+def _classed(texts: DataFrame, words: DataFrame, endings: np.ndarray, ranges: int) -> DataFrame:
+    """(kept, classes, n_known, counted) for each text of the slices: the classes of its tokens, one byte each, how many of them
+    the table ``words`` holds, and the sum of the log10 of their counts there plus one."""
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,11 +234,18 @@ def _with_words(
         places = _flat(found["places"]).to_numpy()
         n, class_ = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
         n[places], class_[places] = _flat(found["n"]), _flat(found["class"])
-        return told(rows, _codes(rows["codes"][0]), n, class_)
+        codes = _codes(rows["codes"][0])
+        ends = np.flatnonzero(codes == 0) + 1
+        starts = np.append(0, ends[:-1])
+        classes = pa.py_buffer(class_.astype(np.int8)[codes].tobytes())
+        classes = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.append(0, ends).astype(np.int32).tobytes()), classes])
+        n_known, counted = (np.add.reduceat(x[codes], starts) for x in ((n > 0).astype(np.int64), np.log10(n + 1)))
+        return pa.table([_flat(rows["kept"]), classes, pa.array(n_known), pa.array(counted)], ["kept", "classes", "n_known", "counted"])
 
     asked = texts.select("slice", "words").mapInArrow(wanted, "range int, slice long, places array<int>, words array<binary>")
     found = asked.groupBy("range").cogroup(words.select("range", "word", "n", "class").groupBy("range"))
     found = found.applyInArrow(_of_asked(looked_up), "slice long, places array<int>, n array<long>, class array<byte>")
+    schema = f"kept {texts.schema['kept'].dataType.elementType.simpleString()}, classes binary, n_known long, counted double"
     return texts.select("slice", "kept", "codes").groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(finished, schema)
 
 
@@ -305,9 +312,16 @@ def _log_transitions(between: np.ndarray) -> np.ndarray:
     return np.log10((between + CLASSES * share) / (between.sum(axis=1, keepdims=True) + CLASSES))
 
 
-def train(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all ``texts`` (one column) and the table of all their words: (range, word, n, class)."""
-    texts = _numbered(texts.select(F.lit(0).alias("kept"), F.col(texts.columns[0]).cast("binary").alias("text")))
+def _rows(documents: DataFrame, keep: list[str]) -> DataFrame:
+    return documents.select(F.struct(*keep).alias("kept"), F.col("text").cast("binary").alias("text"))
+
+
+def _bytes(classes: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(classes.to_pylist()), np.int8).astype(np.int64)
+
+
+def _trained(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
+    """The model of numbered ``texts``, the table of their words, and the texts as classes."""
     ranges = 8 + texts.agg(F.coalesce(F.sum(F.length("codes")), F.lit(0))).first()[0] // (4 * RANGE)
     counts = _word_counts(texts, ranges)
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -326,11 +340,35 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     words = written(joined.union(texts.sparkSession.createDataFrame(own, joined.schema)), "word-classes")
 
     end, endings = int(classes[0]), classes[FREQUENT:]
-    pairs = _with_words(texts, words, endings, ranges, lambda _, codes, n, own: _pairs(own[codes], end, CLASSES), "pair long, n long")
+    classed = written(_classed(texts, words, endings, ranges), "classed-texts")
+    pairs = classed.select("classes").mapInArrow(lambda batches: _pair_counts((_bytes(x.column(0)) for x in batches if len(x)), end, CLASSES), "pair long, n long")
     between, sizes = _added_pairs(pairs, CLASSES), np.ones(CLASSES)
     for number, n in words.groupBy("class").agg(F.sum(F.col("n") + 1)).collect():
         sizes[number] += n
-    return Model(endings, end, _log_transitions(between), np.log10(sizes), n_tokens, n_distinct, ranges), words
+    return Model(endings, end, _log_transitions(between), np.log10(sizes), n_tokens, n_distinct, ranges), words, classed
+
+
+def _scored(classed: DataFrame, model: Model) -> DataFrame:
+    evidence = np.log10(model.n_tokens + model.n_distinct + 1)
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                own, n_tokens = _bytes(batch.column(1)), pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)
+                fit = model.transitions[np.append(model.end, own[:-1]), own] - model.sizes[own]
+                counted = batch.column(3).to_numpy()
+                scores = pa.array(counted - n_tokens * evidence), pa.array(counted + np.add.reduceat(fit, np.cumsum(n_tokens) - n_tokens))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_tokens), batch.column(2), *scores], ["kept", "n_tokens", "n_known", "base_score", "score"])
+
+    kind = classed.schema["kept"].dataType.simpleString()
+    rows = classed.mapInArrow(per_task, f"kept {kind}, n_tokens long, n_known long, base_score double, score double")
+    return rows.select("kept.*", "n_tokens", "n_known", "base_score", "score")
+
+
+def train(texts: DataFrame) -> tuple[Model, DataFrame]:
+    """The model of all ``texts`` (one column) and the table of all their words: (range, word, n, class)."""
+    text = F.col(texts.columns[0])
+    return _trained(_numbered(texts.select(F.lit(0).alias("kept"), text.cast("binary").alias("text"))))[:2]
 
 
 def score(documents: DataFrame, model: Model, words: DataFrame, keep: list[str]) -> DataFrame:
@@ -340,19 +378,11 @@ def score(documents: DataFrame, model: Model, words: DataFrame, keep: list[str])
 
     NULL and empty texts consist of the end token.
     """
-    evidence = np.log10(model.n_tokens + model.n_distinct + 1)
+    return _scored(_classed(_numbered(_rows(documents, keep)), words, model.endings, model.ranges), model)
 
-    def told(rows: pa.Table, codes: np.ndarray, n: np.ndarray, class_: np.ndarray) -> pa.Table:
-        own, ends = class_[codes], np.flatnonzero(codes == 0) + 1
-        starts = np.append(0, ends[:-1])
-        fit = np.add.reduceat(model.transitions[np.append(model.end, own[:-1]), own] - model.sizes[own], starts)
-        counted = np.add.reduceat(np.log10(n + 1)[codes], starts)
-        n_known = np.add.reduceat((n > 0).astype(np.int64)[codes], starts)
-        columns = [pa.array(x) for x in (ends - starts, n_known, counted - (ends - starts) * evidence, counted + fit)]
-        return pa.table([_flat(rows["kept"]), *columns], ["kept", "n_tokens", "n_known", "base_score", "score"])
-
-    rows = documents.select(F.struct(*keep).alias("kept"), F.col("text").cast("binary").alias("text"))
-    kind = rows.schema["kept"].dataType.simpleString()
-    schema = f"kept {kind}, n_tokens long, n_known long, base_score double, score double"
-    rows = _with_words(_numbered(rows), words, model.endings, model.ranges, told, schema)
-    return rows.select("kept.*", "n_tokens", "n_known", "base_score", "score")
+
+def train_and_score(documents: DataFrame, held_out: Column, keep: list[str]) -> tuple[Model, DataFrame]:
+    """Trains on the documents that are not ``held_out`` and scores all, as :func:`score` does, reading each text once."""
+    model, words, classed = _trained(_numbered(_rows(documents.where(~held_out), keep)))
+    others = _classed(_numbered(_rows(documents.where(held_out), keep)), words, model.endings, model.ranges)
+    return model, _scored(classed.union(others), model)

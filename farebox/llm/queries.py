@@ -112,8 +112,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a class-based language model trained on six folds in seven."""
     documents = read_table(spark, folder, "documents")
     held_out = quality_classifier.fold(F.col("doc_id"), 7) == 2
-    model, counts = class_model.train(documents.where(~held_out).select("text"))
-    scored = class_model.score(documents.withColumn("held_out", held_out), model, counts, ["doc_id", "held_out"])
+    model, scored = class_model.train_and_score(documents.withColumn("held_out", held_out), F.col("held_out"), ["doc_id", "held_out"])
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
