@@ -16,7 +16,7 @@ BYTES = 3
 
 
 def _bytes(numbers: np.ndarray) -> np.ndarray:
-    return numbers.astype(">u4").view(np.uint8).reshape(*numbers.shape, 4)[..., 4 - BYTES :].astype(np.int64)
+    return numbers.astype(">u4").view(np.uint8).reshape(*numbers.shape, 4)[..., 4 - BYTES :]
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ def build(groups: pa.Array, phrases: pa.Array) -> WordTrie:
     split = pc.split_pattern(phrases, " ")
     lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
     words, names = split.flatten().dictionary_encode(), groups.dictionary_encode()
-    paths = np.zeros((len(phrases), 1 + lengths.max(initial=0)), np.int64)
+    paths = np.zeros((len(phrases), 1 + lengths.max(initial=0)), np.int32)
     # A group is the first symbol of its phrases, numbered after the words.
     paths[:, 0] = names.indices.to_numpy() + len(words.dictionary) + 1
     row = np.repeat(np.arange(len(phrases)), lengths)
@@ -84,11 +84,11 @@ def build(groups: pa.Array, phrases: pa.Array) -> WordTrie:
             started = node
     parent, byte = np.concatenate(parents), np.concatenate(bytes_)
     slots, offsets, size = _placed(parent, byte)
-    base, check, ends = np.zeros(size, np.int64), np.full(size, -1), np.zeros(size, np.int64)
+    base, check, ends = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.zeros(size, np.int32)
     base[slots], check[slots[1:]] = offsets, slots[parent[1:]]
     ends[slots[node]] = np.arange(1, len(phrases) + 1)
     starts = dict(zip(groups.to_pylist(), slots[started].tolist()))
-    return WordTrie(words.dictionary, starts, base.astype(np.int32), check.astype(np.int32), ends.astype(np.int32), len(phrases), int(lengths.max(initial=0)))
+    return WordTrie(words.dictionary, starts, base, check, ends, len(phrases), int(lengths.max(initial=0)))
 
 
 def _placed(parent: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -97,10 +97,10 @@ def _placed(parent: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarra
     Nodes try offsets by chance, many at once, until all their children meet free slots; those with most children go first.
     """
     n, chance = len(parent), np.random.default_rng(0)
-    size = 3 * n + 1024
+    size = 2 * n + 1024
     n_children = np.bincount(parent[1:], minlength=n)
     first = np.cumsum(n_children) - n_children + 1
-    taken, claims, offsets = np.zeros(size, bool), np.zeros(size, np.int64), np.zeros(n, np.int64)
+    taken, claims, offsets = np.zeros(size, bool), np.zeros(size, np.int32), np.zeros(n, np.int64)
     taken[0] = True
     for least, most in ((65, 256), (17, 64), (5, 16), (2, 4), (1, 1)):
         waiting = np.flatnonzero((n_children >= least) & (n_children <= most))
