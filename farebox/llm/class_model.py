@@ -34,7 +34,7 @@ SWEEPS = 8
 #: Words that occur so often get a class by their own neighbours.
 LEAST = 3
 #: Tokens in a slice of texts, and training tokens for each range of words.
-SLICE, RANGE = 2_000_000, 1_000_000
+SLICE, RANGE = 1_000_000, 1_000_000
 #: The token that ends a text.  No word is empty.
 END = b""
 
