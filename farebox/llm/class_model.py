@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import written
+from farebox.llm.frames import large_rows, written
 
 CLASSES = 48
 FREQUENT, ENDINGS = 1_000, 256
@@ -130,14 +130,18 @@ def _word_counts(texts: DataFrame, ranges: int) -> DataFrame:
         return found.select(["word", "n_sum"]).rename_columns(["word", "n"])
 
     packed = texts.select("words", "codes").mapInArrow(per_task, "range int, words array<binary>, n array<long>")
-    return written(packed.groupBy("range").applyInArrow(added, "word binary, n long"), "word-counts")
+    with large_rows(texts.sparkSession):
+        return written(packed.groupBy("range").applyInArrow(added, "word binary, n long"), "word-counts")
 
 
-def _added_pairs(pairs: DataFrame, n: int) -> np.ndarray:
+def _added(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def _matrix(pairs: DataFrame, n: int) -> np.ndarray:
     """A matrix of ``n`` by ``n`` counts from rows of (pair, n)."""
-    found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(n * n)
-    counts[found["pair"].to_numpy(np.int64)] = found["n"]
+    found, counts = pairs.toArrow(), np.zeros(n * n)
+    counts[found["pair"].to_numpy()] = found["n"].to_numpy()
     return counts.reshape(n, n)
 
 
@@ -159,7 +163,9 @@ def _unit_bigrams(texts: DataFrame, frequent: dict[bytes, int]) -> np.ndarray:
         texts = (_units(words.values, frequent)[_codes(codes)] for batch in batches for words, codes in zip(*batch.columns))
         yield from _pair_counts(texts, 0, FREQUENT + ENDINGS)
 
-    return _added_pairs(texts.select("words", "codes").mapInArrow(per_task, "pair long, n long"), FREQUENT + ENDINGS)
+    with large_rows(texts.sparkSession):
+        pairs = written(_added(texts.select("words", "codes").mapInArrow(per_task, "pair long, n long")), "unit-bigrams")
+    return _matrix(pairs, FREQUENT + ENDINGS)
 
 
 def _joined_words(texts: DataFrame, frequent: dict[bytes, int], classes: np.ndarray, worth: np.ndarray, ranges: int) -> DataFrame:
@@ -206,7 +212,8 @@ def _joined_words(texts: DataFrame, frequent: dict[bytes, int], classes: np.ndar
     packed = texts.select("words", "codes").mapInArrow(
         per_task, "range int, words array<binary>, sizes array<int>, beside array<byte>, n array<int>"
     )
-    return packed.groupBy("range").applyInArrow(joined, "range int, word binary, n long, class long")
+    with large_rows(texts.sparkSession):
+        return written(packed.groupBy("range").applyInArrow(joined, "range int, word binary, n long, class long"), "joined-words")
 
 
 def _classed(texts: DataFrame, words: DataFrame, endings: np.ndarray, ranges: int) -> DataFrame:
@@ -243,6 +250,8 @@ def _classed(texts: DataFrame, words: DataFrame, endings: np.ndarray, ranges: in
         return pa.table([_flat(rows["kept"]), classes, pa.array(n_known), pa.array(counted)], ["kept", "classes", "n_known", "counted"])
 
     asked = texts.select("slice", "words").mapInArrow(wanted, "range int, slice long, places array<int>, words array<binary>")
+    with large_rows(texts.sparkSession):
+        asked = written(asked, "asked-words")
     found = asked.groupBy("range").cogroup(words.select("range", "word", "n", "class").groupBy("range"))
     found = found.applyInArrow(_of_asked(looked_up), "slice long, places array<int>, n array<long>, class array<byte>")
     schema = f"kept {texts.schema['kept'].dataType.elementType.simpleString()}, classes binary, n_known long, counted double"
@@ -342,7 +351,7 @@ def _trained(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
     end, endings = int(classes[0]), classes[FREQUENT:]
     classed = written(_classed(texts, words, endings, ranges), "classed-texts")
     pairs = classed.select("classes").mapInArrow(lambda batches: _pair_counts((_bytes(x.column(0)) for x in batches if len(x)), end, CLASSES), "pair long, n long")
-    between, sizes = _added_pairs(pairs, CLASSES), np.ones(CLASSES)
+    between, sizes = _matrix(_added(pairs), CLASSES), np.ones(CLASSES)
     for number, n in words.groupBy("class").agg(F.sum(F.col("n") + 1)).collect():
         sizes[number] += n
     return Model(endings, end, _log_transitions(between), np.log10(sizes), n_tokens, n_distinct, ranges), words, classed

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm import word_trie
-from farebox.llm.frames import sized, written
+from farebox.llm.frames import large_rows, sized, written
 
 #: Words that are stored and worked on together.
 TOKENS = 1_000_000
@@ -130,7 +130,8 @@ def _filter(texts: DataFrame, filters: list[np.ndarray], least: int, range_bits:
         return pa.table([rows["range"].slice(0, 1), pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["range", "bits"])
 
     packed = texts.select("hashes", "codes").mapInArrow(per_task, "range long, hashes binary, n binary")
-    found = packed.groupBy("range").applyInArrow(marked, "range long, bits binary").toArrow()
+    with large_rows(texts.sparkSession):
+        found = packed.groupBy("range").applyInArrow(marked, "range long, bits binary").toArrow()
     known = np.zeros((1 << range_bits, 1 << FILTER_BITS - range_bits - 3), np.uint8)
     for number, bits in zip(found["range"].to_pylist(), found["bits"].to_pylist()):
         known[number] = np.frombuffer(bits, np.uint8)
@@ -161,7 +162,8 @@ def _candidates(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases], ["lang", "phrase"])
 
     found = texts.select("lang", "words", "hashes", "codes").mapInArrow(per_task, "lang string, phrase binary").distinct()
-    return written(found.withColumn("number", F.monotonically_increasing_id()), "phrase-candidates")
+    with large_rows(texts.sparkSession):
+        return written(found.withColumn("number", F.monotonically_increasing_id()), "phrase-candidates")
 
 
 def _counted(texts: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -184,7 +186,8 @@ def _counted_block(texts: DataFrame, candidates: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(numbers[found]), pa.array(total[found])], ["number", "a"])
 
     found = texts.select("lang", "words", "codes").mapInArrow(per_task, "number long, a long")
-    return written(found.groupBy("number").agg(F.sum("a").alias("a")), "phrase-counts")
+    with large_rows(texts.sparkSession):
+        return written(found.groupBy("number").agg(F.sum("a").alias("a")), "phrase-counts")
 
 
 def _joined(words: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,21 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def large_rows(spark: SparkSession) -> Iterator[None]:
+    """For jobs run within it on rows of several megabytes: only two of them go into an Arrow batch.
+
+    The session's own setting comes back afterwards.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "2")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def text_digest(text: Column) -> Column:
     """With doc_id it identifies a row; rows equal in both are interchangeable."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
