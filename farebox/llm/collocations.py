@@ -28,7 +28,7 @@ from farebox.llm.frames import large_rows, sized, written
 #: Words that are stored and worked on together.
 TOKENS = 1_000_000
 #: Phrases in a trie that is sent to the tasks; more of them take further tries.
-PHRASES = 1_000_000
+PHRASES = 500_000
 #: Size of the filters that tell which hashes may be frequent, as a power of two.
 FILTER_BITS = 27
 #: Words whose hashes are counted in one task, on average.
