@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import large_rows, written
+from farebox.llm.frames import large_rows, whole_texts, written
 
 CLASSES = 48
 FREQUENT, ENDINGS = 1_000, 256
@@ -34,7 +34,9 @@ SWEEPS = 8
 #: Words that occur so often get a class by their own neighbours.
 LEAST = 3
 #: Tokens in a slice of texts, and training tokens for each range of words.
-SLICE, RANGE = 1_000_000, 1_000_000
+SLICE, RANGE = 400_000, 1_000_000
+#: Texts whose classes are worked on together.
+TEXTS = 500
 #: The token that ends a text.  No word is empty.
 END = b""
 
@@ -92,7 +94,8 @@ def _numbered(texts: DataFrame) -> DataFrame:
             yield row()
 
     kind = texts.schema["kept"].dataType.simpleString()
-    return written(texts.mapInArrow(per_task, f"slice long, kept array<{kind}>, words array<binary>, codes binary"), "numbered-texts")
+    with whole_texts(texts.sparkSession):
+        return written(texts.mapInArrow(per_task, f"slice long, kept array<{kind}>, words array<binary>, codes binary"), "numbered-texts")
 
 
 def _codes(codes: pa.Scalar) -> np.ndarray:
@@ -325,6 +328,10 @@ def _rows(documents: DataFrame, keep: list[str]) -> DataFrame:
     return documents.select(F.struct(*keep).alias("kept"), F.col("text").cast("binary").alias("text"))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, TEXTS) for batch in batches for at in range(0, len(batch), TEXTS))
+
+
 def _bytes(classes: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(classes.to_pylist()), np.int8).astype(np.int64)
 
@@ -350,7 +357,7 @@ def _trained(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
 
     end, endings = int(classes[0]), classes[FREQUENT:]
     classed = written(_classed(texts, words, endings, ranges), "classed-texts")
-    pairs = classed.select("classes").mapInArrow(lambda batches: _pair_counts((_bytes(x.column(0)) for x in batches if len(x)), end, CLASSES), "pair long, n long")
+    pairs = classed.select("classes").mapInArrow(lambda batches: _pair_counts((_bytes(x.column(0)) for x in _parts(batches)), end, CLASSES), "pair long, n long")
     between, sizes = _matrix(_added(pairs), CLASSES), np.ones(CLASSES)
     for number, n in words.groupBy("class").agg(F.sum(F.col("n") + 1)).collect():
         sizes[number] += n
@@ -361,13 +368,12 @@ def _scored(classed: DataFrame, model: Model) -> DataFrame:
     evidence = np.log10(model.n_tokens + model.n_distinct + 1)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                own, n_tokens = _bytes(batch.column(1)), pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)
-                fit = model.transitions[np.append(model.end, own[:-1]), own] - model.sizes[own]
-                counted = batch.column(3).to_numpy()
-                scores = pa.array(counted - n_tokens * evidence), pa.array(counted + np.add.reduceat(fit, np.cumsum(n_tokens) - n_tokens))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_tokens), batch.column(2), *scores], ["kept", "n_tokens", "n_known", "base_score", "score"])
+        for batch in _parts(batches):
+            own, n_tokens = _bytes(batch.column(1)), pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)
+            fit = model.transitions[np.append(model.end, own[:-1]), own] - model.sizes[own]
+            counted = batch.column(3).to_numpy()
+            scores = pa.array(counted - n_tokens * evidence), pa.array(counted + np.add.reduceat(fit, np.cumsum(n_tokens) - n_tokens))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_tokens), batch.column(2), *scores], ["kept", "n_tokens", "n_known", "base_score", "score"])
 
     kind = classed.schema["kept"].dataType.simpleString()
     rows = classed.mapInArrow(per_task, f"kept {kind}, n_tokens long, n_known long, base_score double, score double")

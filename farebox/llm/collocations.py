@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm import word_trie
-from farebox.llm.frames import large_rows, sized, written
+from farebox.llm.frames import large_rows, sized, whole_texts, written
 
 #: Words that are stored and worked on together.
-TOKENS = 1_000_000
+TOKENS = 400_000
 #: Phrases in a trie that is sent to the tasks; more of them take further tries.
 PHRASES = 500_000
 #: Size of the filters that tell which hashes may be frequent, as a power of two.
@@ -73,7 +73,8 @@ def _numbered(documents: DataFrame) -> DataFrame:
             yield rows()
 
     rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return written(rows.mapInArrow(per_task, "lang string, words array<binary>, hashes binary, codes binary, n_words long"), "numbered-texts")
+    with whole_texts(documents.sparkSession):
+        return written(rows.mapInArrow(per_task, "lang string, words array<binary>, hashes binary, codes binary, n_words long"), "numbered-texts")
 
 
 def _hashes(lang: str, words: Collection[bytes]) -> np.ndarray:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,18 +26,27 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def large_rows(spark: SparkSession) -> Iterator[None]:
-    """For jobs run within it on rows of several megabytes: only two of them go into an Arrow batch.
-
-    The session's own setting comes back afterwards.
-    """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "2")
+def _set(spark: SparkSession, **settings: int) -> Iterator[None]:
+    """The session's own settings come back afterwards."""
+    names = {"arrow": "spark.sql.execution.arrow.maxRecordsPerBatch", "parquet": "spark.sql.parquet.columnarReaderBatchSize"}
+    before = {names[x]: spark.conf.get(names[x]) for x in settings}
+    for x, value in settings.items():
+        spark.conf.set(names[x], str(value))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def large_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs run within it on stored rows of megabytes: only two of them are decoded and sent to Python together."""
+    return _set(spark, arrow=2, parquet=2)
+
+
+def whole_texts(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs run within it that send whole texts to Python: a few hundred of them together."""
+    return _set(spark, arrow=250, parquet=250)
 
 
 def text_digest(text: Column) -> Column:
