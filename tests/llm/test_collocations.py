@@ -54,6 +54,18 @@ def test_phrases_equal_plain_counts(spark, monkeypatch):
     assert sorted(map(tuple, collocations.mine(frame, top=3).collect())) == plain_collocations(rows, top=3)
 
 
+def test_more_phrases_take_no_further_reads_of_the_texts(spark, monkeypatch):
+    frame = spark.createDataFrame([("en", f"w{i} x{i} y{i}") for i in range(40)] * 10, "lang string, text string")
+    reads, plain = [], type(frame).mapInArrow
+    monkeypatch.setattr(type(frame), "mapInArrow", lambda self, *a, **b: reads.append(1) or plain(self, *a, **b))
+    found = {}
+    for phrases in (1_000, 50):
+        monkeypatch.setattr(collocations, "PHRASES", phrases)
+        reads.clear()
+        found[phrases] = sorted(map(tuple, collocations.mine(frame).collect())), len(reads)
+    assert found[1_000] == found[50] and len(found[50][0]) == 40
+
+
 def test_the_query_equals_plain_counts(spark, lake_dir):
     rows = spark.read.parquet(f"{lake_dir}/documents.parquet").select("lang", "text").collect()
     found = queries.document_collocations(spark, lake_dir)
