@@ -15,6 +15,18 @@ from farebox.schema import TRIP_COLUMNS, ColumnSpec
 LANDING_MONTH_PATTERN = r"(?:^|/)year=(\d{4})/month=(\d{1,2})/"
 
 
+#: Rows that are grouped by all their values in one task, on average.
+ROWS = 250_000
+
+
+def dealt_out(df: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
+    """``df`` with equal rows of ``columns`` together, in more partitions the more rows there are.
+
+    Grouping by ``columns`` then needs no further shuffle, and a task holds no more groups in memory on larger tables.
+    """
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS)), *columns)
+
+
 def file_row_counts(conformed: DataFrame, rules: Sequence[Rule], source: str = "source_file") -> DataFrame:
     """Per source file: raw rows, rows passing every rule, and the rest."""
     keep = passes(rules)
@@ -44,13 +56,16 @@ def cross_month_rows(conformed: DataFrame, ts: str = "pickup_datetime", source:
     return counted.where(~same_month)
 
 
-def compared(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+def compared(left: DataFrame, right: DataFrame, columns: Sequence[str], n_rows: int | None = None) -> DataFrame:
     """Each distinct row of ``columns`` with its number in ``left``, in ``right``, and of one-to-one matches.
 
     NULL equals NULL and NaN equals NaN.  One aggregate compares both sides, so no key is joined.
+    ``n_rows`` is the number of rows of both, or a bound; without it they are counted.
     """
     sides = [x.select(*columns, F.lit(a).alias("_left"), F.lit(1 - a).alias("_right")) for x, a in ((left, 1), (right, 0))]
-    counts = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("_left").alias("n_left"), F.sum("_right").alias("n_right"))
+    rows = sides[0].unionByName(sides[1])
+    rows = dealt_out(rows, columns, rows.count() if n_rows is None else n_rows)
+    counts = rows.groupBy(*columns).agg(F.sum("_left").alias("n_left"), F.sum("_right").alias("n_right"))
     return counts.withColumn("n_both", F.least("n_left", "n_right"))
 
 

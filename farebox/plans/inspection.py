@@ -17,11 +17,16 @@ from farebox.schema import CLEAN_COLUMNS, DEFAULT_PERIOD, PARTITION_KEYS, Period
 from farebox.sources import landing
 
 
+#: Rows whose values are first counted together, on average.
+ROWS = 500_000
+
+
 def column_profile(raw: DataFrame, source: str = "source_file") -> DataFrame:
     """Per file and column of ``raw``: its type, rows, NULLs, distinct values and range of numbers.
 
     Values are first counted by file, column and value, so a value that fills a column reaches
-    the shuffle once per task.  NaN is the largest number, and -0.0 equals 0.0.
+    the shuffle once per task.  The rows are dealt out evenly before, so that a task holds no more values
+    on larger files.  NaN is the largest number, and -0.0 equals 0.0.
     """
 
     def cell(field: T.StructField) -> Column:
@@ -34,6 +39,8 @@ def column_profile(raw: DataFrame, source: str = "source_file") -> DataFrame:
         return F.struct(name.alias("column_name"), kind.alias("data_type"), value.cast("string").alias("value"), number.alias("number"))
 
     cells = F.array(*[cell(field) for field in raw.schema if field.name != source])
+    parts = max(raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // ROWS))
+    raw = raw.withColumn("_row", F.monotonically_increasing_id()).repartition(parts, "_row").drop("_row")
     values = raw.select(source, F.inline(cells)).groupBy(source, "column_name", "data_type", "value", "number").agg(F.count("*").alias("n"))
     return values.groupBy(source, "column_name", "data_type").agg(
         F.sum("n").alias("row_count"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.means import exact_parts, mean_from_parts
-from farebox.operators.audit import compared
+from farebox.operators.audit import compared, dealt_out
 from farebox.operators.conform import conform, union_batches
 from farebox.operators.quality import passes, trip_rules
 from farebox.plans.lake import LakeFolder
@@ -34,7 +34,10 @@ def file_changes(earlier: Sequence[DataFrame], resent: DataFrame) -> DataFrame:
     conformed columns, one to one, so a corrected trip counts as removed and added.
     """
     before = union_batches(conform(x, keep=["source_file"]) for x in landed_rows(earlier, _files(resent)))
-    trips = compared(before, conform(resent.distinct(), keep=["source_file"]), ["source_file", *CONFORMED_SCHEMA.names])
+    n_resent = resent.count()
+    after = conform(dealt_out(resent, resent.columns, n_resent).distinct(), keep=["source_file"])
+    n_rows = n_resent + sum(x.count() for x in earlier)
+    trips = compared(before, after, ["source_file", *CONFORMED_SCHEMA.names], n_rows)
     month = (F.year("pickup_datetime").alias("pickup_year"), F.month("pickup_datetime").alias("pickup_month"))
     return trips.groupBy("source_file", *month).agg(
         F.sum("n_both").alias("kept_trips"),
