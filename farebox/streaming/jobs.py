@@ -147,7 +147,7 @@ def stream_file_corrections(spark: SparkSession, lake_dir: str, folder: str | No
     keep = ["source_file", "PULocationID", "DOLocationID"]
     earlier, resent = (st.conformed_stream(spark, raw_sources(spark, lake_dir, [name]), keep=keep) for name in ("trip_records_drifted", RESENT_TABLE))
     st.start_corrected_trips(earlier, resent, out, ckpt).awaitTermination()
-    return spark.read.schema(CORRECTIONS_SCHEMA).parquet(out)
+    return spark.read.schema(CORRECTIONS_SCHEMA).parquet(out).drop("batch")
 
 
 # DuckDB cross-checks: once every row is consumed, each stream equals a batch result.

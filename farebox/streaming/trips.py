@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 from urllib.parse import urlparse
 
 from pyarrow.fs import FileSelector
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.means import PARTS, exact_parts, mean_from_parts
 from farebox.operators import quality
+from farebox.operators.audit import dealt_out
 from farebox.operators.conform import conform, union_batches
 from farebox.plans.demand import hour_of_period
 from farebox.plans.table_build import load_arrived_files
@@ -263,27 +264,48 @@ CORRECTION_KEYS = ("source_file", "vendor_id", "pickup_datetime", "dropoff_datet
 CORRECTED = ("passenger_count", "total_amount")
 
 
-def _versions(stream: DataFrame, prefix: str) -> DataFrame:
+def _versions(stream: DataFrame, resent: bool) -> DataFrame:
     rows = stream.withColumnsRenamed({"PULocationID": "pickup_zone", "DOLocationID": "dropoff_zone"})
     rows = rows.where("pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND NOT coalesce(total_amount < 0, false)")
-    return rows.withColumnsRenamed({x: prefix + x for x in CORRECTED}).dropDuplicates()
+    return rows.select(*CORRECTION_KEYS, *CORRECTED, F.lit(resent).alias("resent"))
 
 
-def corrected_trips(earlier: DataFrame, resent: DataFrame) -> DataFrame:
-    """Pairs of an earlier and a re-sent row of one trip whose passengers or amount differ, as both streams arrive.
+def corrected_trips(versions: DataFrame) -> DataFrame:
+    """Pairs of an earlier and a re-sent version of one trip whose passengers or amount differ, each once.
 
-    The streams hold conformed rows with source_file, PULocationID and DOLocationID.  The state keeps each different row of
-    both sides, because its counterpart may arrive at any time: no watermark could close a
-    trip without losing the corrections of a file that is sent again months later.
+    ``versions`` holds the trips of both sides, told apart by ``resent``, with the ``batch`` that brought them.  The
+    ``batch`` of a pair is the one that completed it: the later of those in which its two versions first arrived.
     """
-    old, new = _versions(earlier, "old_"), _versions(resent, "new_")
-    new = new.withColumnsRenamed({x: f"resent_{x}" for x in CORRECTION_KEYS})
-    same = [F.col(x).eqNullSafe(F.col(f"resent_{x}")) for x in CORRECTION_KEYS]
-    pairs = old.join(new, reduce(and_, same))
+    n_rows = versions.count()
+
+    def side(resent: bool, prefix: str) -> DataFrame:
+        rows = versions.where(F.col("resent") == resent).select(F.struct(*CORRECTION_KEYS).alias("trip"), *CORRECTED, "batch")
+        different = dealt_out(rows, ["trip"], n_rows).groupBy("trip", *CORRECTED).agg(F.min("batch").alias("batch"))
+        return different.withColumnsRenamed({x: prefix + x for x in (*CORRECTED, "batch")})
+
+    pairs = side(False, "old_").join(side(True, "new_"), "trip")  # NULLs within a trip are equal
     changed = [~F.col(f"old_{x}").eqNullSafe(F.col(f"new_{x}")) for x in CORRECTED]
-    return pairs.where(reduce(or_, changed)).select(*CORRECTION_KEYS, *[f"{side}_{x}" for x in CORRECTED for side in ("old", "new")])
+    values = [f"{side}_{x}" for x in CORRECTED for side in ("old", "new")]
+    return pairs.where(reduce(or_, changed)).select("trip.*", *values, F.greatest("old_batch", "new_batch").alias("batch"))
 
 
 def start_corrected_trips(earlier: DataFrame, resent: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each corrected trip once to a Parquet folder, also across restarts."""
-    return _run(corrected_trips(earlier, resent).writeStream.format("parquet").outputMode("append"), checkpoint, target, available_now)
+    """Write each corrected trip once to a Parquet folder, also across restarts, in a folder for each batch.
+
+    The streams hold conformed rows with source_file, PULocationID and DOLocationID.  The trips of both are kept as
+    files beside the checkpoint's own, because a counterpart may arrive at any time: a file can be sent again months
+    later.  A batch is compared with the kept trips of its files only, and a replayed batch replaces its own folders.
+    """
+    spark, kept = earlier.sparkSession, f"{checkpoint}/versions"
+    stream = _versions(earlier, False).unionByName(_versions(resent, True))
+    schema = T.StructType([*stream.schema.fields, T.StructField("batch", T.LongType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{kept}/batch={batch_id}")
+        versions = spark.read.schema(schema).parquet(kept).where(F.col("batch") <= batch_id)
+        files = versions.where(F.col("batch") == batch_id).select(F.col("source_file").alias("file")).distinct()
+        versions = versions.join(F.broadcast(files), F.col("source_file").eqNullSafe(F.col("file")), "left_semi")
+        pairs = corrected_trips(versions).where(F.col("batch") == batch_id).drop("batch")
+        pairs.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    return _run(stream.writeStream.foreachBatch(write), checkpoint, None, available_now)

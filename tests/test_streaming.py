@@ -14,7 +14,7 @@ from farebox.plans.trips import clean_batches, rejected_rows
 from farebox.sources.lake import read_table
 from farebox.streaming import trips as st
 
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, ts
 
 BASE_SCHEMA = pa.schema(
     [
@@ -281,3 +281,31 @@ def test_streaming_jobs_resume_and_do_not_depend_on_the_number_of_files(spark, l
     more = spark.read.parquet(f"{lake}/{RAW_TABLES[0]}.parquet").coalesce(1)
     more.write.mode("append").parquet(f"{lake}/{RAW_TABLES[0]}.parquet")
     assert jobs.stream_clean_trips(spark, lake, folder).count() > before
+
+
+def test_corrections_pair_up_whenever_they_arrive_and_keep_no_rows_in_memory(spark, tmp_dir):
+    columns = (
+        "source_file string, vendor_id int, passenger_count double, total_amount double, "
+        "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, PULocationID long, DOLocationID long"
+    )
+
+    def arrived(side, *trips):
+        rows = [("a.parquet", *trip, ts("2023-02-01 10:00:00"), ts("2023-02-01 10:20:00"), 7, 8) for trip in trips]
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/{side}")
+
+    def pairs():
+        sides = [spark.readStream.schema(columns).parquet(f"{tmp_dir}/{side}") for side in ("earlier", "resent")]
+        query = st.start_corrected_trips(*sides, f"{tmp_dir}/out", f"{tmp_dir}/progress")
+        query.awaitTermination()
+        assert all(x["stateOperators"] == [] for x in query.recentProgress)
+        found = spark.read.parquet(f"{tmp_dir}/out").select("vendor_id", "old_passenger_count", "new_passenger_count", "old_total_amount", "new_total_amount")
+        return sorted(map(tuple, found.collect()), key=str)
+
+    arrived("resent", (None, 1.0, 12.0), (1, 1.0, 5.0))
+    arrived("earlier", (1, None, 5.0))
+    first = (1, None, 1.0, 5.0, 5.0)
+    assert pairs() == [first]
+    arrived("earlier", (None, 1.0, 10.0), (None, 1.0, 10.0), (1, None, 5.0), (None, 1.0, -3.0))
+    assert pairs() == [first, (None, 1.0, 1.0, 10.0, 12.0)]
+    arrived("resent", (None, 1.0, 10.0), (None, 1.0, 11.0), (None, 1.0, 12.0))
+    assert pairs() == pairs() == [first, (None, 1.0, 1.0, 10.0, 11.0), (None, 1.0, 1.0, 10.0, 12.0)]
