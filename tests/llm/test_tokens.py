@@ -27,6 +27,24 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer_dir, monkeypatch, name):
     assert [x.tolist() for x in tokens.Encoder(os.path.join(tokenizer_dir, name)).encode(texts)] == expected
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_letters_marks_and_signs_give_the_ids_of_whole_texts(tokenizer_dir, name):
+    from tokenizers import Tokenizer
+
+    rng = random.Random(9)
+    parts = [" ", " ", "\n", "The", "étÉ", "ß", "İ", "h", "H\u0331", "h\u0331", "J\u030c", "E\u0301", "&&&", "'s", "'", ".", "=\u0338", "ª", "²", "7", "µ", "_", "œ"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(5_000)]
+    whole = Tokenizer.from_file(os.path.join(tokenizer_dir, name))
+    expected = [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in tokens.Encoder(os.path.join(tokenizer_dir, name)).encode(texts)] == expected
+
+
+def test_a_word_is_encoded_once_for_all_cases_and_signs(tokenizer_dir):
+    encoder = tokens.Encoder(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+    encoder.encode(["x The the! the; THE the&&&"])
+    assert set(encoder._parts._known) == {"x", " the", "!", ";", "&&&"}
+
+
 def test_blocks_decode_whole_and_from_checkpoints():
     rng = np.random.default_rng(7)
     ids = np.minimum(rng.geometric(0.01, 1_200_000), 4_999).astype(np.uint32)
