@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,26 +31,36 @@ def column_profile(raw: DataFrame, source: str = "source_file") -> DataFrame:
     on larger files.  NaN is the largest number, and -0.0 equals 0.0.
     """
 
-    def cell(field: T.StructField) -> Column:
-        value, number = raw[field.name], F.lit(None).cast("double")
-        if isinstance(field.dataType, T.NumericType):
-            if isinstance(field.dataType, T.FractionalType):
-                value = value + F.lit(0.0)  # turns -0.0 into 0.0
-            number = value.cast("double")
-        name, kind = F.lit(field.name.lower()), F.lit(field.dataType.simpleString())
-        return F.struct(name.alias("column_name"), kind.alias("data_type"), value.cast("string").alias("value"), number.alias("number"))
+    fields = [field for field in raw.schema if field.name != source]
+    own = [x.dataType if isinstance(x.dataType, T.NumericType | T.TimestampNTZType) else T.StringType() for x in fields]
+    kinds = list(dict.fromkeys(own))
+
+    def cell(number: int) -> Column:
+        value = raw[fields[number].name].cast(own[number])
+        if isinstance(own[number], T.FractionalType):
+            value = value + F.lit(0.0).cast(own[number])  # turns -0.0 into 0.0
+        values = [(value if kind == own[number] else F.lit(None).cast(kind)).alias(f"value_{i}") for i, kind in enumerate(kinds)]
+        return F.struct(F.lit(number).alias("column"), *values)
 
-    cells = F.array(*[cell(field) for field in raw.schema if field.name != source])
     parts = max(raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // ROWS))
-    raw = raw.withColumn("_row", F.monotonically_increasing_id()).repartition(parts, "_row").drop("_row")
-    values = raw.select(source, F.inline(cells)).groupBy(source, "column_name", "data_type", "value", "number").agg(F.count("*").alias("n"))
-    return values.groupBy(source, "column_name", "data_type").agg(
+    rows = raw.withColumn("_row", F.monotonically_increasing_id()).repartition(parts, "_row").drop("_row")
+    cells = rows.select(source, F.inline(F.array(*[cell(number) for number in range(len(fields))])))
+    # Every value is counted in its own type, which is cheaper than as text.
+    values = cells.groupBy(source, "column", *[f"value_{i}" for i in range(len(kinds))]).agg(F.count("*").alias("n"))
+    numbers = [F.col(f"value_{i}").cast("double") for i, kind in enumerate(kinds) if isinstance(kind, T.NumericType)]
+    is_null = reduce(and_, [F.col(f"value_{i}").isNull() for i in range(len(kinds))])
+    names = F.array(*[F.struct(F.lit(x.name.lower()).alias("name"), F.lit(x.dataType.simpleString()).alias("type")) for x in fields])
+    values = values.select(source, "column", "n", is_null.alias("is_null"), F.coalesce(*numbers, F.lit(None).cast("double")).alias("number"))
+    profile = values.groupBy(source, "column").agg(
         F.sum("n").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
+        F.coalesce(F.sum(F.when(F.col("is_null"), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count_if(~F.col("is_null")).alias("distinct_count"),
         F.min("number").alias("min_value"),
         F.max("number").alias("max_value"),
     )
+    named = profile.withColumn("_names", names[F.col("column")])
+    figures = ("row_count", "null_count", "distinct_count", "min_value", "max_value")
+    return named.select(source, F.col("_names.name").alias("column_name"), F.col("_names.type").alias("data_type"), *figures)
 
 
 def reconciled(expected: DataFrame, stored: DataFrame) -> DataFrame:

@@ -28,6 +28,13 @@ def test_profile_of_odd_values(spark):
     assert got[("g", "fee")] == ("double", 1, 1, 0, None, None)
 
 
+def test_profile_tells_close_values_apart(spark):
+    rows = [("f", 2**53, 0.5, ts("2023-03-12 02:30:00")), ("f", 2**53 + 1, 0.5, ts("2023-03-12 03:30:00"))]
+    raw = spark.createDataFrame(rows, "source_file string, Id long, Fee float, At timestamp_ntz")
+    got = {r.column_name: (r.data_type, r.null_count, r.distinct_count, r.min_value) for r in inspection.column_profile(raw).collect()}
+    assert got == {"id": ("bigint", 0, 2, 2.0**53), "fee": ("float", 0, 1, 0.5), "at": ("timestamp_ntz", 0, 2, None)}
+
+
 def test_profile_counts_match_the_tables(spark, lake_dir):
     got = inspection.profile_raw_files(spark, lake_dir).where("column_name = 'total_amount'")
     expected = " UNION ALL ".join(
