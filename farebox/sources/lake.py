@@ -18,6 +18,11 @@ from farebox.schema import CLEAN_COLUMNS, PARTITION_KEYS, TABLE_SCHEMA, TRIP_COL
 from farebox.sources.storage import arrow_filesystem, as_uri
 
 
+#: Shuffle partitions that rows are dealt into for a write, at most.  With more than this many Spark sorts all rows
+#: that a task reads before it sends them (``spark.shuffle.sort.bypassMergeThreshold``); until then it holds none.
+DEALT = 200
+
+
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType = TABLE_SCHEMA, columns: Sequence[str] = CLEAN_COLUMNS
 ) -> DataFrame:
@@ -40,9 +45,10 @@ def write_partitions(
     adaptive execution still splits a partition that holds a large share of the
     data.  The row count is observed during the write, without a second scan.
     """
+    dealt = min(DEALT, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     observation = Observation("rows_written")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.hint("rebalance", *keys).write.partitionBy(*keys)
+    writer = observed.hint("rebalance", dealt, *keys).write.partitionBy(*keys)
     if mode == "dynamic":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     elif mode == "append":

@@ -2,6 +2,7 @@
 
 from farebox.operators import audit
 from farebox.plans import inspection
+from farebox.sources import lake
 
 
 def _largest_deal(monkeypatch, frame, run) -> int:
@@ -26,3 +27,19 @@ def test_profiling_a_file_takes_more_tasks_for_more_rows(spark, monkeypatch):
     found = []
     assert _largest_deal(monkeypatch, frame, lambda: found.extend(inspection.column_profile(frame).collect())) == 20
     assert [(x["row_count"], x["distinct_count"]) for x in found] == [(2_000, 500)]
+
+
+def test_writing_partitions_holds_no_rows_back_however_many_shuffle_partitions_are_set(spark, monkeypatch, tmp_dir):
+    frame, dealt = spark.range(2_000).selectExpr("id", "id % 5 as month"), []
+    plain = type(frame).hint
+    monkeypatch.setattr(type(frame), "hint", lambda self, name, *values: dealt.append(values) or plain(self, name, *values))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("1000", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            assert lake.write_partitions(frame, f"{tmp_dir}/{n}", ["month"], mode="new") == 2_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # Spark sorts the rows of a task in memory if it sends them to more than 200 partitions.
+    assert dealt == [(200, "month"), (8, "month")]
+    assert spark.read.parquet(f"{tmp_dir}/1000").groupBy("month").count().where("count = 400").count() == 5
