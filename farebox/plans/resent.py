@@ -62,7 +62,7 @@ def reload_files(
     files = _files(latest).distinct()
     replaced = clean_batches([*landed_rows(earlier, files), latest], period)
     months = sorted(x["trip_month"] for x in replaced.select("trip_month").distinct().collect())
-    others = [x.join(files, x["source_file"] == files["path"], "left_anti") for x in earlier]
+    others = [x.join(F.broadcast(files), x["source_file"] == files["path"], "left_anti") for x in earlier]
     rows = clean_batches([*others, latest], period).where(F.col("trip_month").isin(months))
     written = replace_partitions(rows, table_path, [{"trip_year": year, "trip_month": month} for month in months])
     return LoadResult(written, read_table(spark, table_path))

@@ -62,8 +62,11 @@ def _complete_files(listing: DataFrame, year: int) -> DataFrame:
 
 
 def landed_rows(raw_batches: Sequence[DataFrame], inventory: DataFrame, source: str = "source_file") -> list[DataFrame]:
-    """Raw batches restricted to rows of the files in ``inventory``."""
-    files = inventory.select(F.col("path").alias(source)).distinct()
+    """Raw batches restricted to rows of the files in ``inventory``.
+
+    The list of files is broadcast, so that the rows of a large file are not gathered in one task.
+    """
+    files = F.broadcast(inventory.select(F.col("path").alias(source)).distinct())
     return [b.join(files, source, "left_semi") for b in raw_batches]
 
 

@@ -2,6 +2,8 @@
 
 from farebox.operators import audit
 from farebox.plans import inspection
+from farebox.plans.lake import LakeFolder
+from farebox.plans.resent import file_changes
 from farebox.sources import lake
 
 
@@ -43,3 +45,15 @@ def test_writing_partitions_holds_no_rows_back_however_many_shuffle_partitions_a
     # Spark sorts the rows of a task in memory if it sends them to more than 200 partitions.
     assert dealt == [(200, "month"), (8, "month")]
     assert spark.read.parquet(f"{tmp_dir}/1000").groupBy("month").count().where("count = 400").count() == 5
+
+
+def test_rows_of_a_file_are_not_gathered_to_compare_its_versions(spark, lake_dir, capsys):
+    folder, setting = LakeFolder(lake_dir), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as with a table that is too large to be broadcast
+    try:
+        file_changes(folder.raw_batches(spark), folder.resent(spark)).explain()
+    finally:
+        spark.conf.set(setting, before)
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
